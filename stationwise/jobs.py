@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.plans import weekly
+from stationwise.plans import quality, weekly
 from stationwise.sources.tables import read_table
 
 
@@ -106,3 +106,63 @@ def daily_trailing_week_max_wind_change(spark: SparkSession, tables_dir: str,
     """Weekly largest wind change for every day of a range, per known station."""
     return weekly.daily_trailing_week_max_wind_change(
         _obs(spark, tables_dir), _stations(spark, tables_dir), first_day, last_day)
+
+
+# --- data quality and cursors -------------------------------------------------
+
+def stations_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations of the station table that have no reading at all."""
+    return quality.stations_without_readings(_stations(spark, tables_dir),
+                                             _obs(spark, tables_dir))
+
+
+def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per station id unknown to the station table, with their span."""
+    return quality.orphan_readings(_obs(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def batch_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and oldest/newest time per load batch and station."""
+    return quality.batch_load_summary(_obs(spark, tables_dir))
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that arrived after newer readings of the same station."""
+    return quality.late_readings(_obs(spark, tables_dir))
+
+
+def sub_second_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive reading times of a station less than one second apart."""
+    return quality.sub_second_gaps(_obs(spark, tables_dir))
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of weather_obs that occur more than once, with their copy count."""
+    return quality.duplicate_readings(_obs(spark, tables_dir))
+
+
+def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station and time pairs that carry different measured values."""
+    return quality.conflicting_readings(_obs(spark, tables_dir))
+
+
+def cursor_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored cursors against the newest reading actually loaded."""
+    return quality.cursor_consistency(read_table(spark, tables_dir, "cursors"),
+                                      _obs(spark, tables_dir))
+
+
+def plan_extraction_starts(spark: SparkSession, tables_dir: str,
+                           run_start: str) -> DataFrame:
+    """Load or skip, and the start time, for every known station in a run."""
+    return quality.plan_extraction_starts(_stations(spark, tables_dir),
+                                          read_table(spark, tables_dir, "cursors"),
+                                          run_start)
+
+
+def build_request_urls(spark: SparkSession, tables_dir: str, base: str,
+                       run_start: str) -> DataFrame:
+    """Station and observations requests for every station a run fetches."""
+    return quality.build_request_urls(_stations(spark, tables_dir),
+                                      read_table(spark, tables_dir, "cursors"),
+                                      base, run_start)
