@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.plans import quality, weekly
+from stationwise.plans import documents, quality, weekly
 from stationwise.sources.tables import read_table
 
 
@@ -166,3 +166,55 @@ def build_request_urls(spark: SparkSession, tables_dir: str, base: str,
     return quality.build_request_urls(_stations(spark, tables_dir),
                                       read_table(spark, tables_dir, "cursors"),
                                       base, run_start)
+
+
+# --- landed documents and staged batches --------------------------------------
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "obs_responses")
+
+
+def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat readings from every landed observation response, values as received."""
+    return documents.flatten_observations(_responses(spark, tables_dir))
+
+
+def quarantine_bad_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refused landed response and feature, with the reason."""
+    return documents.quarantine_bad_observations(_responses(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused responses and features per requested station and reason."""
+    return documents.reject_summary(_responses(spark, tables_dir))
+
+
+def geojson_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every valid feature, positional and in GeoJSON order."""
+    return documents.geojson_coordinates(_responses(spark, tables_dir))
+
+
+def flatten_station_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One station row per accepted raw station document, across all runs."""
+    return documents.flatten_station_docs(read_table(spark, tables_dir, "station_docs"))
+
+
+def check_station_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, stations whose snapshot rows would break the primary key."""
+    return documents.check_station_keys(read_table(spark, tables_dir, "station_docs"))
+
+
+def conform_staged_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings in the observation table's types."""
+    return documents.conform_staged_readings(read_table(spark, tables_dir, "staged_readings"))
+
+
+def parse_observation_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct staged time text with its UTC instant."""
+    return documents.parse_observation_timestamps(
+        read_table(spark, tables_dir, "staged_readings"))
+
+
+def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct staged measure value with its two-decimal rounding."""
+    return documents.round_measures(read_table(spark, tables_dir, "staged_readings"))

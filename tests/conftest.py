@@ -9,12 +9,12 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from string import Template
 
 import duckdb
 import pytest
 
 from stationwise.session import build_session
+from stationwise.sqltext import render
 
 
 def data_root() -> str:
@@ -54,7 +54,7 @@ def duckdb_rows(folder: str, sql: str, **params) -> list[tuple]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    text = Template(sql).substitute({k: str(v) for k, v in params.items()})
+    text = render(sql, **params)
     return [tuple(r) for r in con.execute(text).fetchall()]
 
 
