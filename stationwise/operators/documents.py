@@ -43,21 +43,23 @@ def _not_a_json_object(doc_col: str, body_col: str):
     return F.when(flagged, F.json_object_keys(F.col(body_col)).isNull()).otherwise(F.lit(False))
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Responses with the parsed document and a response-level reject reason.
-
-    Adds ``reason`` (NULL for an accepted response) and ``features``.
-    Bodies of refused statuses are not parsed at all.
+def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """Responses with the features array and a response-level reject reason.
+
+    Returns ``keep`` columns plus ``response_reason`` (NULL for an accepted
+    response) and ``features``.  Bodies of refused statuses are not parsed,
+    and every other body is parsed exactly once: the parsed document is
+    referenced several times, which keeps the optimizer from inlining (and
+    so repeating) the parse.
     """
     ok_status = F.col("http_status") == 200
     doc = F.when(ok_status, F.from_json(F.col("body"), OBSERVATION_DOCUMENT, PARSE_OPTIONS))
-    parsed = responses.withColumn("_doc", doc)
+    parsed = responses.select(*keep, "http_status", "body", doc.alias("_doc"))
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
               .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
               .when(F.col("_doc")["features"].isNull(), F.lit("no_features")))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("features", F.col("_doc")["features"])
-            .drop("_doc"))
+    return parsed.select(*keep, reason.alias("response_reason"),
+                         F.col("_doc")["features"].alias("features"))
 
 
 def _feature_reason():
@@ -71,38 +73,47 @@ def _feature_reason():
             .when(F.col("instant").isNull(), F.lit("bad_timestamp")))
 
 
-def explode_features(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per feature of the accepted responses, with its reject reason.
+_FEATURE_TYPE = OBSERVATION_DOCUMENT["features"].dataType.elementType
+
 
-    ``feature_index`` is the 0-based position in the features array;
-    ``instant`` is the parsed time (UTC wall clock); ``reason`` is NULL for
-    a valid feature.  An empty features array gives no row.
+def classify(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per refused response and one per feature of the others.
+
+    Columns: ``keep``, ``feature_index`` (0-based; NULL on a response-level
+    row), ``feature`` (the parsed struct), ``instant`` (the feature time as a
+    UTC wall clock) and ``reason`` (NULL for a valid feature).  An accepted
+    response with an empty features array gives no row.  A single generator
+    emits both kinds of row, so each body is read and parsed once even when
+    both the rejects and the valid features are used, and filters on the
+    emitted rows cannot be pushed back in front of the parse.
     """
-    accepted = parsed.where(F.col("reason").isNull())
-    rows = accepted.select(*keep, F.posexplode("features").alias("feature_index", "feature"))
-    rows = rows.withColumn("feature_index", F.col("feature_index").cast("int"))
+    parsed = parse_responses(responses, keep)
+    one_reject = F.array(F.struct(F.lit(None).cast("int").alias("feature_index"),
+                                  F.lit(None).cast(_FEATURE_TYPE).alias("feature"),
+                                  F.col("response_reason").alias("response_reason")))
+    per_feature = F.transform(
+        F.col("features"),
+        lambda f, i: F.struct(i.cast("int").alias("feature_index"), f.alias("feature"),
+                              F.lit(None).cast("string").alias("response_reason")))
+    entries = F.when(F.col("response_reason").isNotNull(), one_reject).otherwise(per_feature)
+    rows = parsed.select(*keep, F.inline(entries))
     rows = rows.withColumn(
         "instant", parse_iso_instant(F.col("feature")["properties"]["timestamp"]))
-    return rows.withColumn("reason", _feature_reason())
+    reason = F.coalesce(F.col("response_reason"), _feature_reason())
+    return rows.withColumn("reason", reason).drop("response_reason")
 
 
-def response_rejects(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """Refused responses, one row each with a NULL ``feature_index``."""
-    return (parsed.where(F.col("reason").isNotNull())
-            .select(*keep, F.lit(None).cast("int").alias("feature_index"), "reason"))
+def rejects(classified: DataFrame, keep: list[str]) -> DataFrame:
+    """The refused responses and features of :func:`classify`'s output."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select(*keep, "feature_index", "reason"))
 
 
-def feature_values(features: DataFrame, rounded: bool) -> list:
-    """Columns of a valid feature: coordinates by position and the measures."""
-    props = F.col("feature")["properties"]
-    coords = F.col("feature")["geometry"]["coordinates"]
-    measures = [("temperature", props["temperature"]["value"]),
-                ("wind_speed", props["windSpeed"]["value"]),
-                ("humidity", props["relativeHumidity"]["value"])]
-    cols = [F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude")]
-    for name, value in measures:
-        cols.append((round2(value) if rounded else value).alias(name))
-    return cols
+def valid(classified: DataFrame) -> DataFrame:
+    """The valid features of :func:`classify`'s output, with the raw time text."""
+    return (classified.where(F.col("reason").isNull())
+            .withColumn("timestamp_text", F.col("feature")["properties"]["timestamp"])
+            .drop("reason"))
 
 
 def quarantine(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -112,12 +123,8 @@ def quarantine(responses: DataFrame, extra: list[str] | None = None) -> DataFram
     (plus any ``extra`` response columns).
     """
     keep = ["response_id", "station_id"] + list(extra or [])
-    parsed = parse_responses(responses)
-    bad_features = (explode_features(parsed, keep).where(F.col("reason").isNotNull())
-                    .select(*keep, "feature_index", "reason"))
-    out = response_rejects(parsed, keep).unionByName(bad_features)
-    return out.select("response_id", "feature_index", "station_id", "reason",
-                      *(extra or []))
+    return rejects(classify(responses, keep), keep).select(
+        "response_id", "feature_index", "station_id", "reason", *(extra or []))
 
 
 def valid_features(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -128,25 +135,34 @@ def valid_features(responses: DataFrame, extra: list[str] | None = None) -> Data
     text and the ``feature`` struct, plus ``extra`` response columns.
     """
     keep = ["response_id", "station_id"] + list(extra or [])
-    rows = explode_features(parse_responses(responses), keep)
-    return (rows.where(F.col("reason").isNull())
-            .withColumn("timestamp_text", F.col("feature")["properties"]["timestamp"])
-            .drop("reason"))
+    return valid(classify(responses, keep))
+
+
+def feature_values(rounded: bool) -> list:
+    """Columns of a valid feature: coordinates by position and the measures."""
+    props = F.col("feature")["properties"]
+    coords = F.col("feature")["geometry"]["coordinates"]
+    measures = [("temperature", props["temperature"]["value"]),
+                ("wind_speed", props["windSpeed"]["value"]),
+                ("humidity", props["relativeHumidity"]["value"])]
+    cols = [F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude")]
+    for name, value in measures:
+        cols.append((round2(value) if rounded else value).alias(name))
+    return cols
 
 
 def flatten_observations(responses: DataFrame) -> DataFrame:
     """One flat row per valid feature, values exactly as received."""
-    rows = valid_features(responses)
-    return rows.select("response_id", "feature_index", "station_id",
-                       *feature_values(rows, rounded=False)[:2],
-                       F.col("timestamp_text").alias("observation_timestamp"),
-                       *feature_values(rows, rounded=False)[2:])
+    values = feature_values(rounded=False)
+    return valid_features(responses).select(
+        "response_id", "feature_index", "station_id", *values[:2],
+        F.col("timestamp_text").alias("observation_timestamp"), *values[2:])
 
 
 def load_rows(features: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid features as weather_obs rows: UTC time and rounded measures."""
-    values = feature_values(features, rounded=True)
-    return features.select(*(extra or []), "station_id", values[0], values[1],
+    values = feature_values(rounded=True)
+    return features.select(*(extra or []), "station_id", *values[:2],
                            F.col("instant").alias("observation_timestamp"), *values[2:])
 
 
@@ -157,12 +173,11 @@ def geojson_coordinates(responses: DataFrame) -> DataFrame:
     (really longitude then latitude); ``true_longitude``/``true_latitude``
     follow GeoJSON, where longitude comes first.
     """
-    rows = valid_features(responses)
     coords = F.col("feature")["geometry"]["coordinates"]
-    return rows.select("response_id", "feature_index", "station_id",
-                       F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"),
-                       F.get(coords, 0).alias("true_longitude"),
-                       F.get(coords, 1).alias("true_latitude"))
+    return valid_features(responses).select(
+        "response_id", "feature_index", "station_id",
+        F.get(coords, 0).alias("latitude"), F.get(coords, 1).alias("longitude"),
+        F.get(coords, 0).alias("true_longitude"), F.get(coords, 1).alias("true_latitude"))
 
 
 # --- station documents --------------------------------------------------------
