@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "stationwise",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
