@@ -9,9 +9,12 @@ state in a fresh sub-folder of the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationwise.plans import documents, quality, weekly
+from stationwise.plans import documents, ingest, quality, weekly
+from stationwise.session import working_dir
 from stationwise.sources.tables import read_table
+from stationwise.sources.warehouse import Warehouse
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,3 +221,94 @@ def parse_observation_timestamps(spark: SparkSession, tables_dir: str) -> DataFr
 def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct staged measure value with its two-decimal rounding."""
     return documents.round_measures(read_table(spark, tables_dir, "staged_readings"))
+
+
+# --- ingest ---------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
+    """A fresh managed warehouse, under the shared checkpoint folder, that has
+    taken over the tables found in ``tables_dir``."""
+    wh = Warehouse(spark, working_dir(spark, purpose))
+    wh.adopt(tables_dir)
+    return wh
+
+
+def _latest_landed_run(spark: SparkSession, tables_dir: str) -> int:
+    """The run with landed responses that started last."""
+    runs = read_table(spark, tables_dir, "ingest_runs")
+    order = ingest.ordered_runs(runs, only=_responses(spark, tables_dir))
+    return order[-1][0]
+
+
+def ingest_observations_incremental(spark: SparkSession, tables_dir: str,
+                                    run_id: int | None = None) -> DataFrame:
+    """One observation ingest run (default: the latest landed run)."""
+    run_id = run_id or _latest_landed_run(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir, "ingest")
+    return ingest.ingest_observations_incremental(
+        wh, _responses(spark, tables_dir), read_table(spark, tables_dir, "ingest_runs"), run_id)
+
+
+def ingest_run_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up over every landed run in start order."""
+    wh = _warehouse(spark, tables_dir, "ingest-sequence")
+    return ingest.ingest_run_sequence(wh, _responses(spark, tables_dir),
+                                      read_table(spark, tables_dir, "ingest_runs"))
+
+
+def run_station_outcomes(spark: SparkSession, tables_dir: str,
+                         run_id: int | None = None) -> DataFrame:
+    """Per requested station of a run: skipped, empty or loaded, with counts."""
+    run_id = run_id or _latest_landed_run(spark, tables_dir)
+    return ingest.run_station_outcomes(_responses(spark, tables_dir),
+                                       read_table(spark, tables_dir, "cursors"),
+                                       read_table(spark, tables_dir, "ingest_runs"), run_id)
+
+
+def stage_observation_batch(spark: SparkSession, tables_dir: str,
+                            run_id: int | None = None) -> DataFrame:
+    """Stage one run's new readings as a batch (default: the latest landed run)."""
+    run_id = run_id or _latest_landed_run(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir, "stage")
+    return ingest.stage_observation_batch(wh, _responses(spark, tables_dir),
+                                          read_table(spark, tables_dir, "ingest_runs"), run_id)
+
+
+def load_staged_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged batches into weather_obs; returns the whole table."""
+    wh = _warehouse(spark, tables_dir, "load-staged")
+    return ingest.load_staged_batches(wh, read_table(spark, tables_dir, "staged_readings"))
+
+
+def write_weather_obs_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """weather_obs rewritten partitioned by UTC date and batch, read back."""
+    path = working_dir(spark, "obs-by-date") + "/weather_obs.parquet"
+    return ingest.write_weather_obs_by_date(spark, _obs(spark, tables_dir), path)
+
+
+def commit_cursors(spark: SparkSession, tables_dir: str,
+                   batch_id: int | None = None) -> DataFrame:
+    """Cursor store after the given (default: newest) loaded batch, committed."""
+    obs = _obs(spark, tables_dir)
+    if batch_id is None:
+        batch_id = obs.agg(F.max("batch_id")).first()[0]
+    wh = Warehouse(spark, working_dir(spark, "cursors"))
+    cursors = read_table(spark, tables_dir, "cursors")
+    wh.write_cursors(cursors, None, None)
+    newest = quality.newest_per_station(obs.where(F.col("batch_id") == F.lit(batch_id)))
+    wh.write_cursors(ingest.commit_with_times(wh.cursors(), newest), None, batch_id)
+    return wh.cursors().select("station_id", "last_observed_at")
+
+
+def ingest_station_snapshot(spark: SparkSession, tables_dir: str, run_id: int) -> DataFrame:
+    """Refresh the station table from one run's station documents."""
+    wh = _warehouse(spark, tables_dir, "stations")
+    return ingest.ingest_station_snapshot(wh, read_table(spark, tables_dir, "station_docs"),
+                                          run_id)
+
+
+def refresh_stations_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station table after replaying the refresh over every run in order."""
+    wh = _warehouse(spark, tables_dir, "stations-all")
+    return ingest.refresh_stations_all_runs(wh, read_table(spark, tables_dir, "station_docs"),
+                                            read_table(spark, tables_dir, "ingest_runs"))
