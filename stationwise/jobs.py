@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from stationwise.plans import documents, ingest, quality, weekly
 from stationwise.session import working_dir
-from stationwise.sources.tables import read_table
+from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
+from stationwise.sources.landing import landed_stream
+from stationwise.sources.tables import read_table, table_path
 from stationwise.sources.warehouse import Warehouse
+from stationwise.streaming import observations
+from stationwise.streaming import weekly as stream_weekly
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,3 +316,46 @@ def refresh_stations_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame
     wh = _warehouse(spark, tables_dir, "stations-all")
     return ingest.refresh_stations_all_runs(wh, read_table(spark, tables_dir, "station_docs"),
                                             read_table(spark, tables_dir, "ingest_runs"))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _run_observation_stream(spark: SparkSession, tables_dir: str) -> Warehouse:
+    root = working_dir(spark, "stream-ingest")
+    wh = Warehouse(spark, root + "/warehouse")
+    source = landed_stream(spark, table_path(tables_dir, "obs_responses"), OBS_RESPONSES)
+    observations.drain(observations.ingest_stream(source, wh, root + "/checkpoint"))
+    return wh
+
+
+def stream_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpointed stream ingest of the landed responses; the rows appended."""
+    wh = _run_observation_stream(spark, tables_dir)
+    return wh.observations().select(*ingest.LOADED_COLUMNS)
+
+
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused responses and features, quarantined as the responses stream in."""
+    wh = _run_observation_stream(spark, tables_dir)
+    return (wh.quarantine().where(F.col("source") == "observations")
+            .select("response_id", "feature_index", "station_id", "reason"))
+
+
+def stream_station_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest valid reading time and valid-reading counts per station, streamed."""
+    root = working_dir(spark, "stream-marks")
+    source = landed_stream(spark, table_path(tables_dir, "obs_responses"), OBS_RESPONSES)
+    observations.drain(observations.high_water_marks_stream(
+        source, root + "/marks.parquet", root + "/checkpoint"))
+    return observations.read_marks(spark, root + "/marks.parquet")
+
+
+def stream_weekly_mean_temperature(spark: SparkSession, tables_dir: str,
+                                   as_of=None) -> DataFrame:
+    """The weekly mean temperature maintained over a stream of loaded rows."""
+    root = working_dir(spark, "stream-weekly")
+    source = landed_stream(spark, table_path(tables_dir, "weather_obs"), WEATHER_OBS)
+    observations.drain(stream_weekly.weekly_mean_stream(
+        source, _stations(spark, tables_dir), as_of, root + "/weekly.parquet",
+        root + "/checkpoint"))
+    return stream_weekly.read_weekly_mean(spark, root + "/weekly.parquet")

@@ -20,7 +20,7 @@ from stationwise.schemas import MEASURES
 
 # Shared pieces of the reference SQL: the valid features of every accepted
 # response, decoded once with DuckDB's JSON functions.
-_FEATURES_CTE = """
+FEATURES_CTE = """
 typed AS (
   SELECT *, CASE WHEN json_valid(body) THEN json_type(body) END AS body_type,
          CASE WHEN json_valid(body) THEN json_type(body, '$.features') END AS features_type
@@ -51,7 +51,7 @@ checked AS (
   FROM feats)
 """
 
-FLATTEN_OBSERVATIONS_SQL = "WITH " + _FEATURES_CTE + """
+FLATTEN_OBSERVATIONS_SQL = "WITH " + FEATURES_CTE + """
 SELECT response_id, CAST(feature_index AS INTEGER) AS feature_index, station_id,
        TRY_CAST(json_extract(feat, '$.geometry.coordinates[0]') AS DOUBLE) AS latitude,
        TRY_CAST(json_extract(feat, '$.geometry.coordinates[1]') AS DOUBLE) AS longitude,
@@ -68,7 +68,7 @@ def flatten_observations(responses: DataFrame) -> DataFrame:
     return docs.flatten_observations(responses)
 
 
-QUARANTINE_BAD_OBSERVATIONS_SQL = "WITH " + _FEATURES_CTE + """
+QUARANTINE_BAD_OBSERVATIONS_SQL = "WITH " + FEATURES_CTE + """
 SELECT response_id, CAST(NULL AS INTEGER) AS feature_index, station_id,
        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
             WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'not_json'
@@ -97,7 +97,7 @@ def reject_summary(responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejects")))
 
 
-GEOJSON_COORDINATES_SQL = "WITH " + _FEATURES_CTE + """
+GEOJSON_COORDINATES_SQL = "WITH " + FEATURES_CTE + """
 SELECT response_id, CAST(feature_index AS INTEGER) AS feature_index, station_id,
        TRY_CAST(json_extract(feat, '$.geometry.coordinates[0]') AS DOUBLE) AS latitude,
        TRY_CAST(json_extract(feat, '$.geometry.coordinates[1]') AS DOUBLE) AS longitude,
