@@ -33,6 +33,7 @@ from stationwise.functions.timestamps import parse_iso_instant
 from stationwise.operators import cursors as cur
 from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
+from stationwise.sources import api
 from stationwise.sources.warehouse import Warehouse
 
 LOADED_COLUMNS = [c for c in WEATHER_OBS.names if c != "batch_id"]
@@ -391,3 +392,20 @@ def refresh_stations_all_runs(wh: Warehouse, station_docs: DataFrame,
             .where(F.col("run_id") == F.lit(final_run.run_id)).select(*STATIONS.names))
     return wh.stations()
 
+
+
+# --- fetching ---------------------------------------------------------------------
+
+def fetch_run(spark: SparkSession, stations: DataFrame, cursors: DataFrame, run_id: int,
+              run_start: str, base: str, transport, landing_path: str,
+              concurrency: int | None = None, timeout: float = 30.0) -> DataFrame:
+    """Fetch one run's station documents and new observations, land them once.
+
+    Starts come from the cursors exactly as the ingest computes them, so the
+    service is asked only for readings the ingest will keep.  Returns the
+    landing as read back, one row per request.
+    """
+    plan = cur.plan_starts(stations, cursors, run_start)
+    requests = api.run_requests(stations, plan, base, run_id)
+    api.land(api.fetch(requests, transport, timeout, concurrency), landing_path)
+    return spark.read.schema(api.FETCHED_SCHEMA).parquet(landing_path)
