@@ -25,6 +25,12 @@ def tables_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+# Python workers import the package the same way the tests do.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (_ROOT, os.environ.get("PYTHONPATH", "")) if p)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="stationwise-tests-")

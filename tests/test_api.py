@@ -9,10 +9,12 @@ from stationwise.plans import ingest
 from stationwise.sources import api
 
 
-class FakeService:
-    """Answers like the weather service; the payloads are made up for the test."""
+def fake_service():
+    """A transport answering like the weather service; payloads are made up for the test.
 
-    def __call__(self, url, headers, timeout):
+    Built inside a function so that it is pickled by value for the workers.
+    """
+    def answer(url, headers, timeout):
         assert headers == {"accept": "application/geo+json"}
         if url.endswith("/stations/0404W"):
             return 404, '{"status": 404}'
@@ -25,6 +27,7 @@ class FakeService:
             return 200, json.dumps({"features": [feature]})
         return 200, json.dumps({"properties": {"name": "Lafayette High School",
                                                "timeZone": "America/New_York"}})
+    return answer
 
 
 def test_fetch_lands_every_answer(spark, scratch_dir):
@@ -35,7 +38,7 @@ def test_fetch_lands_every_answer(spark, scratch_dir):
         [("0999W", "2030-01-01T00:00:00+00:00", dt.datetime(2024, 1, 1))],
         "station_id string, last_observed_at string, updated_at timestamp")
     landed = ingest.fetch_run(spark, stations, cursors, 7, "2024-08-30T10:00:00+00:00",
-                              "https://wx.example.net", FakeService(),
+                              "https://wx.example.net", fake_service(),
                               scratch_dir + "/landing", concurrency=2)
     rows = {r.request_id: r for r in landed.collect()}
     # Station documents for all three; observations only for stations not skipped.
@@ -48,7 +51,7 @@ def test_fetch_lands_every_answer(spark, scratch_dir):
     obs, docs = api.as_landed_tables(landed, 7)
     from stationwise.operators import documents
     flat = documents.flatten_observations(obs).collect()
-    assert [(r.station_id, r.latitude, r.wind_speed, r.humidity) for r in flat] == [
+    assert sorted((r.station_id, r.latitude, r.wind_speed, r.humidity) for r in flat) == [
         ("0112W", -83.17, 0.0, None), ("0404W", -83.17, 0.0, None)]
     names = {r.station_id: r.station_name for r in documents.flatten_station_docs(docs).collect()}
     assert names == {"0112W": "Lafayette High School", "0999W": "Lafayette High School"}
