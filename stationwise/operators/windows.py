@@ -76,10 +76,10 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     small_bucket_table: bool = False) -> DataFrame:
     """Add ``<prefix><v>`` = value ``v`` of the row just before, per ``keys``.
 
-    ``order`` is the sort (ascending, NULLs first) and must fully decide
-    the position of rows that differ in ``values``: ties may only be
-    identical rows.  ``order_names`` are the plain column names of
-    ``order``, in the same sequence.  ``bucket`` must not decrease along
+    ``order`` is the sort (ascending, NULLs first); rows it leaves tied
+    may come in any order, as with any window.  ``order_names`` are the
+    plain column names of ``order``, in the same sequence (kept for
+    callers; the sort itself is ``order``).  ``bucket`` must not decrease along
     that order within a key.  The first row of a key gets NULL; a NULL
     value is passed on as it is, never skipped.
 
@@ -91,17 +91,18 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     b = "_bucket"
     data = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
-    with_lag = data.withColumn("_pos", F.row_number().over(w))
+    with_lag = data.withColumn("_pos", F.row_number().over(w)).withColumn(
+        "_last", F.lead(F.lit(True)).over(w).isNull())
     for v in values:
         with_lag = with_lag.withColumn(prefix + v, F.lag(v).over(w))
 
-    # Last row of every (key, bucket): the greatest (order..., values...)
-    # tuple, compared field by field with NULL lowest, as the sort does.
-    last = F.max(F.struct(*[F.col(c) for c in order_names],
-                          *[F.col(v).alias("v_" + v) for v in values]))
-    tails = data.groupBy(*keys, b).agg(last.alias("_last"))
+    # Last row of every (key, bucket), taken from the same windowed rows, so
+    # both uses share one scan and one shuffle.  Each bucket's first row
+    # then gets the last row of the key's previous non-empty bucket.
+    tails = with_lag.where(F.col("_last")).select(
+        *keys, b, F.struct(*[F.col(v).alias("v_" + v) for v in values]).alias("_tail"))
     tw = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
-    carry = tails.select(*keys, b, F.lag("_last").over(tw).alias("_carry"))
+    carry = tails.select(*keys, b, F.lag("_tail").over(tw).alias("_carry"))
     if small_bucket_table:
         carry = F.broadcast(carry)
     joined = with_lag.join(carry, on=[*keys, b], how="left")
@@ -110,4 +111,4 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         joined = joined.withColumn(
             prefix + v,
             F.when(first, F.col("_carry")["v_" + v]).otherwise(F.col(prefix + v)))
-    return joined.drop(b, "_pos", "_carry")
+    return joined.drop(b, "_pos", "_last", "_carry")
