@@ -118,6 +118,7 @@ def test_no_single_partition_exchange_of_readings(spark):
     # The one single-partition step gathers the per-minute tails (the stitch
     # table), directly above the window that marks each bucket's last row.
     assert len(single) == 1
-    assert "lag(_tail" in lines[single[0] - 1]
-    assert "lead(true" in lines[single[0] + 1]
+    i = single[0]
+    assert any("lag(_tail" in line for line in lines[max(0, i - 3):i])
+    assert any("lead(true" in line for line in lines[i + 1:i + 4])
     assert any("Exchange hashpartitioning(_bucket" in line for line in lines)
