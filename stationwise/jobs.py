@@ -15,7 +15,7 @@ from stationwise.plans import documents, ingest, quality, weekly
 from stationwise.session import working_dir
 from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
 from stationwise.sources.landing import landed_stream
-from stationwise.sources.tables import read_table, table_path
+from stationwise.sources.tables import read_table, spread_for_parsing, table_path
 from stationwise.sources.warehouse import Warehouse
 from stationwise.streaming import observations
 from stationwise.streaming import weekly as stream_weekly
@@ -181,24 +181,28 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "obs_responses")
 
 
+def _responses_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_parsing(_responses(spark, tables_dir))
+
+
 def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat readings from every landed observation response, values as received."""
-    return documents.flatten_observations(_responses(spark, tables_dir))
+    return documents.flatten_observations(_responses_to_parse(spark, tables_dir))
 
 
 def quarantine_bad_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused landed response and feature, with the reason."""
-    return documents.quarantine_bad_observations(_responses(spark, tables_dir))
+    return documents.quarantine_bad_observations(_responses_to_parse(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused responses and features per requested station and reason."""
-    return documents.reject_summary(_responses(spark, tables_dir))
+    return documents.reject_summary(_responses_to_parse(spark, tables_dir))
 
 
 def geojson_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of every valid feature, positional and in GeoJSON order."""
-    return documents.geojson_coordinates(_responses(spark, tables_dir))
+    return documents.geojson_coordinates(_responses_to_parse(spark, tables_dir))
 
 
 def flatten_station_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
