@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationwise.functions.measures import round2
-from stationwise.functions.timestamps import parse_iso_instant
+from stationwise.functions.timestamps import format_iso_utc, parse_iso_instant
 from stationwise.operators import cursors as cur
 from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
@@ -182,33 +182,163 @@ def ingest_observations_incremental(wh: Warehouse, responses: DataFrame, runs: D
     return appended_rows(wh, batches).select(*LOADED_COLUMNS)
 
 
+_DECISION = T.StructType([
+    T.StructField("seq", T.IntegerType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("start", T.TimestampNTZType()),
+    T.StructField("loads", T.BooleanType()),
+    T.StructField("cursor_after", T.TimestampNTZType()),
+])
+
+
+def sequence_decisions(requested: DataFrame, newest: DataFrame, cursors: DataFrame,
+                       calendar: DataFrame) -> DataFrame:
+    """Per (station, run) of a sequence: action, start, whether it loads, and
+    the station's cursor after the run.
+
+    ``requested`` has (station_id, run_id) for every station a run asked
+    for; ``newest`` the newest valid feature time per (station_id, run_id);
+    ``calendar`` (run_id, run_at, seq) numbers the runs in start order.  The
+    runs of each station are folded in that order from its stored cursor:
+    a run loads when the station is not skipped and its newest valid time
+    is at or after the start, and then the cursor moves to that time.  The
+    folded array has one entry per run a station was requested in, so its
+    size is bounded by the run calendar, not by the data.
+    """
+    steps = (requested.join(newest, ["station_id", "run_id"], "left")
+             .join(F.broadcast(calendar), "run_id", "inner")
+             .groupBy("station_id")
+             .agg(F.array_sort(F.collect_list(F.struct("seq", "run_id", "run_at", "newest")))
+                  .alias("steps")))
+    stored = cursors.select("station_id",
+                            cur.cursor_instant("last_observed_at").alias("c0"))
+    per_station = steps.join(stored, "station_id", "left")
+
+    def merge(acc, x):
+        c = acc["c"]
+        skip = c.isNotNull() & (x["run_at"] < c)
+        action, start = cur.decide_start(c, x["run_at"])
+        loads = ~skip & x["newest"].isNotNull() & (x["newest"] >= start)
+        moved = F.when(loads, x["newest"]).otherwise(c)
+        record = F.struct(x["seq"].alias("seq"), x["run_id"].alias("run_id"),
+                          action.alias("action"), start.alias("start"),
+                          F.coalesce(loads, F.lit(False)).alias("loads"),
+                          moved.alias("cursor_after"))
+        return F.struct(moved.alias("c"), F.concat(acc["out"], F.array(record)).alias("out"))
+
+    zero = F.struct(F.col("c0").alias("c"),
+                    F.array().cast(T.ArrayType(_DECISION)).alias("out"))
+    folded = F.aggregate(F.col("steps"), zero, merge)
+    return per_station.select("station_id", F.inline(folded["out"]))
+
+
 def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Catch up over every landed run in start order, resuming after a stop.
 
-    Runs already committed by an earlier, interrupted sequence (their cursor
-    version exists) are not repeated.  Returns every row the sequence
-    appended with the run that appended it.
+    All remaining runs are decided in one pass (:func:`sequence_decisions`)
+    from the committed cursors; every landed body is parsed once.  Rejects
+    of all runs are quarantined and every loading run's rows are written as
+    its own batch in one job; then, run by run in start order, a cursor
+    version is committed, so each run's cursors follow its load.  Runs whose
+    cursor version exists (an earlier, interrupted sequence) are not
+    repeated.  Returns every row the sequence appended with its run.
     """
+    spark = wh.spark
     order = ordered_runs(runs, only=responses)
     committed = {run for _, run, _ in wh.cursor_versions() if run is not None}
-    done_upto = -1
-    for i, (rid, _) in enumerate(order):
-        if rid in committed:
-            done_upto = i
-    for rid, _ in order[done_upto + 1:]:
-        ingest_run(wh, responses, runs, rid)
+    done_upto = max([i for i, (rid, _) in enumerate(order) if rid in committed], default=-1)
+    remaining = order[done_upto + 1:]
+    if remaining:
+        _, last_batch = wh.commit_state()
+        last_batch = last_batch or 0
+        calendar = spark.createDataFrame(
+            [(rid, start, i) for i, (rid, start) in enumerate(remaining)],
+            "run_id long, run_start string, seq int").select(
+            "run_id", parse_iso_instant("run_start").alias("run_at"), "seq")
+        todo = responses.join(F.broadcast(calendar.select("run_id")), "run_id", "left_semi")
+        keep = ["response_id", "station_id", "run_id"]
+        classified = docs.classify(todo, keep).persist()
+        try:
+            wh.write_quarantine_runs(docs.rejects(classified, keep), "observations")
+            valid = docs.valid(classified)
+            newest = valid.groupBy("station_id", "run_id").agg(
+                F.max("instant").alias("newest"))
+            requested = todo.select("station_id", "run_id").distinct()
+            decisions = sequence_decisions(requested, newest, wh.cursors(), calendar).persist()
+            loading = sorted(r.seq for r in decisions.where("loads").select("seq")
+                             .distinct().collect())
+            batch_of = {seq: last_batch + i + 1 for i, seq in enumerate(loading)}
+            if loading:
+                batches = spark.createDataFrame(list(batch_of.items()),
+                                                "seq int, batch_id long")
+                starts = (decisions.where("loads")
+                          .join(F.broadcast(batches), "seq")
+                          .select("station_id", "run_id", "start", "batch_id"))
+                values = docs.feature_values(rounded=True)
+                rows = (valid.join(starts, ["station_id", "run_id"], "inner")
+                        .where(F.col("instant") >= F.col("start"))
+                        .select("batch_id", "station_id", *values[:2],
+                                F.col("instant").alias("observation_timestamp"),
+                                *values[2:]))
+                wh.write_observations(rows)
+            _commit_sequence_cursors(wh, decisions, remaining, batch_of, last_batch)
+            decisions.unpersist()
+        finally:
+            classified.unpersist()
     in_sequence = {rid for rid, _ in order}
     pairs, previous = [], None
     for _, run, batch in wh.cursor_versions():
         if run in in_sequence and batch is not None and batch != previous:
             pairs.append((run, batch))
         previous = batch
-    mapping = wh.spark.createDataFrame(pairs, "run_id long, batch_id long")
+    mapping = spark.createDataFrame(pairs, "run_id long, batch_id long")
     rows = appended_rows(wh, [b for _, b in pairs])
     return (rows.join(F.broadcast(mapping), "batch_id", "inner")
             .select("run_id", *LOADED_COLUMNS))
 
 
+def _commit_sequence_cursors(wh: Warehouse, decisions: DataFrame, remaining, batch_of,
+                             last_batch: int) -> None:
+    """One cursor version per run, in start order, each after all loads.
+
+    The version after run k is the stored cursors with every station that
+    loaded in runs up to k moved to its cursor after its latest such run.
+    All versions are computed in one pass (a running maximum per station
+    over the run order, which the cursors' monotony makes the latest move)
+    and written in one job; they are then marked committed in run order.
+    """
+    n = len(remaining)
+    base = wh.cursors()
+    moves = decisions.where("loads").select("station_id", "seq", "cursor_after")
+    stations = base.select("station_id").unionByName(moves.select("station_id")).distinct()
+    grid = stations.select("station_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+                           .alias("seq"))
+    events = grid.withColumn("cursor_after", F.lit(None).cast("timestamp_ntz")).withColumn(
+        "_grid", F.lit(True)).unionByName(moves.withColumn("_grid", F.lit(False)))
+    upto = Window.partitionBy("station_id").orderBy("seq", "_grid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    newest = (events.withColumn("newest_observation", F.max("cursor_after").over(upto))
+              .where("_grid").select("station_id", "seq", "newest_observation"))
+    old = base.select("station_id", "last_observed_at", "updated_at")
+    cur_at = cur.cursor_instant("last_observed_at")
+    moved = F.col("newest_observation").isNotNull() & (
+        cur_at.isNull() | (cur_at < F.col("newest_observation")))
+    versions = (newest.join(old, "station_id", "left")
+                .select("station_id", "seq",
+                        F.when(moved, format_iso_utc("newest_observation"))
+                        .otherwise(F.col("last_observed_at")).alias("last_observed_at"),
+                        F.when(moved, F.current_timestamp()).otherwise(F.col("updated_at"))
+                        .alias("updated_at"))
+                .where(F.col("newest_observation").isNotNull()
+                       | F.col("updated_at").isNotNull()
+                       | F.col("last_observed_at").isNotNull()))
+    marks = [(seq, run_id, max([b for s_, b in batch_of.items() if s_ <= seq],
+                               default=last_batch))
+             for seq, (run_id, _) in enumerate(remaining)]
+    wh.write_cursor_versions(versions, marks)
+
+
 def run_station_outcomes(responses: DataFrame, cursors: DataFrame, runs: DataFrame,
                          run_id: int) -> DataFrame:
     """What one run does per requested station: skipped, empty or loaded.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationwise.schemas import CURSORS, STATIONS, WEATHER_OBS
-from stationwise.sources.tables import list_children, read_table, table_exists
+from stationwise.sources.tables import list_children, mark_done, read_table, table_exists
 
 OBS_STORED = WEATHER_OBS
 CURSOR_VERSION = T.StructType(list(CURSORS.fields) + [
@@ -164,6 +164,34 @@ class Warehouse:
         out = rows.unionByName(marker.withColumn("updated_at", F.current_timestamp()))
         out.coalesce(1).write.mode("errorifexists").parquet(self._next("cursors"))
 
+    def write_cursor_versions(self, versions: DataFrame,
+                              marks: list[tuple[int, int | None, int | None]]) -> None:
+        """Commit several cursor versions, written in one job.
+
+        ``versions`` holds the snapshots with a ``seq`` column (0, 1, ...);
+        ``marks`` gives (seq, run id, highest batch id) per snapshot, in
+        commit order.  All files are written first; each version then counts
+        once its ``_SUCCESS`` marker is created, in order, so a stop part way
+        leaves a prefix of the versions committed.
+        """
+        first = (self._versions("cursors") or [0])[-1] + 1
+        rows = versions.select(
+            "station_id", "last_observed_at",
+            F.coalesce(F.col("updated_at"), F.current_timestamp()).alias("updated_at"),
+            F.lit(None).cast("long").alias("run_id"),
+            F.lit(None).cast("long").alias("last_batch_id"), "seq")
+        marker = self.spark.createDataFrame(
+            [(None, None, None, run, batch, seq) for seq, run, batch in marks],
+            T.StructType(list(CURSOR_VERSION.fields) + [T.StructField("seq", T.IntegerType())]))
+        out = rows.unionByName(marker.withColumn("updated_at", F.current_timestamp()))
+        out = out.withColumn("version", F.lpad((F.col("seq") + F.lit(first)).cast("string"),
+                                               8, "0")).drop("seq")
+        (out.repartition("version").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
+         .parquet(f"{self.root}/cursors"))
+        for seq, _, _ in marks:
+            mark_done(self.spark, f"{self.root}/cursors/{_version_name(first + seq)}")
+
     def stations(self) -> DataFrame:
         path = self._latest("stations")
         if path is None:
@@ -183,6 +211,13 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source", "run_id").parquet(self.quarantine_path))
 
+    def write_quarantine_runs(self, rejects: DataFrame, source: str) -> None:
+        """Quarantine rejects of several runs (a ``run_id`` column) in one job."""
+        out = rejects.select("response_id", "feature_index", "station_id", "reason",
+                             F.lit(source).alias("source"), F.col("run_id").cast("long"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source", "run_id").parquet(self.quarantine_path))
+
     def quarantine(self) -> DataFrame:
         if not table_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], QUARANTINE_STORED)
