@@ -17,6 +17,8 @@ Layout under ``root``:
 * ``stations/version=<n>/``  complete station-table snapshots, same rule.
 * ``quarantine.parquet/source=<s>/run_id=<r>/``  refused input per run.
 * ``staging/run_id=<r>/``  staged batches, written once per run.
+* ``attached.parquet``  the path of an existing weather_obs taken over
+  read-only (see :meth:`Warehouse.adopt`).
 
 There is one writer at a time, as for any scheduled ingest; readers may see
 a batch that is being written but never a half-written cursor version.
@@ -29,7 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationwise.schemas import CURSORS, STATIONS, WEATHER_OBS
-from stationwise.sources.tables import list_children, mark_done, read_table, table_exists
+from stationwise.sources.tables import (
+    list_children,
+    mark_done,
+    read_table,
+    table_exists,
+    table_path,
+)
 
 OBS_STORED = WEATHER_OBS
 CURSOR_VERSION = T.StructType(list(CURSORS.fields) + [
@@ -56,6 +64,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._base = None
 
     # --- paths ---------------------------------------------------------------
     @property
@@ -71,10 +80,19 @@ class Warehouse:
 
     # --- observations --------------------------------------------------------
     def observations(self) -> DataFrame:
-        """weather_obs as stored; empty when nothing is loaded."""
-        if not table_exists(self.spark, self.obs_path):
-            return self.spark.createDataFrame([], OBS_STORED)
-        return self.spark.read.schema(OBS_STORED).parquet(self.obs_path)
+        """weather_obs: the attached table's rows, except batches rewritten
+        here, and this warehouse's own batches; empty when nothing is loaded."""
+        own = None
+        if table_exists(self.spark, self.obs_path):
+            own = self.spark.read.schema(OBS_STORED).parquet(self.obs_path)
+        base_path = self.attached()
+        if base_path is None:
+            return own if own is not None else self.spark.createDataFrame([], OBS_STORED)
+        base = self.spark.read.schema(OBS_STORED).parquet(base_path)
+        rewritten = self.managed_batches()
+        if rewritten:
+            base = base.where(~F.col("batch_id").isin(*rewritten))
+        return base if own is None else base.unionByName(own)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write (or rewrite) one batch, rows sorted by time within files."""
@@ -224,16 +242,43 @@ class Warehouse:
         return self.spark.read.schema(QUARANTINE_STORED).parquet(self.quarantine_path)
 
     # --- adopting existing tables --------------------------------------------
-    def adopt(self, tables_dir: str) -> None:
+    def adopt(self, tables_dir: str, copy_observations: bool = False) -> None:
         """Take over existing weather_obs, cursors and stations tables.
 
-        Observations are rewritten into the batch/day layout; the cursor and
-        station tables become version 1 of their stores, the cursor version
-        recording the highest batch id already loaded.
+        By default the existing weather_obs is attached read-only: reads see
+        its rows except those of batches this warehouse has written since,
+        plus the warehouse's own batches, so nothing is copied.  With
+        ``copy_observations`` it is rewritten into the warehouse's layout
+        instead.  The cursor and station tables become version 1 of their
+        stores, the cursor version recording the highest batch id loaded.
         """
         obs = read_table(self.spark, tables_dir, "weather_obs")
-        self.write_observations(obs)
-        last_batch = self.spark.read.schema(OBS_STORED).parquet(self.obs_path) \
-            .agg(F.max("batch_id")).first()[0]
+        if copy_observations:
+            self.write_observations(obs)
+        else:
+            (self.spark.createDataFrame([(table_path(tables_dir, "weather_obs"),)],
+                                        "path string")
+             .coalesce(1).write.mode("errorifexists").parquet(self._attached_path))
+            self._base = None
+        last_batch = obs.agg(F.max("batch_id")).first()[0]
         self.write_cursors(read_table(self.spark, tables_dir, "cursors"), None, last_batch)
         self.write_stations(read_table(self.spark, tables_dir, "stations"))
+
+    @property
+    def _attached_path(self) -> str:
+        return f"{self.root}/attached.parquet"
+
+    def attached(self) -> str | None:
+        """Path of the attached read-only weather_obs, if any."""
+        if getattr(self, "_base", None) is None:
+            if not table_exists(self.spark, self._attached_path):
+                return None
+            self._base = self.spark.read.schema("path string").parquet(
+                self._attached_path).first().path
+        return self._base
+
+    def managed_batches(self) -> list[int]:
+        """Batch ids this warehouse has written (one folder each)."""
+        return sorted(int(n.split("=", 1)[1])
+                      for n in list_children(self.spark, self.obs_path)
+                      if n.startswith("batch_id="))
