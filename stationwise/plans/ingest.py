@@ -34,6 +34,7 @@ from stationwise.operators import cursors as cur
 from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
 from stationwise.sources import api
+from stationwise.sources.tables import spread_for_parsing
 from stationwise.sources.warehouse import Warehouse
 
 LOADED_COLUMNS = [c for c in WEATHER_OBS.names if c != "batch_id"]
@@ -124,7 +125,7 @@ def stage_run(wh: Warehouse, responses: DataFrame, run_id: int, run_start: str,
     """
     run_responses = responses.where(F.col("run_id") == F.lit(run_id))
     keep = ["response_id", "station_id"]
-    classified = docs.classify(run_responses, keep).persist()
+    classified = docs.classify(spread_for_parsing(run_responses), keep).persist()
     try:
         wh.write_quarantine(docs.rejects(classified, keep), "observations", run_id)
         plan = plan_for_run(run_responses, wh.cursors(), run_start)
@@ -258,7 +259,7 @@ def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) ->
             "run_id", parse_iso_instant("run_start").alias("run_at"), "seq")
         todo = responses.join(F.broadcast(calendar.select("run_id")), "run_id", "left_semi")
         keep = ["response_id", "station_id", "run_id"]
-        classified = docs.classify(todo, keep).persist()
+        classified = docs.classify(spread_for_parsing(todo), keep).persist()
         try:
             wh.write_quarantine_runs(docs.rejects(classified, keep), "observations")
             valid = docs.valid(classified)
@@ -438,12 +439,14 @@ def write_weather_obs_by_date(spark: SparkSession, obs: DataFrame, path: str) ->
     """Rewrite observations partitioned by UTC date and batch; read back.
 
     Each (date, batch) folder written is replaced (dynamic overwrite), so
-    writing the same input again leaves the same rows; rows are ordered by
-    time within files so row-group statistics prune time filters too.
+    writing the same input again leaves the same rows.  Range partitioning
+    on (date, batch, time) spreads a large day over several tasks and files,
+    each covering a narrow time range, so row-group statistics prune time
+    filters too.
     """
     out = (obs.select(*WEATHER_OBS.names)
            .withColumn("obs_date", F.to_date("observation_timestamp"))
-           .repartition("obs_date", "batch_id")
+           .repartitionByRange("obs_date", "batch_id", "observation_timestamp")
            .sortWithinPartitions("obs_date", "batch_id", "observation_timestamp"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("obs_date", "batch_id").parquet(path))
