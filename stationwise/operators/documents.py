@@ -192,15 +192,18 @@ def parse_station_docs(docs: DataFrame) -> DataFrame:
     """
     ok_status = F.col("http_status") == 200
     doc = F.when(ok_status, F.from_json(F.col("body"), STATION_DOCUMENT, PARSE_OPTIONS))
-    parsed = docs.withColumn("_doc", doc)
+    others = [c for c in docs.columns]
+    parsed = docs.select(*others, doc.alias("_doc"))
     props = F.col("_doc")["properties"]
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
               .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
               .when(props.isNull(), F.lit("no_properties")))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("station_name", props["name"])
-            .withColumn("station_timezone", props["timeZone"])
-            .drop("_doc"))
+    # Emitted through a one-element generator, like the observation rows, so
+    # that a later filter on the reason cannot be pushed in front of the
+    # parse and repeat it.
+    fields = F.array(F.struct(reason.alias("reason"), props["name"].alias("station_name"),
+                              props["timeZone"].alias("station_timezone")))
+    return parsed.select(*others, F.inline(fields))
 
 
 def flatten_station_docs(docs: DataFrame) -> DataFrame:

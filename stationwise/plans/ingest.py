@@ -370,10 +370,17 @@ def run_station_outcomes(responses: DataFrame, cursors: DataFrame, runs: DataFra
 
 def stage_observation_batch(wh: Warehouse, responses: DataFrame, runs: DataFrame,
                             run_id: int) -> DataFrame:
-    """Stage one run's new readings as a batch; returns the batch in time order."""
+    """Stage one run's new readings as a batch; returns the batch in time order.
+
+    The side output, rows and newest instant per station, is written next
+    to the staged batch (``staging_summary/run_id=<run>``).
+    """
     _, last_batch = wh.commit_state()
-    staged, _ = stage_run(wh, responses, run_id, run_start_of(runs, run_id),
+    staged, n = stage_run(wh, responses, run_id, run_start_of(runs, run_id),
                           (last_batch or 0) + 1)
+    if n:
+        (staged_summary(staged).write.mode("overwrite")
+         .parquet(f"{wh.root}/staging_summary/run_id={run_id}"))
     instant = parse_iso_instant("observation_timestamp", offset_required=False)
     return staged.orderBy(instant)
 

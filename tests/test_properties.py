@@ -122,3 +122,15 @@ def test_no_single_partition_exchange_of_readings(spark):
     assert any("lag(_tail" in line for line in lines[max(0, i - 3):i])
     assert any("lead(true" in line for line in lines[i + 1:i + 4])
     assert any("Exchange hashpartitioning(_bucket" in line for line in lines)
+
+
+def test_station_windows_are_split_by_time_bucket(spark):
+    df = weekly.weekly_max_wind_change(_obs(spark, "sf0.01"),
+                                       read_table(spark, tables_dir("sf0.01"), "stations"),
+                                       AS_OF)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Readings are shuffled on (station, bucket), never on the station alone,
+    # so a busy station spreads over many tasks.
+    assert "Exchange hashpartitioning(station_id" in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("_bucket" in line for line in shuffles)
