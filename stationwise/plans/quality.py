@@ -195,12 +195,6 @@ def newest_per_station(batch_rows: DataFrame) -> DataFrame:
             .agg(F.max(TIME).alias("newest_observation")))
 
 
-def commit_batch_cursors(cursors: DataFrame, obs: DataFrame, batch_id: int) -> DataFrame:
-    """Cursor store after loading batch ``batch_id`` of ``obs``."""
-    batch = obs.where(F.col("batch_id") == F.lit(batch_id))
-    return cur.commit_cursors(cursors, newest_per_station(batch))
-
-
 CURSOR_CONSISTENCY_SQL = """
 WITH c AS (
   SELECT station_id, last_observed_at AS text,

@@ -28,10 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table (file or folder) exists at ``path``."""
     jvm = spark.sparkContext._jvm
