@@ -172,12 +172,47 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
 
 # --- cursors ----------------------------------------------------------------
 
+# Reference SQL pieces: a stored cursor or run start as a UTC wall clock,
+# and a UTC wall clock as cursor text.
+_AS_INSTANT = "CAST(timezone('UTC', CAST(replace({0}, 'Z', '+00:00') AS TIMESTAMPTZ)) AS TIMESTAMP)"
+_AS_TEXT = ("strftime({0}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN strftime({0}, '%f') <> '000000' "
+            "THEN '.' || strftime({0}, '%f') ELSE '' END || '+00:00'")
+
+PLAN_EXTRACTION_STARTS_SQL = """
+WITH c AS (
+  SELECT s.station_id,
+         CASE WHEN cu.last_observed_at IS NULL OR cu.last_observed_at IN ('', 'null') THEN NULL
+              ELSE """ + _AS_INSTANT.format("cu.last_observed_at") + """ END AS cursor_at,
+         """ + _AS_INSTANT.format("'$run_start'") + """ AS run_at
+  FROM stations s LEFT JOIN cursors cu ON cu.station_id = s.station_id),
+p AS (
+  SELECT station_id,
+         CASE WHEN cursor_at IS NOT NULL AND run_at < cursor_at THEN 'skip' ELSE 'load' END
+             AS action,
+         CASE WHEN cursor_at IS NULL THEN run_at - INTERVAL 7 DAY
+              WHEN run_at < cursor_at THEN NULL
+              ELSE cursor_at + INTERVAL 1 SECOND END AS start
+  FROM c)
+SELECT station_id, action, start, """ + _AS_TEXT.format("start") + """ AS start_text
+FROM p
+"""
+
 def plan_extraction_starts(stations: DataFrame, cursors: DataFrame, run_start) -> DataFrame:
     """For every known station: load or skip, and from which start."""
     return cur.plan_starts(stations, cursors, run_start).select(
         "station_id", "action", "start", "start_text")
 
 
+BUILD_REQUEST_URLS_SQL = """
+SELECT station_id, '$base/stations/' || station_id AS station_url,
+       '$base/stations/' || station_id || '/observations?start=' || url_encode(start_text)
+           AS observations_url,
+       'application/geo+json' AS accept
+FROM (""" + PLAN_EXTRACTION_STARTS_SQL + """) plan
+WHERE action = 'load'
+"""
+
+
 def build_request_urls(stations: DataFrame, cursors: DataFrame, base: str,
                        run_start) -> DataFrame:
     """Station and observations request for every station a run fetches."""
@@ -189,6 +224,26 @@ def build_request_urls(stations: DataFrame, cursors: DataFrame, base: str,
         F.lit(GEOJSON_ACCEPT).alias("accept"))
 
 
+COMMIT_CURSORS_SQL = """
+WITH batch AS (
+  SELECT station_id, MAX(observation_timestamp) AS newest
+  FROM weather_obs
+  WHERE batch_id = (SELECT MAX(batch_id) FROM weather_obs)
+    AND observation_timestamp IS NOT NULL
+  GROUP BY station_id),
+j AS (
+  SELECT COALESCE(c.station_id, b.station_id) AS station_id, c.last_observed_at, b.newest,
+         CASE WHEN c.last_observed_at IS NULL OR c.last_observed_at IN ('', 'null') THEN NULL
+              ELSE """ + _AS_INSTANT.format("c.last_observed_at") + """ END AS cursor_at
+  FROM cursors c FULL OUTER JOIN batch b ON c.station_id = b.station_id)
+SELECT station_id,
+       CASE WHEN newest IS NULL THEN last_observed_at
+            WHEN cursor_at IS NULL OR cursor_at < newest THEN """ + _AS_TEXT.format("newest") + """
+            ELSE last_observed_at END AS last_observed_at
+FROM j
+"""
+
+
 def newest_per_station(batch_rows: DataFrame) -> DataFrame:
     """High-water mark of a batch: newest observation time per station."""
     return (batch_rows.where(F.col(TIME).isNotNull()).groupBy("station_id")

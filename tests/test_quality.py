@@ -35,3 +35,20 @@ def test_results_are_not_trivially_empty(spark):
     for name in ("late_readings", "duplicate_readings", "conflicting_readings",
                  "orphan_readings", "sub_second_gaps"):
         assert getattr(jobs, name)(spark, folder).count() > 0, name
+
+
+RUN_START = "2026-05-01T06:01:12.473182+00:00"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cursor_jobs_match_reference_sql(spark, scale):
+    folder = tables_dir(scale)
+    assert_same_rows(spark_rows(jobs.plan_extraction_starts(spark, folder, RUN_START)),
+                     duckdb_rows(folder, quality.PLAN_EXTRACTION_STARTS_SQL,
+                                 run_start=RUN_START))
+    base = "https://wx.example.net"
+    assert_same_rows(spark_rows(jobs.build_request_urls(spark, folder, base, RUN_START)),
+                     duckdb_rows(folder, quality.BUILD_REQUEST_URLS_SQL, run_start=RUN_START,
+                                 base=base))
+    assert_same_rows(spark_rows(jobs.commit_cursors(spark, folder)),
+                     duckdb_rows(folder, quality.COMMIT_CURSORS_SQL))
