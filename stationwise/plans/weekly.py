@@ -12,6 +12,11 @@ days, a daily series) and whole-table versions.  Only stations of the
 station table are answered for; readings of unknown stations and stations
 without readings give no row.
 
+``bucket_minutes`` sets the time buckets that split each station's
+readings for the consecutive-reading lag (see
+:mod:`stationwise.operators.windows`); answers do not depend on it, only
+how finely a busy station is spread over tasks.
+
 Plan shape: the week filter is pushed into the Parquet scan; aggregation
 runs per station with a map-side partial aggregate; the station table is
 joined after aggregating, when only one row per station is left, so the
@@ -32,7 +37,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.measures import exact_sum, mean_from_parts, mean_of, round2
-from stationwise.operators.changes import TIME, global_changes, station_changes
+from stationwise.operators.changes import (
+    STATION_BUCKET_MINUTES,
+    TIME,
+    global_changes,
+    station_changes,
+)
 from stationwise.operators.windows import DEFAULT_DAYS, as_date, midnight, trailing_window
 from stationwise.schemas import MEASURES, OBS_COLUMNS
 
@@ -90,10 +100,11 @@ WINDOW w AS (PARTITION BY station_id ORDER BY observation_timestamp, wind_speed
 """
 
 
-def wind_speed_changes(obs: DataFrame, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
+def wind_speed_changes(obs: DataFrame, as_of, days: int = DEFAULT_DAYS,
+                       bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Each week reading with its station's previous wind speed and the change."""
     week = trailing_window(obs, as_of, days).select("station_id", TIME, "wind_speed")
-    return station_changes(week).select(
+    return station_changes(week, bucket_minutes=bucket_minutes).select(
         "station_id", TIME, "wind_speed", "previous_wind_speed",
         F.col("change").alias("wind_speed_change"))
 
@@ -185,7 +196,8 @@ GROUP BY c.station_id, s.station_name
 
 def trailing_window_max_change(obs: DataFrame, stations: DataFrame, as_of,
                                days: int = DEFAULT_DAYS, measure: str = "wind_speed",
-                               value_name: str = "max_change") -> DataFrame:
+                               value_name: str = "max_change",
+                               bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Largest absolute change of ``measure`` between consecutive readings.
 
     Consecutive within each station's window rows (earlier rows never act as
@@ -194,7 +206,7 @@ def trailing_window_max_change(obs: DataFrame, stations: DataFrame, as_of,
     """
     _check_measure(measure)
     window = trailing_window(obs, as_of, days).select("station_id", TIME, measure)
-    per_station = (station_changes(window, measure)
+    per_station = (station_changes(window, measure, bucket_minutes=bucket_minutes)
                    .groupBy("station_id").agg(round2(F.max("change")).alias(value_name)))
     return (per_station.join(stations.select(*STATION_COLUMNS), "station_id", "inner")
             .select("station_id", "station_name", value_name))
@@ -215,10 +227,11 @@ GROUP BY c.station_id, s.station_name
 """
 
 
-def weekly_max_wind_change(obs: DataFrame, stations: DataFrame, as_of=None) -> DataFrame:
+def weekly_max_wind_change(obs: DataFrame, stations: DataFrame, as_of=None,
+                           bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Largest wind-speed change between consecutive readings per known station."""
     return trailing_window_max_change(obs, stations, as_of, DEFAULT_DAYS, "wind_speed",
-                                      "max_wind_speed_change")
+                                      "max_wind_speed_change", bucket_minutes)
 
 
 WEEKLY_MAX_WIND_CHANGE_UNPARTITIONED_SQL = """
@@ -269,14 +282,16 @@ GROUP BY w.station_id, s.station_name, s.station_timezone
 """
 
 
-def weekly_station_report(obs: DataFrame, stations: DataFrame, as_of=None) -> DataFrame:
+def weekly_station_report(obs: DataFrame, stations: DataFrame, as_of=None,
+                          bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Reading count, mean temperature and largest wind change per known station.
 
     One scan, one lag and one aggregate give all three figures.
     """
     week = trailing_window(obs, as_of).select("station_id", TIME, "temperature",
                                               "wind_speed")
-    per_station = station_changes(week).groupBy("station_id").agg(
+    changes = station_changes(week, bucket_minutes=bucket_minutes)
+    per_station = changes.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("readings"),
         mean_of("temperature").alias("average_temperature"),
         round2(F.max("change")).alias("max_wind_speed_change"))
@@ -318,10 +333,10 @@ GROUP BY station_id
 """
 
 
-def station_max_wind_change(obs: DataFrame) -> DataFrame:
+def station_max_wind_change(obs: DataFrame, bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Largest consecutive wind-speed change per station over the whole table."""
     rows = obs.select("station_id", TIME, "wind_speed")
-    return (station_changes(rows).groupBy("station_id")
+    return (station_changes(rows, bucket_minutes=bucket_minutes).groupBy("station_id")
             .agg(round2(F.max("change")).alias("max_wind_speed_change")))
 
 
@@ -412,7 +427,8 @@ GROUP BY c.as_of, c.station_id, s.station_name
 
 def daily_trailing_week_max_wind_change(obs: DataFrame, stations: DataFrame,
                                         first_day, last_day,
-                                        days: int = DEFAULT_DAYS) -> DataFrame:
+                                        days: int = DEFAULT_DAYS,
+                                        bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """The weekly largest wind change for every ``as_of`` day of a range.
 
     The per-station lag is computed once over the whole range.  A change
@@ -427,7 +443,7 @@ def daily_trailing_week_max_wind_change(obs: DataFrame, stations: DataFrame,
     rows = (obs.where(F.col(TIME).between(midnight(first - dt.timedelta(days=days)),
                                           midnight(last)))
             .select("station_id", TIME, "wind_speed"))
-    changes = station_changes(rows, keep_previous_time=True)
+    changes = station_changes(rows, keep_previous_time=True, bucket_minutes=bucket_minutes)
     prev_time = "previous_" + TIME
     contrib = (changes.where(F.col("change").isNotNull())
                .groupBy("station_id",
