@@ -59,16 +59,21 @@ def decide_start(cursor_at: Column, run_at: Column,
     return action, start
 
 
-def plan_starts(stations: DataFrame, cursors: DataFrame, run_start) -> DataFrame:
+def plan_starts(stations: DataFrame, cursors: DataFrame, run_start,
+                first_load_days: int = FIRST_LOAD_DAYS,
+                step_seconds: int = RESUME_STEP_SECONDS) -> DataFrame:
     """Per station: ``action`` ('load' or 'skip'), ``start`` and ``start_text``.
 
     ``run_start`` is ISO-8601 text with an offset, or a Column holding it
-    (for instance from a join with the run calendar).
+    (for instance from a join with the run calendar).  ``step_seconds`` is
+    how far past the cursor a resume starts; readings closer than that to
+    the cursor are never requested (see the sub-second gap check).
     """
     run_at = run_start_instant(run_start)
     joined = (stations.select("station_id")
               .join(cursors.select("station_id", "last_observed_at"), "station_id", "left"))
-    action, start = decide_start(cursor_instant("last_observed_at"), run_at)
+    action, start = decide_start(cursor_instant("last_observed_at"), run_at,
+                                 first_load_days, step_seconds)
     return (joined.select("station_id", action.alias("action"), start.alias("start"))
             .withColumn("start_text", format_iso_utc("start")))
 
