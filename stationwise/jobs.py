@@ -363,3 +363,8 @@ def stream_weekly_mean_temperature(spark: SparkSession, tables_dir: str,
         source, _stations(spark, tables_dir), as_of, root + "/weekly.parquet",
         root + "/checkpoint"))
     return stream_weekly.read_weekly_mean(spark, root + "/weekly.parquet")
+
+
+def daily_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: readings, distinct times, span and longest gap."""
+    return quality.daily_station_coverage(_obs(spark, tables_dir))

@@ -284,3 +284,57 @@ def cursor_consistency(cursors: DataFrame, obs: DataFrame) -> DataFrame:
         cur.cursor_status(F.col("last_observed_at"), at, F.col("newest_loaded"))
         .alias("status"))
 
+
+
+DAILY_STATION_COVERAGE_SQL = """
+WITH t AS (
+  SELECT DISTINCT station_id, observation_timestamp FROM weather_obs
+  WHERE observation_timestamp IS NOT NULL),
+g AS (
+  SELECT station_id, CAST(observation_timestamp AS DATE) AS obs_date,
+         date_diff('microsecond',
+                   LAG(observation_timestamp) OVER (
+                       PARTITION BY station_id, CAST(observation_timestamp AS DATE)
+                       ORDER BY observation_timestamp),
+                   observation_timestamp) / 1e6 AS gap
+  FROM t),
+gg AS (
+  SELECT station_id, obs_date, COUNT(*) AS distinct_times, MAX(gap) AS max_gap_seconds
+  FROM g GROUP BY station_id, obs_date),
+r AS (
+  SELECT station_id, CAST(observation_timestamp AS DATE) AS obs_date, COUNT(*) AS readings,
+         MIN(observation_timestamp) AS first_observation,
+         MAX(observation_timestamp) AS last_observation
+  FROM weather_obs WHERE observation_timestamp IS NOT NULL
+  GROUP BY station_id, CAST(observation_timestamp AS DATE))
+SELECT r.station_id, r.obs_date, r.readings, gg.distinct_times, r.first_observation,
+       r.last_observation, gg.max_gap_seconds
+FROM r JOIN gg ON r.station_id = gg.station_id AND r.obs_date = gg.obs_date
+"""
+
+
+def daily_station_coverage(obs: DataFrame,
+                           bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
+    """Per station and UTC day: how completely the station reported.
+
+    ``readings`` counts rows (repeats included), ``distinct_times`` the
+    distinct reading times, ``first_observation``/``last_observation`` the
+    day's span, and ``max_gap_seconds`` the longest time between consecutive
+    distinct readings within the day (NULL for a single reading).  A long
+    gap means the weekly mean leans on the hours that were reported.
+    Rows with NULL time are not on any day and are left out.
+    """
+    rows = obs.where(F.col(TIME).isNotNull()).withColumn("obs_date", F.to_date(TIME))
+    counts = rows.groupBy("station_id", "obs_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.min(TIME).alias("first_observation"),
+        F.max(TIME).alias("last_observation"))
+    times = rows.select("station_id", "obs_date", TIME).distinct()
+    paired = previous_values(times, keys=["station_id", "obs_date"], order=[F.col(TIME).asc()],
+                             order_names=[TIME], values=[TIME],
+                             bucket=minute_bucket(TIME, bucket_minutes))
+    gap = F.timestamp_diff("MICROSECOND", F.col("previous_" + TIME), F.col(TIME)) / F.lit(1e6)
+    gaps = paired.groupBy("station_id", "obs_date").agg(
+        F.count(F.lit(1)).alias("distinct_times"), F.max(gap).alias("max_gap_seconds"))
+    return counts.join(gaps, ["station_id", "obs_date"], "inner").select(
+        "station_id", "obs_date", "readings", "distinct_times", "first_observation",
+        "last_observation", "max_gap_seconds")

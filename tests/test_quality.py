@@ -19,6 +19,7 @@ CASES = [
     ("duplicate_readings", quality.DUPLICATE_READINGS_SQL),
     ("conflicting_readings", quality.CONFLICTING_READINGS_SQL),
     ("cursor_consistency", quality.CURSOR_CONSISTENCY_SQL),
+    ("daily_station_coverage", quality.DAILY_STATION_COVERAGE_SQL),
 ]
 
 
