@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.measures import abs_change
-from stationwise.operators.windows import minute_bucket, previous_values
+from stationwise.operators.windows import minute_bucket, previous_values, with_adaptive_bucket
 
 TIME = "observation_timestamp"
 
@@ -20,29 +20,38 @@ TIME = "observation_timestamp"
 # every few minutes gives a few dozen rows per bucket, and a busy station
 # spreads over as many tasks as it has hours of data.
 STATION_BUCKET_MINUTES = 60
+# Bucket widths sized per station from its reading density (see
+# :func:`stationwise.operators.windows.with_adaptive_bucket`).
+ADAPTIVE = "auto"
 # The global sequence mixes all stations, so its buckets are one minute.
 GLOBAL_BUCKET_MINUTES = 1
 
 
 def station_changes(readings: DataFrame, measure: str = "wind_speed",
                     key: str = "station_id",
-                    bucket_minutes: int = STATION_BUCKET_MINUTES,
+                    bucket_minutes: int | str = STATION_BUCKET_MINUTES,
                     keep_previous_time: bool = False) -> DataFrame:
     """Each reading with the previous reading's value within its station.
 
-    Rows with NULL time are dropped.  Adds ``previous_<measure>`` and
+    Rows with NULL time are dropped.  ``bucket_minutes`` is a fixed bucket
+    width, or ``"auto"`` to size buckets per station from its reading
+    density.  Adds ``previous_<measure>`` and
     ``change`` (absolute, unrounded, NULL on a station's first row or when
     either value is NULL).  With ``keep_previous_time`` also adds
     ``previous_observation_timestamp``.
     """
     rows = readings.where(F.col(TIME).isNotNull())
     values = [measure] + ([TIME] if keep_previous_time else [])
+    if bucket_minutes == ADAPTIVE:
+        rows, bucket = with_adaptive_bucket(rows, [key], TIME)
+    else:
+        bucket = minute_bucket(TIME, bucket_minutes)
     out = previous_values(
         rows, keys=[key],
         order=[F.col(TIME).asc(), F.col(measure).asc_nulls_first()],
-        order_names=[TIME, measure], values=values,
-        bucket=minute_bucket(TIME, bucket_minutes))
-    return out.withColumn("change", abs_change(measure, "previous_" + measure))
+        order_names=[TIME, measure], values=values, bucket=bucket)
+    out = out.withColumn("change", abs_change(measure, "previous_" + measure))
+    return out.drop("_width") if bucket_minutes == ADAPTIVE else out
 
 
 def global_changes(readings: DataFrame, measure: str = "wind_speed",

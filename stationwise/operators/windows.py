@@ -112,3 +112,42 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             prefix + v,
             F.when(first, F.col("_carry")["v_" + v]).otherwise(F.col(prefix + v)))
     return joined.drop(b, "_pos", "_last", "_carry")
+
+
+# Rows per bucket the adaptive width aims at: small enough for one task to
+# sort comfortably, large enough that the stitch table stays far smaller
+# than the data.
+TARGET_BUCKET_ROWS = 200_000
+SECONDS_PER_DAY = 86_400
+
+
+def second_of_epoch(time_col: str) -> Column:
+    """Whole seconds since the epoch of a UTC wall clock."""
+    t = F.col(time_col)
+    return (F.unix_date(F.to_date(t)).cast("long") * SECONDS_PER_DAY
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+
+
+def with_adaptive_bucket(df: DataFrame, keys: Sequence[str], time_col: str,
+                         target_rows: int = TARGET_BUCKET_ROWS) -> tuple[DataFrame, Column]:
+    """Attach a per-key bucket width sized to the key's reading density.
+
+    A key's busiest UTC day sets its width: ``day * target / peak`` seconds,
+    between one second and one day.  A sparse station gets day-long buckets
+    (few stitch rows); a station with millions of readings a day gets
+    buckets of a few seconds, so no single (key, bucket) group grows beyond
+    about ``target_rows`` unless one second alone holds more.  The per-key
+    table has one row per key; Spark broadcasts it when its measured size
+    allows and otherwise splits a skewed join partition adaptively.
+
+    Returns the DataFrame with a ``_width`` column and the bucket column.
+    """
+    keys = list(keys)
+    per_day = df.groupBy(*keys, F.to_date(F.col(time_col)).alias("_day")).count()
+    peak = per_day.groupBy(*keys).agg(F.max("count").alias("_peak"))
+    width = F.greatest(F.lit(1), F.least(
+        F.lit(SECONDS_PER_DAY),
+        F.floor(F.lit(SECONDS_PER_DAY * target_rows) / F.col("_peak")))).cast("long")
+    sized = df.join(peak.select(*keys, width.alias("_width")), keys, "inner")
+    bucket = F.floor(second_of_epoch(time_col) / F.col("_width")).cast("long")
+    return sized, bucket

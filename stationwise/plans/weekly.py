@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.measures import exact_sum, mean_from_parts, mean_of, round2
 from stationwise.operators.changes import (
+    ADAPTIVE,
     STATION_BUCKET_MINUTES,
     TIME,
     global_changes,
@@ -333,8 +334,12 @@ GROUP BY station_id
 """
 
 
-def station_max_wind_change(obs: DataFrame, bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
-    """Largest consecutive wind-speed change per station over the whole table."""
+def station_max_wind_change(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
+    """Largest consecutive wind-speed change per station over the whole table.
+
+    Over the whole table a busy station's volume is largest, so its buckets
+    are sized from its reading density by default.
+    """
     rows = obs.select("station_id", TIME, "wind_speed")
     return (station_changes(rows, bucket_minutes=bucket_minutes).groupBy("station_id")
             .agg(round2(F.max("change")).alias("max_wind_speed_change")))

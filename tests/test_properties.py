@@ -24,7 +24,7 @@ def _obs(spark, scale="odd"):
 def test_changes_do_not_depend_on_bucket_width(spark):
     rows = _obs(spark).select("station_id", "observation_timestamp", "wind_speed")
     results = []
-    for width in (1, 7, 60, 1440, 10**7):
+    for width in (1, 7, 60, 1440, 10**7, "auto"):
         out = station_changes(rows, bucket_minutes=width).select(
             "station_id", "observation_timestamp", "wind_speed", "previous_wind_speed")
         results.append(spark_rows(out))
@@ -134,3 +134,15 @@ def test_station_windows_are_split_by_time_bucket(spark):
     assert "Exchange hashpartitioning(station_id" in plan
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert any("_bucket" in line for line in shuffles)
+
+
+def test_adaptive_buckets_follow_density(spark):
+    from stationwise.operators.windows import with_adaptive_bucket
+    rows = _obs(spark, "sf0.01").where(F.col("observation_timestamp").isNotNull())
+    sized, _ = with_adaptive_bucket(rows, ["station_id"], "observation_timestamp",
+                                    target_rows=50)
+    widths = {r.station_id: r._width for r in sized.select("station_id", "_width")
+              .distinct().collect()}
+    # The hot station reports most often, so it gets the narrowest buckets.
+    assert widths["0007W"] == min(widths.values())
+    assert all(1 <= w <= 86_400 for w in widths.values())
