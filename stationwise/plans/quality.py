@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.urls import GEOJSON_ACCEPT, observations_url, station_url
 from stationwise.operators import cursors as cur
-from stationwise.operators.changes import STATION_BUCKET_MINUTES, TIME
-from stationwise.operators.windows import minute_bucket, previous_values
+from stationwise.operators.changes import ADAPTIVE, TIME
+from stationwise.operators.windows import (
+    minute_bucket,
+    previous_values,
+    with_adaptive_bucket,
+)
 from stationwise.schemas import OBS_COLUMNS
 
 STATIONS_WITHOUT_READINGS_SQL = """
@@ -118,12 +122,24 @@ WHERE date_diff('microsecond', previous_timestamp, observation_timestamp) BETWEE
 """
 
 
-def sub_second_gaps(obs: DataFrame, bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
-    """Consecutive distinct reading times of a station less than a second apart."""
-    times = obs.where(F.col(TIME).isNotNull()).select("station_id", TIME).distinct()
+def _bucketed(rows: DataFrame, bucket_minutes: int | str):
+    """Rows and their lag bucket: fixed minutes, or sized per station ("auto")."""
+    if bucket_minutes == ADAPTIVE:
+        return with_adaptive_bucket(rows, ["station_id"], TIME)
+    return rows, minute_bucket(TIME, bucket_minutes)
+
+
+def sub_second_gaps(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
+    """Consecutive distinct reading times of a station less than a second apart.
+
+    Works on the whole table, so lag buckets are sized per station from its
+    reading density by default.
+    """
+    times, bucket = _bucketed(
+        obs.where(F.col(TIME).isNotNull()).select("station_id", TIME).distinct(),
+        bucket_minutes)
     paired = previous_values(times, keys=["station_id"], order=[F.col(TIME).asc()],
-                             order_names=[TIME], values=[TIME],
-                             bucket=minute_bucket(TIME, bucket_minutes))
+                             order_names=[TIME], values=[TIME], bucket=bucket)
     gap = F.timestamp_diff("MICROSECOND", F.col("previous_" + TIME), F.col(TIME))
     return (paired.select("station_id", TIME,
                           F.col("previous_" + TIME).alias("previous_timestamp"),
@@ -314,7 +330,7 @@ FROM r JOIN gg ON r.station_id = gg.station_id AND r.obs_date = gg.obs_date
 
 
 def daily_station_coverage(obs: DataFrame,
-                           bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
+                           bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
     """Per station and UTC day: how completely the station reported.
 
     ``readings`` counts rows (repeats included), ``distinct_times`` the
@@ -328,10 +344,10 @@ def daily_station_coverage(obs: DataFrame,
     counts = rows.groupBy("station_id", "obs_date").agg(
         F.count(F.lit(1)).alias("readings"), F.min(TIME).alias("first_observation"),
         F.max(TIME).alias("last_observation"))
-    times = rows.select("station_id", "obs_date", TIME).distinct()
+    times, bucket = _bucketed(rows.select("station_id", "obs_date", TIME).distinct(),
+                              bucket_minutes)
     paired = previous_values(times, keys=["station_id", "obs_date"], order=[F.col(TIME).asc()],
-                             order_names=[TIME], values=[TIME],
-                             bucket=minute_bucket(TIME, bucket_minutes))
+                             order_names=[TIME], values=[TIME], bucket=bucket)
     gap = F.timestamp_diff("MICROSECOND", F.col("previous_" + TIME), F.col(TIME)) / F.lit(1e6)
     gaps = paired.groupBy("station_id", "obs_date").agg(
         F.count(F.lit(1)).alias("distinct_times"), F.max(gap).alias("max_gap_seconds"))
