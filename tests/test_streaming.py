@@ -74,3 +74,44 @@ def test_stream_weekly_mean_over_micro_batches(spark, scratch_dir):
         os.path.join(scratch_dir, "checkpoint")))
     assert_same_rows(spark_rows(weekly.read_weekly_mean(spark, out)),
                      duckdb_rows(folder, weekly.STREAM_WEEKLY_MEAN_TEMPERATURE_SQL, as_of=AS_OF))
+
+
+def _land(files, staging, landing):
+    os.makedirs(landing, exist_ok=True)
+    for name in files:
+        os.link(os.path.join(staging, name), os.path.join(landing, name))
+
+
+def test_weekly_mean_stream_restart_counts_nothing_twice(spark, scratch_dir):
+    folder = tables_dir("odd")
+    staging = os.path.join(scratch_dir, "all")
+    files = _split_landing(spark, folder, "weather_obs", 4, staging)
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "weekly.parquet")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    stations = read_table(spark, folder, "stations")
+    _land(files[:1], staging, landing)
+    observations.drain(weekly.weekly_mean_stream(
+        landed_stream(spark, landing, WEATHER_OBS), stations, AS_OF, out, checkpoint))
+    _land(files[1:], staging, landing)
+    observations.drain(weekly.weekly_mean_stream(
+        landed_stream(spark, landing, WEATHER_OBS), stations, AS_OF, out, checkpoint))
+    assert_same_rows(spark_rows(weekly.read_weekly_mean(spark, out)),
+                     duckdb_rows(folder, weekly.STREAM_WEEKLY_MEAN_TEMPERATURE_SQL, as_of=AS_OF))
+
+
+def test_high_water_marks_restart_counts_nothing_twice(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    staging = os.path.join(scratch_dir, "all")
+    files = _split_landing(spark, folder, "obs_responses", 3, staging)
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "marks.parquet")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    _land(files[:2], staging, landing)
+    observations.drain(observations.high_water_marks_stream(
+        landed_stream(spark, landing, OBS_RESPONSES, files_per_trigger=1), out, checkpoint))
+    _land(files[2:], staging, landing)
+    observations.drain(observations.high_water_marks_stream(
+        landed_stream(spark, landing, OBS_RESPONSES, files_per_trigger=1), out, checkpoint))
+    assert_same_rows(spark_rows(observations.read_marks(spark, out)),
+                     duckdb_rows(folder, observations.STREAM_STATION_HIGH_WATER_MARKS_SQL))
