@@ -368,3 +368,9 @@ def stream_weekly_mean_temperature(spark: SparkSession, tables_dir: str,
 def daily_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day: readings, distinct times, span and longest gap."""
     return quality.daily_station_coverage(_obs(spark, tables_dir))
+
+
+def weekly_temperature_extremes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Lowest and highest weekly temperature per known station, with when."""
+    return weekly.weekly_temperature_extremes(_obs(spark, tables_dir),
+                                              _stations(spark, tables_dir), as_of)

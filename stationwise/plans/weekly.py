@@ -467,3 +467,55 @@ def daily_trailing_week_max_wind_change(obs: DataFrame, stations: DataFrame,
         round2(F.max("change")).alias("max_wind_speed_change"))
     return (per_day.join(stations.select(*STATION_COLUMNS), "station_id", "inner")
             .select("as_of", "station_id", "station_name", "max_wind_speed_change"))
+
+
+# --- extremes ------------------------------------------------------------------
+
+WEEKLY_TEMPERATURE_EXTREMES_SQL = """
+WITH week AS (
+  SELECT station_id, observation_timestamp, temperature FROM weather_obs
+  WHERE observation_timestamp BETWEEN CAST(DATE '$as_of' - INTERVAL 7 DAY AS TIMESTAMP)
+                                  AND CAST(DATE '$as_of' AS TIMESTAMP)),
+lo AS (
+  SELECT station_id, temperature AS min_temperature, observation_timestamp AS min_temperature_at
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id
+                                     ORDER BY temperature, observation_timestamp) AS rn
+        FROM week WHERE temperature IS NOT NULL) WHERE rn = 1),
+hi AS (
+  SELECT station_id, temperature AS max_temperature, observation_timestamp AS max_temperature_at
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id
+                                     ORDER BY temperature DESC, observation_timestamp) AS rn
+        FROM week WHERE temperature IS NOT NULL) WHERE rn = 1)
+SELECT s.station_id, s.station_name, lo.min_temperature, lo.min_temperature_at,
+       hi.max_temperature, hi.max_temperature_at
+FROM (SELECT DISTINCT station_id FROM week) w
+JOIN stations s ON s.station_id = w.station_id
+LEFT JOIN lo ON lo.station_id = w.station_id
+LEFT JOIN hi ON hi.station_id = w.station_id
+"""
+
+
+def weekly_temperature_extremes(obs: DataFrame, stations: DataFrame, as_of=None,
+                                days: int = DEFAULT_DAYS) -> DataFrame:
+    """Lowest and highest temperature per known station over the trailing week.
+
+    Each extreme comes with the first time it was reached (UTC wall clock).
+    NULL temperatures are skipped; a station whose week readings all lack a
+    temperature gets NULLs.  One aggregate with map-side combining: the
+    extremes are picked with ``min_by``/``max_by`` over (temperature, time)
+    keys, so ties resolve to the earliest reading whatever the row order.
+    """
+    week = trailing_window(obs, as_of, days).select("station_id", TIME, "temperature")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                              F.col(TIME))
+    has_value = F.col("temperature").isNotNull()
+    low_key = F.when(has_value, F.struct(F.col("temperature"), micros))
+    high_key = F.when(has_value, F.struct(F.col("temperature"), -micros))
+    per_station = week.groupBy("station_id").agg(
+        F.min("temperature").alias("min_temperature"),
+        F.min_by(TIME, low_key).alias("min_temperature_at"),
+        F.max("temperature").alias("max_temperature"),
+        F.max_by(TIME, high_key).alias("max_temperature_at"))
+    return (per_station.join(stations.select(*STATION_COLUMNS), "station_id", "inner")
+            .select("station_id", "station_name", "min_temperature", "min_temperature_at",
+                    "max_temperature", "max_temperature_at"))

@@ -146,3 +146,24 @@ def test_adaptive_buckets_follow_density(spark):
     # The hot station reports most often, so it gets the narrowest buckets.
     assert widths["0007W"] == min(widths.values())
     assert all(1 <= w <= 86_400 for w in widths.values())
+
+
+def test_temperature_extremes_ties_and_nulls(spark):
+    # Readings made up for the test: a tie on the maximum, a station with no
+    # temperature at all, and a NULL that must not count as the minimum.
+    t = dt.datetime
+    rows = [("A", t(2024, 8, 25, 6), 30.0), ("A", t(2024, 8, 24, 6), 30.0),
+            ("A", t(2024, 8, 26, 6), None), ("A", t(2024, 8, 27, 6), -1.5),
+            ("B", t(2024, 8, 25), None)]
+    obs = spark.createDataFrame(
+        [(s, 0.0, 0.0, ts, temp, None, None, 1) for s, ts, temp in rows],
+        "station_id string, latitude double, longitude double, "
+        "observation_timestamp timestamp_ntz, temperature double, wind_speed double, "
+        "humidity double, batch_id bigint")
+    stations = spark.createDataFrame([("A", "a", "UTC"), ("B", "b", "UTC")],
+                                     "station_id string, station_name string, "
+                                     "station_timezone string")
+    got = {r.station_id: tuple(r)[2:]
+           for r in weekly.weekly_temperature_extremes(obs, stations, "2024-08-30").collect()}
+    assert got == {"A": (-1.5, t(2024, 8, 27, 6), 30.0, t(2024, 8, 24, 6)),
+                   "B": (None, None, None, None)}
