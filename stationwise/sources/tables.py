@@ -44,6 +44,15 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     fs.create(marker, True).close()
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, in one listing call."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return sorted(s.getPath().toString() for s in found) if found is not None else []
+
+
 def list_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder`` (empty if missing)."""
     jvm = spark.sparkContext._jvm

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from stationwise.schemas import CURSORS, STATIONS, WEATHER_OBS
 from stationwise.sources.tables import (
+    glob_paths,
     list_children,
     mark_done,
     read_table,
@@ -118,13 +119,9 @@ class Warehouse:
 
     # --- versioned snapshots -------------------------------------------------
     def _versions(self, table: str) -> list[int]:
-        folder = f"{self.root}/{table}"
-        done = []
-        for name in list_children(self.spark, folder):
-            if name.startswith("version=") and table_exists(
-                    self.spark, f"{folder}/{name}/_SUCCESS"):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        """Committed versions: folders holding Spark's ``_SUCCESS`` marker."""
+        markers = glob_paths(self.spark, f"{self.root}/{table}/version=*/_SUCCESS")
+        return sorted(int(m.rsplit("/", 2)[-2].split("=", 1)[1]) for m in markers)
 
     def _latest(self, table: str) -> str | None:
         versions = self._versions(table)
