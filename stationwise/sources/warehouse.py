@@ -9,11 +9,11 @@ Layout under ``root``:
   most of every batch without a folder per day (a batch holds mostly one
   day plus a few late readings, and a day folder per late reading would
   mean many tiny files).
-* ``cursors/version=<n>/``  complete cursor snapshots.  A version counts
-  only once Spark's ``_SUCCESS`` marker is there, i.e. the write committed.
-  Each snapshot also records the run that wrote it and the highest batch id
-  committed so far, which is how a rerun after a crash finds the batch id
-  to reuse and the runs still to do.
+* ``cursors/version=<n>-r<run>-b<batch>/``  complete cursor snapshots.  A
+  version counts only once Spark's ``_SUCCESS`` marker is there, i.e. the
+  write committed.  The folder name records the run that wrote it and the
+  highest batch id committed so far, which is how a rerun after a crash
+  finds the batch id to reuse and the runs still to do, from one listing.
 * ``stations/version=<n>/``  complete station-table snapshots, same rule.
 * ``quarantine.parquet/source=<s>/run_id=<r>/``  refused input per run.
 * ``staging/run_id=<r>/``  staged batches, written once per run.
@@ -41,10 +41,6 @@ from stationwise.sources.tables import (
 )
 
 OBS_STORED = WEATHER_OBS
-CURSOR_VERSION = T.StructType(list(CURSORS.fields) + [
-    T.StructField("run_id", T.LongType()),
-    T.StructField("last_batch_id", T.LongType()),
-])
 QUARANTINE_STORED = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("feature_index", T.IntegerType()),
@@ -55,8 +51,24 @@ QUARANTINE_STORED = T.StructType([
 ])
 
 
-def _version_name(n: int) -> str:
-    return f"version={n:08d}"
+def _version_name(n: int, run_id: int | None, batch_id: int | None) -> str:
+    """Folder of a snapshot version: its number, the run and the highest batch."""
+    run = "" if run_id is None else str(run_id)
+    batch = "" if batch_id is None else str(batch_id)
+    return f"version={n:08d}-r{run}-b{batch}"
+
+
+def _parse_version(name: str) -> tuple[int, int | None, int | None]:
+    number, run, batch = name.split("=", 1)[1].split("-")
+    return int(number), (int(run[1:]) if run[1:] else None), (int(batch[1:]) if batch[1:] else None)
+
+
+def _cursor_rows(cursors: DataFrame) -> DataFrame:
+    cols = ["station_id", "last_observed_at",
+            F.coalesce(F.col("updated_at"), F.current_timestamp()).alias("updated_at")]
+    if "seq" in cursors.columns:
+        cols.append("seq")
+    return cursors.select(*cols)
 
 
 class Warehouse:
@@ -118,66 +130,50 @@ class Warehouse:
          .parquet(self.obs_path))
 
     # --- versioned snapshots -------------------------------------------------
-    def _versions(self, table: str) -> list[int]:
-        """Committed versions: folders holding Spark's ``_SUCCESS`` marker."""
+    def _versions(self, table: str) -> list[tuple[int, int | None, int | None]]:
+        """Committed versions as (number, run id, highest batch id).
+
+        A version counts once its folder holds Spark's ``_SUCCESS`` marker;
+        the run and batch are part of the folder name, so the whole history
+        is one listing and no data is read.
+        """
         markers = glob_paths(self.spark, f"{self.root}/{table}/version=*/_SUCCESS")
-        return sorted(int(m.rsplit("/", 2)[-2].split("=", 1)[1]) for m in markers)
+        return sorted(_parse_version(m.rsplit("/", 2)[-2]) for m in markers)
 
     def _latest(self, table: str) -> str | None:
         versions = self._versions(table)
-        return f"{self.root}/{table}/{_version_name(versions[-1])}" if versions else None
+        return f"{self.root}/{table}/{_version_name(*versions[-1])}" if versions else None
 
-    def _next(self, table: str) -> str:
+    def _next_number(self, table: str) -> int:
         versions = self._versions(table)
-        return f"{self.root}/{table}/{_version_name((versions[-1] + 1) if versions else 1)}"
+        return (versions[-1][0] + 1) if versions else 1
 
     def cursor_versions(self) -> list[tuple[int, int | None, int | None]]:
         """(version, run id, highest batch id) of every committed cursor version."""
-        done = self._versions("cursors")
-        if not done:
-            return []
-        schema = T.StructType(list(CURSOR_VERSION.fields)
-                              + [T.StructField("version", T.IntegerType())])
-        marks = (self.spark.read.schema(schema).parquet(f"{self.root}/cursors")
-                 .where(F.col("station_id").isNull() & F.col("version").isin(*done))
-                 .select("version", "run_id", "last_batch_id").orderBy("version").collect())
-        return [(m.version, m.run_id, m.last_batch_id) for m in marks]
+        return self._versions("cursors")
 
     def cursors(self) -> DataFrame:
         """The cursor store: the latest committed snapshot."""
         path = self._latest("cursors")
         if path is None:
             return self.spark.createDataFrame([], CURSORS)
-        return (self.spark.read.schema(CURSOR_VERSION).parquet(path)
-                .where(F.col("station_id").isNotNull()).select(*CURSORS.names))
+        return self.spark.read.schema(CURSORS).parquet(path)
 
     def commit_state(self) -> tuple[int | None, int | None]:
         """(run id, highest batch id) recorded by the latest committed cursor version."""
-        path = self._latest("cursors")
-        if path is None:
-            return None, None
-        row = (self.spark.read.schema(CURSOR_VERSION).parquet(path)
-               .where(F.col("station_id").isNull())
-               .select("run_id", "last_batch_id").first())
-        return (row.run_id, row.last_batch_id) if row else (None, None)
+        versions = self._versions("cursors")
+        return versions[-1][1:] if versions else (None, None)
 
     def write_cursors(self, cursors: DataFrame, run_id: int | None,
                       last_batch_id: int | None) -> None:
         """Commit a new cursor version; it counts once the write has committed.
 
-        Besides one row per station the version holds one marker row, with a
-        NULL station id (never a real cursor), that records the run and the
-        highest batch id committed, so the record survives an empty store.
+        The version's folder name records the run that wrote it and the
+        highest batch id committed so far.
         """
-        rows = cursors.select(
-            "station_id", "last_observed_at",
-            F.coalesce(F.col("updated_at"), F.current_timestamp()).alias("updated_at"),
-            F.lit(None).cast("long").alias("run_id"),
-            F.lit(None).cast("long").alias("last_batch_id"))
-        marker = self.spark.createDataFrame(
-            [(None, None, None, run_id, last_batch_id)], CURSOR_VERSION)
-        out = rows.unionByName(marker.withColumn("updated_at", F.current_timestamp()))
-        out.coalesce(1).write.mode("errorifexists").parquet(self._next("cursors"))
+        name = _version_name(self._next_number("cursors"), run_id, last_batch_id)
+        (_cursor_rows(cursors).coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self.root}/cursors/{name}"))
 
     def write_cursor_versions(self, versions: DataFrame,
                               marks: list[tuple[int, int | None, int | None]]) -> None:
@@ -189,23 +185,18 @@ class Warehouse:
         once its ``_SUCCESS`` marker is created, in order, so a stop part way
         leaves a prefix of the versions committed.
         """
-        first = (self._versions("cursors") or [0])[-1] + 1
-        rows = versions.select(
-            "station_id", "last_observed_at",
-            F.coalesce(F.col("updated_at"), F.current_timestamp()).alias("updated_at"),
-            F.lit(None).cast("long").alias("run_id"),
-            F.lit(None).cast("long").alias("last_batch_id"), "seq")
-        marker = self.spark.createDataFrame(
-            [(None, None, None, run, batch, seq) for seq, run, batch in marks],
-            T.StructType(list(CURSOR_VERSION.fields) + [T.StructField("seq", T.IntegerType())]))
-        out = rows.unionByName(marker.withColumn("updated_at", F.current_timestamp()))
-        out = out.withColumn("version", F.lpad((F.col("seq") + F.lit(first)).cast("string"),
-                                               8, "0")).drop("seq")
+        first = self._next_number("cursors")
+        names = {seq: _version_name(first + seq, run, batch) for seq, run, batch in marks}
+        folder = F.element_at(
+            F.array(*[F.lit(names[seq].split("=", 1)[1]) for seq in sorted(names)]),
+            F.col("seq") + 1)
+        out = (_cursor_rows(versions).withColumn("version", folder)
+               .where(F.col("version").isNotNull()))
         (out.repartition("version").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("version")
          .parquet(f"{self.root}/cursors"))
         for seq, _, _ in marks:
-            mark_done(self.spark, f"{self.root}/cursors/{_version_name(first + seq)}")
+            mark_done(self.spark, f"{self.root}/cursors/{names[seq]}")
 
     def stations(self) -> DataFrame:
         path = self._latest("stations")
@@ -214,8 +205,9 @@ class Warehouse:
         return self.spark.read.schema(STATIONS).parquet(path)
 
     def write_stations(self, stations: DataFrame) -> None:
+        name = _version_name(self._next_number("stations"), None, None)
         (stations.select(*STATIONS.names).coalesce(1).write.mode("errorifexists")
-         .parquet(self._next("stations")))
+         .parquet(f"{self.root}/stations/{name}"))
 
     # --- quarantine and staging ----------------------------------------------
     def write_quarantine(self, rejects: DataFrame, source: str, run_id: int) -> None:
