@@ -72,3 +72,23 @@ def is_no_cursor(text: Column | str) -> Column:
     """True when a stored cursor text means "nothing loaded yet"."""
     s = _col(text)
     return s.isNull() | s.isin(*NO_CURSOR_TEXTS)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a UTC wall clock (``timestamp_ntz``).
+
+    Built from the value's own date and time fields.  ``timestamp_diff`` and
+    ``date_trunc`` pass wall clocks through the session time zone, which
+    moves times that fall in a daylight-saving gap of that zone; this does
+    not.
+    """
+    t = _col(ts)
+    seconds = (F.unix_date(F.to_date(t)).cast("long") * 86_400
+               + F.hour(t) * 3_600 + F.minute(t) * 60)
+    fraction = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return seconds * 1_000_000 + fraction
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds, independent of the session time zone."""
+    return epoch_micros(end) - epoch_micros(start)

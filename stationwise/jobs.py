@@ -374,3 +374,10 @@ def weekly_temperature_extremes(spark: SparkSession, tables_dir: str, as_of=None
     """Lowest and highest weekly temperature per known station, with when."""
     return weekly.weekly_temperature_extremes(_obs(spark, tables_dir),
                                               _stations(spark, tables_dir), as_of)
+
+
+def daily_local_summary(spark: SparkSession, tables_dir: str, first_day,
+                        last_day) -> DataFrame:
+    """Per known station and local calendar day: readings and temperatures."""
+    return weekly.daily_local_summary(_obs(spark, tables_dir), _stations(spark, tables_dir),
+                                      first_day, last_day)

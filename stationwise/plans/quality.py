@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationwise.functions.timestamps import micros_between
 from stationwise.functions.urls import GEOJSON_ACCEPT, observations_url, station_url
 from stationwise.operators import cursors as cur
 from stationwise.operators.changes import ADAPTIVE, TIME
@@ -140,7 +141,7 @@ def sub_second_gaps(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE) -> Dat
         bucket_minutes)
     paired = previous_values(times, keys=["station_id"], order=[F.col(TIME).asc()],
                              order_names=[TIME], values=[TIME], bucket=bucket)
-    gap = F.timestamp_diff("MICROSECOND", F.col("previous_" + TIME), F.col(TIME))
+    gap = micros_between("previous_" + TIME, TIME)
     return (paired.select("station_id", TIME,
                           F.col("previous_" + TIME).alias("previous_timestamp"),
                           gap.alias("gap_microseconds"))
@@ -348,7 +349,7 @@ def daily_station_coverage(obs: DataFrame,
                               bucket_minutes)
     paired = previous_values(times, keys=["station_id", "obs_date"], order=[F.col(TIME).asc()],
                              order_names=[TIME], values=[TIME], bucket=bucket)
-    gap = F.timestamp_diff("MICROSECOND", F.col("previous_" + TIME), F.col(TIME)) / F.lit(1e6)
+    gap = micros_between("previous_" + TIME, TIME) / F.lit(1e6)
     gaps = paired.groupBy("station_id", "obs_date").agg(
         F.count(F.lit(1)).alias("distinct_times"), F.max(gap).alias("max_gap_seconds"))
     return counts.join(gaps, ["station_id", "obs_date"], "inner").select(

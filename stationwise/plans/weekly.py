@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.measures import exact_sum, mean_from_parts, mean_of, round2
+from stationwise.functions.timestamps import epoch_micros
 from stationwise.operators.changes import (
     ADAPTIVE,
     STATION_BUCKET_MINUTES,
@@ -506,8 +507,7 @@ def weekly_temperature_extremes(obs: DataFrame, stations: DataFrame, as_of=None,
     keys, so ties resolve to the earliest reading whatever the row order.
     """
     week = trailing_window(obs, as_of, days).select("station_id", TIME, "temperature")
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
-                              F.col(TIME))
+    micros = epoch_micros(TIME)
     has_value = F.col("temperature").isNotNull()
     low_key = F.when(has_value, F.struct(F.col("temperature"), micros))
     high_key = F.when(has_value, F.struct(F.col("temperature"), -micros))
@@ -519,3 +519,79 @@ def weekly_temperature_extremes(obs: DataFrame, stations: DataFrame, as_of=None,
     return (per_station.join(stations.select(*STATION_COLUMNS), "station_id", "inner")
             .select("station_id", "station_name", "min_temperature", "min_temperature_at",
                     "max_temperature", "max_temperature_at"))
+
+
+# --- local calendar days ----------------------------------------------------------
+
+# Zone offsets are whole multiples of 15 minutes, so a 15-minute UTC slot
+# lies entirely within one local calendar day in every zone.
+_SLOT_MINUTES = 15
+# The furthest any zone is from UTC, used to widen the scan bounds.
+_MAX_ZONE_OFFSET = dt.timedelta(hours=14)
+
+DAILY_LOCAL_SUMMARY_SQL = """
+WITH dim AS (
+  SELECT station_id, station_name,
+         COALESCE(CASE WHEN station_timezone IN (SELECT name FROM pg_timezone_names())
+                       THEN station_timezone END, 'UTC') AS time_zone_used
+  FROM stations),
+local AS (
+  SELECT o.station_id, d.station_name, d.time_zone_used, o.temperature,
+         CAST(timezone(d.time_zone_used, timezone('UTC', o.observation_timestamp)) AS DATE)
+             AS local_date
+  FROM weather_obs o JOIN dim d ON o.station_id = d.station_id
+  WHERE o.observation_timestamp IS NOT NULL)
+SELECT station_id, station_name, time_zone_used, local_date, COUNT(*) AS readings,
+       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature)
+           AS average_temperature,
+       MIN(temperature) AS min_temperature, MAX(temperature) AS max_temperature
+FROM local
+WHERE local_date BETWEEN DATE '$first_day' AND DATE '$last_day'
+GROUP BY station_id, station_name, time_zone_used, local_date
+"""
+
+
+def known_zones(spark) -> DataFrame:
+    """The time-zone names the JVM knows (a fixed list of about 600)."""
+    names = sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    return spark.createDataFrame([(n,) for n in names], "zone string")
+
+
+def daily_local_summary(obs: DataFrame, stations: DataFrame, first_day, last_day) -> DataFrame:
+    """Per known station and local calendar day: readings and temperature figures.
+
+    Days are calendar days in the station's own time zone, from ``first_day``
+    to ``last_day`` inclusive.  A station whose zone is missing or unknown
+    is summarised in UTC; ``time_zone_used`` says which zone applied.
+    Readings are first reduced to exact partial sums per (station,
+    15-minute UTC slot), and only those partials meet the station table and
+    the zone conversion.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    if last < first:
+        raise ValueError("last_day must not be before first_day")
+    spark = obs.sparkSession
+    lo = midnight(first) - F.expr(f"INTERVAL {int(_MAX_ZONE_OFFSET.total_seconds())} SECONDS")
+    hi = (midnight(last + dt.timedelta(days=1))
+          + F.expr(f"INTERVAL {int(_MAX_ZONE_OFFSET.total_seconds())} SECONDS"))
+    rows = obs.where((F.col(TIME) >= lo) & (F.col(TIME) < hi))
+    slot_start = F.timestamp_add(
+        "MICROSECOND", F.lit(0) - (epoch_micros(TIME) % F.lit(_SLOT_MINUTES * 60_000_000)),
+        F.col(TIME))
+    slots = rows.groupBy("station_id", slot_start.alias("slot")).agg(
+        F.count(F.lit(1)).alias("readings"), exact_sum("temperature").alias("total"),
+        F.count("temperature").alias("n"), F.min("temperature").alias("low"),
+        F.max("temperature").alias("high"))
+    dim = (stations.select("station_id", "station_name", "station_timezone")
+           .join(F.broadcast(known_zones(spark)),
+                 F.col("station_timezone") == F.col("zone"), "left")
+           .select("station_id", "station_name",
+                   F.coalesce(F.col("zone"), F.lit("UTC")).alias("time_zone_used")))
+    local = slots.join(dim, "station_id", "inner").withColumn(
+        "local_date",
+        F.to_date(F.convert_timezone(F.lit("UTC"), F.col("time_zone_used"), F.col("slot"))))
+    return (local.where(F.col("local_date").between(F.lit(first), F.lit(last)))
+            .groupBy("station_id", "station_name", "time_zone_used", "local_date")
+            .agg(F.sum("readings").alias("readings"),
+                 mean_from_parts(F.sum("total"), F.sum("n")).alias("average_temperature"),
+                 F.min("low").alias("min_temperature"), F.max("high").alias("max_temperature")))

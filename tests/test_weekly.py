@@ -27,6 +27,8 @@ CASES = [
     ("trailing_window_max_change", weekly.TRAILING_WINDOW_MAX_CHANGE_SQL,
      {"as_of": "2026-03-15", "days": 10, "measure": "temperature"}),
     ("weekly_temperature_extremes", weekly.WEEKLY_TEMPERATURE_EXTREMES_SQL, {"as_of": AS_OF}),
+    ("daily_local_summary", weekly.DAILY_LOCAL_SUMMARY_SQL,
+     {"first_day": "2026-04-20", "last_day": "2026-04-30"}),
     ("station_mean_temperature", weekly.STATION_MEAN_TEMPERATURE_SQL, {}),
     ("station_max_wind_change", weekly.STATION_MAX_WIND_CHANGE_SQL, {}),
     ("daily_trailing_week_mean_temperature",
