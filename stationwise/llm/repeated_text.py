@@ -148,8 +148,9 @@ def _runs(block: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
     equal = np.concatenate([[False], (rows[1:] == rows[:-1]).all(axis=1)]) & ~new
     leader = docs[np.maximum.accumulate(np.where(equal, 0, np.arange(len(rows))))]
     repeated = docs > leader
-    sizes = (windows + LENGTH - 1).astype("<i4")
-    out = [(int(part[0]), b"", b"", None, first[repeated].astype("<i4").tobytes(),
+    sizes = (windows + LENGTH - 1).astype(np.uint8)
+    number = block.column("block")[0].as_py()
+    out = [(number % parts, b"", b"", None, first[repeated].astype("<i4").tobytes(),
             sizes[repeated].tobytes())] if repeated.any() else []
     rows, docs, first, sizes, part = (x[~repeated] for x in (rows, docs, first, sizes, part))
     differ = np.ones((len(rows), WIDTH + 1), bool)
@@ -159,10 +160,10 @@ def _runs(block: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
     shared[cuts] = 0
     for a, b in zip(cuts, np.append(cuts[1:], len(rows)), strict=True):
         tails = rows[a:b][np.arange(WIDTH) >= shared[a:b, None]]
-        out.append((int(part[a]), shared[a:b].astype(np.uint8).tobytes(), tails.tobytes(),
+        out.append((int(part[a]), shared[a:b].astype(np.uint8).tobytes(),
+                    pa.compress(tails.tobytes(), "zstd", asbytes=True),
                     docs[a:b].astype("<i8").tobytes(), first[a:b].astype("<i4").tobytes(),
                     sizes[a:b].tobytes()))
-    number = block.column("block")[0].as_py()
     columns = list(zip(*[(p, number, *rest) for p, *rest in out], strict=True))
     return pa.table([pa.array(c, t) for c, t in zip(
         columns, [pa.int64()] * 2 + [pa.binary()] * 5, strict=True)], names)
@@ -170,6 +171,7 @@ def _runs(block: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
 
 def decode_run(shared: bytes, tails: bytes) -> list[bytes]:
     """The records of a front-coded run."""
+    tails = pa.decompress(tails, WIDTH * len(shared) - sum(shared), "zstd", asbytes=True)
     out, last, at = [], b"", 0
     for common in shared:
         end = at + WIDTH - common
@@ -258,9 +260,13 @@ def _resolve(group: list[tuple], found: list[list]) -> None:
             if first.get(window, doc) >= doc:
                 first[window] = doc
     for (_, doc, start, _, run, _), windows in zip(group, texts, strict=True):
-        for k, window in enumerate(windows):
-            if first[window] < doc:
-                found[run].append((start + k, LENGTH))
+        begin = None
+        for k, repeated in enumerate([*[first[window] < doc for window in windows], False]):
+            if repeated and begin is None:
+                begin = k
+            elif not repeated and begin is not None:
+                found[run].append((start + begin, k - begin + LENGTH - 1))
+                begin = None
 
 
 def _merged(part: pa.Table) -> pa.Table:
@@ -275,8 +281,7 @@ def _merged(part: pa.Table) -> pa.Table:
         else:
             runs.append((decode_run(row["shared"], row["tails"]), row["shared"]))
             values.append((np.frombuffer(row["docs"], "<i8").tolist(), np.frombuffer(
-                row["starts"], "<i4").tolist(), np.frombuffer(row["sizes"], "<i4").tolist(),
-                row["block"]))
+                row["starts"], "<i4").tolist(), list(row["sizes"]), row["block"]))
     found: list[list] = [[] for _ in runs]
     group: list[tuple] = []
     if runs:
@@ -294,7 +299,7 @@ def _merged(part: pa.Table) -> pa.Table:
         if own:
             starts, sizes = np.array(own, "<i4").T
             blocks.append(block)
-            spans.append((starts.tobytes(), sizes.tobytes()))
+            spans.append((starts.tobytes(), sizes.astype(np.uint8).tobytes()))
     return pa.table({"block": pa.array(blocks, pa.int64()),
                      "starts": pa.array([s for s, _ in spans], pa.binary()),
                      "sizes": pa.array([s for _, s in spans], pa.binary())})
@@ -307,7 +312,7 @@ def _cut(block: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Table:
     block, data, at = _ordered(block)
     change = np.zeros(len(data) + 1, np.int64)
     for starts, sizes in zip(*(spans.column(c).to_pylist() for c in ("starts", "sizes")), strict=True):
-        first, size = np.frombuffer(starts, "<i4"), np.frombuffer(sizes, "<i4")
+        first, size = np.frombuffer(starts, "<i4"), np.frombuffer(sizes, np.uint8)
         np.add.at(change, first, 1)
         np.add.at(change, first + size, -1)
     gone = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
