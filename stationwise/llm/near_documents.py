@@ -22,6 +22,7 @@ BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
 # An estimate at or under this share has a true similarity of 0.8 with a chance below 1e-9.
 HOPELESS = 0.6
+BLOCK = 1024  # documents of a crowded band that meet others at once
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _DOC_BITS = 20
@@ -120,6 +121,30 @@ def _similar(batches, percent: int):
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
+def _joining(new: pa.Table, others: pa.Table, percent: int) -> pa.Table:
+    """Links between a band's documents of different components; only links are put out."""
+    none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    if not new.num_rows or not others.num_rows:
+        return none
+    sets = [np.frombuffer(x, np.uint64) for x in others.column("elements").to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    known, place = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    ids, own = (np.asarray(others.column(c)) for c in ("doc_id", "own"))
+    found = []
+    for doc, group, elements in zip(*(new.column(c).to_pylist() for c in (
+            "doc_id", "own", "elements")), strict=True):
+        mine = np.frombuffer(elements, np.uint64)
+        has = np.isin(known, mine, assume_unique=True).astype(np.int32)
+        common = np.add.reduceat(has[place], starts)
+        near = (100 * common >= percent * (len(mine) + sizes - common)) & (own != group)
+        found += [(min(doc, x), max(doc, x)) for x in ids[near].tolist()]
+    if not found:
+        return none
+    a, b = zip(*set(found), strict=True)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(table.select(F.col("doc_id").alias(end),
@@ -152,34 +177,40 @@ def near_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
                                                F.count("*").alias("n")).where("n > 1"))
     members = stored(join_hot(banded, shared, "band", "doc_id"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs whose shingle sets are as similar as asked; only their texts are read again."""
-        likely = stored(_with_both(pairs, alone, "sketch", "sketch").mapInArrow(
-            _hopeful, "a long, b long"))
-        wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-        sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Shingle sets of the documents in ``wanted`` alone; their texts are read again."""
+        return stored(texts.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(
             partial(_sets, length=length), "doc_id long, elements binary")
             .dropDuplicates(["doc_id"]))
-        return stored(_with_both(likely, sets, "elements", "set").mapInArrow(
-            partial(_similar, percent=percent), "a long, b long"))
 
     # First, every member of a band meets the smallest one.
-    links = confirmed(members.where("doc_id <> center").select(
-        F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct())
+    pairs = members.where("doc_id <> center").select(
+        F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
+    likely = stored(_with_both(pairs, alone, "sketch", "sketch").mapInArrow(
+        _hopeful, "a long, b long"))
+    sets = sets_of(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")))
+    links = stored(_with_both(likely, sets, "elements", "set").mapInArrow(
+        partial(_similar, percent=percent), "a long, b long"))
     reached = stored(components(links))
-    # Then, those that this left outside the smallest one's component meet all the others.
-    at = members.where("n > 2").join(reached.select(
-        F.col("id").alias("doc_id"), F.col("component_id").alias("own")), "doc_id", "left").join(
-        reached.select(F.col("id").alias("center"), F.col("component_id").alias("main")),
-        "center", "left").where("doc_id <> center").select(
-        "band", "doc_id", F.coalesce("own", "doc_id").alias("own"),
-        F.coalesce("main", "center").alias("main"))
+    # Then, those that this left outside the smallest one's component meet all the others.  They
+    # meet in blocks that put out links alone, so crowded bands make no flood of pairs.
+    ids = reached.select(F.col("id").alias("doc_id"), F.col("component_id").alias("own"))
+    at = (members.where("n > 2").join(ids, "doc_id", "left")
+          .join(ids.toDF("center", "main"), "center", "left").where("doc_id <> center")
+          .select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"),
+                  F.coalesce("main", "center").alias("main"),
+                  F.ceil(F.col("n") / BLOCK).alias("blocks")))
     at = stored(at)
-    left = at.where("own <> main").select("band", F.col("doc_id").alias("x"),
-                                          F.col("own").alias("x_own"))
-    more = left.join(at, "band").where("x_own <> own").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-    more = confirmed(more)
+    left = at.where("own <> main")
+    at = at.join(left.select("band").distinct(), "band", "left_semi")
+    sets = sets_of(at.select("doc_id"))
+    columns = ["doc_id", "own", "elements", "band", "block"]
+    others = at.join(sets, "doc_id").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks")).select(columns)
+    new = left.join(sets, "doc_id").withColumn("block", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("blocks") - 1))).select(columns).toDF(*columns)
+    more = stored(new.groupBy("band", "block").cogroup(others.groupBy("band", "block")).applyInArrow(
+        lambda mine, theirs: _joining(mine, theirs, percent), "a long, b long").distinct())
     if not more.isEmpty():
         reached = stored(components(links.union(more)))
     classes = firsts.join(reached, F.col("first") == F.col("id"), "left").select(

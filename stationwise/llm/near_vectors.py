@@ -20,8 +20,8 @@ from stationwise.llm.textblocks import ids_of
 from stationwise.llm.vectors import matrix
 
 ROTATIONS = 8
-BUCKET = 512  # vectors that a direction should hold
-BLOCK = 2048  # vectors of a fuller direction that meet at once
+BUCKET = 256  # vectors that a direction should hold
+BLOCK = 512  # vectors of a fuller direction that meet at once
 PAIRS = 1 << 15
 
 
