@@ -81,13 +81,13 @@ def _core_hashes(block: pa.Table, parts: int) -> pa.Table:
         "counts": pa.array([counts[ends[k]:ends[k + 1]].tobytes() for k in used], pa.binary())})
 
 
-def _repeats(part: pa.Table) -> pa.Table:
+def _repeats(part: pa.Table, frequent: int) -> pa.Table:
     """For each core sent: 0 if it occurs once, 1 if repeated, 2 if very frequent."""
     sent = [np.frombuffer(x, np.uint32) for x in part.column("hashes").to_pylist()]
     counts = np.concatenate([np.frombuffer(x, np.uint8) for x in part.column("counts").to_pylist()])
     found, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, counts, minlength=len(found))
-    codes = ((total > 1).astype(np.uint8) + (total > FREQUENT))[which].astype(np.uint8)
+    codes = ((total > 1).astype(np.uint8) + (total > frequent))[which].astype(np.uint8)
     ends = np.cumsum([len(x) for x in sent])
     return pa.table({"block": part.column("block"), "part": part.column("part"), "codes": pa.array(
         [codes[b - len(x):b].tobytes() for x, b in zip(sent, ends, strict=True)], pa.binary())})
@@ -331,7 +331,7 @@ def _cut(block: pa.Table, spans: pa.Table, schema: pa.Schema) -> pa.Table:
     return block.append_column("removed", removed)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Cut out of each text every byte of a 50-byte string that starts in an earlier document.
 
     Earlier means a smaller doc_id; strings are judged on the texts as given, never across
@@ -339,7 +339,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     UTF-8 bytes in order, and ``removed``, the spans taken out (start and length in bytes).
     Columns of the names kept, removed and block are replaced.  Null texts are empty; texts
     under 50 bytes stay whole; a null doc_id comes after all others; rows with the same doc_id
-    don't cut each other.
+    don't cut each other.  Windows around cores that occur more than ``frequent`` times are dealt
+    out one by one; this changes the work, never the result.
     """
     documents = documents.drop("kept", "removed", "block")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -348,7 +349,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     held = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     replies = (held.groupBy("block").applyInArrow(
         lambda block: _core_hashes(block, parts), "part long, block long, hashes binary, counts binary")
-        .groupBy("part").applyInArrow(lambda part: _repeats(part),
+        .groupBy("part").applyInArrow(lambda part: _repeats(part, frequent),
                                       "block long, part long, codes binary"))
     spans = (held.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         lambda block, codes: _runs(block, codes, parts), RUN)
