@@ -26,32 +26,13 @@ def abs_change(current: Column | str, previous: Column | str) -> Column:
     return F.abs(cur - prev)
 
 
-# Scale used to sum measures exactly.  Loaded measures carry two decimals,
-# so a six-decimal fixed-point sum is exact for them and still exact to a
-# millionth for anything else.
-_EXACT_SUM_TYPE = "decimal(18,6)"
-
-
-def exact_sum(value: Column | str) -> Column:
-    """Sum of a measure in fixed point: the same result in any row order."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.sum(col.cast(_EXACT_SUM_TYPE))
-
-
 def mean_from_parts(total: Column | str, count: Column | str) -> Column:
-    """Mean from an exact sum and a count of non-NULL values; NULL when none."""
+    """Mean from a sum and a count of non-NULL values; NULL when there are none."""
     tot = F.col(total) if isinstance(total, str) else total
     cnt = F.col(count) if isinstance(count, str) else count
     return F.try_divide(tot.cast("double"), cnt.cast("double"))
 
 
 def mean_of(value: Column | str) -> Column:
-    """Arithmetic mean of the non-NULL values, independent of row order.
-
-    A plain ``avg`` of doubles depends on the order in which partial sums
-    are combined, so the same data could give different last digits on
-    different partitionings.  Summing in fixed point first makes the answer
-    reproducible.
-    """
-    col = F.col(value) if isinstance(value, str) else value
-    return mean_from_parts(exact_sum(col), F.count(col))
+    """Arithmetic mean of the non-NULL values in double precision; NaN if any is NaN."""
+    return F.avg(value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Accepted form: date, 'T' or one space, HH:MM:SS, an optional fraction of
 # one to six digits, then an optional offset (+HH:MM, -HH:MM or Z).
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Texts that mean "no cursor stored yet".

@@ -15,7 +15,7 @@ from stationwise.plans import documents, ingest, quality, weekly
 from stationwise.session import working_dir
 from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
 from stationwise.sources.landing import landed_stream
-from stationwise.sources.tables import read_table, spread_for_parsing, table_path
+from stationwise.sources.tables import read_table, table_path
 from stationwise.sources.warehouse import Warehouse
 from stationwise.streaming import observations
 from stationwise.streaming import weekly as stream_weekly
@@ -182,7 +182,7 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _responses_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_parsing(_responses(spark, tables_dir))
+    return _responses(spark, tables_dir)
 
 
 def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

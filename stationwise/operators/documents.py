@@ -25,7 +25,10 @@ from stationwise.functions.measures import round2
 from stationwise.functions.timestamps import parse_iso_instant
 from stationwise.schemas import CORRUPT_COLUMN, OBSERVATION_DOCUMENT, STATION_DOCUMENT
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                 "allowNonNumericNumbers": "false"}
+
+_FEATURE_TYPE = OBSERVATION_DOCUMENT["features"].dataType.elementType
 
 RESPONSE_REASONS = ("http_status", "not_json", "no_features")
 FEATURE_REASONS = ("no_geometry", "coordinate_count", "no_timestamp", "bad_timestamp")
@@ -37,10 +40,14 @@ def _not_a_json_object(doc_col: str, body_col: str):
     ``from_json`` also flags a valid object whose fields do not match the
     declared types (a text where a number is expected, say).  Only for
     flagged bodies is the text checked again for being an object at all,
-    so well-formed bodies are parsed once.
+    so well-formed bodies are parsed once.  As the one element of an array
+    the body must be complete: text after the object, a second object, an
+    empty body and a bare ``NaN`` are refused.
     """
     flagged = F.col(doc_col)[CORRUPT_COLUMN].isNotNull()
-    return F.when(flagged, F.json_object_keys(F.col(body_col)).isNull()).otherwise(F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
+    return ~F.coalesce(alone, F.lit(False)) | F.coalesce(
+        flagged & F.json_object_keys(F.col(body_col)).isNull(), F.lit(False))
 
 
 def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
@@ -55,11 +62,14 @@ def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
     ok_status = F.col("http_status") == 200
     doc = F.when(ok_status, F.from_json(F.col("body"), OBSERVATION_DOCUMENT, PARSE_OPTIONS))
     parsed = responses.select(*keep, "http_status", "body", doc.alias("_doc"))
+    # One element that is no object voids the typed array; then each is parsed by itself.
+    texts = F.from_json(F.col("body"), "features array<string>")["features"]
+    features = F.coalesce(F.col("_doc")["features"], F.transform(
+        texts, lambda text: F.from_json(text, _FEATURE_TYPE)))
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
               .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
-              .when(F.col("_doc")["features"].isNull(), F.lit("no_features")))
-    return parsed.select(*keep, reason.alias("response_reason"),
-                         F.col("_doc")["features"].alias("features"))
+              .when(features.isNull(), F.lit("no_features")))
+    return parsed.select(*keep, reason.alias("response_reason"), features.alias("features"))
 
 
 def _feature_reason():
@@ -73,9 +83,6 @@ def _feature_reason():
             .when(F.col("instant").isNull(), F.lit("bad_timestamp")))
 
 
-_FEATURE_TYPE = OBSERVATION_DOCUMENT["features"].dataType.elementType
-
-
 def classify(responses: DataFrame, keep: list[str]) -> DataFrame:
     """One row per refused response and one per feature of the others.
 
@@ -85,7 +92,7 @@ def classify(responses: DataFrame, keep: list[str]) -> DataFrame:
     response with an empty features array gives no row.  A single generator
     emits both kinds of row, so each body is read and parsed once even when
     both the rejects and the valid features are used, and filters on the
-    emitted rows cannot be pushed back in front of the parse.
+    emitted rows cannot be pushed below the parse.
     """
     parsed = parse_responses(responses, keep)
     one_reject = F.array(F.struct(F.lit(None).cast("int").alias("feature_index"),
@@ -199,8 +206,8 @@ def parse_station_docs(docs: DataFrame) -> DataFrame:
               .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
               .when(props.isNull(), F.lit("no_properties")))
     # Emitted through a one-element generator, like the observation rows, so
-    # that a later filter on the reason cannot be pushed in front of the
-    # parse and repeat it.
+    # that a later filter on the reason cannot be pushed below the parse
+    # and repeat it.
     fields = F.array(F.struct(reason.alias("reason"), props["name"].alias("station_name"),
                               props["timeZone"].alias("station_timezone")))
     return parsed.select(*others, F.inline(fields))

@@ -34,7 +34,6 @@ from stationwise.operators import cursors as cur
 from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
 from stationwise.sources import api
-from stationwise.sources.tables import spread_for_parsing
 from stationwise.sources.warehouse import Warehouse
 
 LOADED_COLUMNS = [c for c in WEATHER_OBS.names if c != "batch_id"]
@@ -125,7 +124,7 @@ def stage_run(wh: Warehouse, responses: DataFrame, run_id: int, run_start: str,
     """
     run_responses = responses.where(F.col("run_id") == F.lit(run_id))
     keep = ["response_id", "station_id"]
-    classified = docs.classify(spread_for_parsing(run_responses), keep).persist()
+    classified = docs.classify(run_responses, keep).persist()
     try:
         wh.write_quarantine(docs.rejects(classified, keep), "observations", run_id)
         plan = plan_for_run(run_responses, wh.cursors(), run_start)
@@ -161,26 +160,20 @@ def ingest_run(wh: Warehouse, responses: DataFrame, runs: DataFrame,
         wh.write_cursors(wh.cursors(), run_id, last_batch)
         return RunResult(run_id, None, 0)
     loaded = conform(staged)
+    wh.announce_batches(batch_id, batch_id)
     wh.write_batch(loaded, batch_id)
-    written = wh.observations().where(F.col("batch_id") == F.lit(batch_id))
-    newest = (written.groupBy("station_id")
+    newest = (wh.batch(batch_id).groupBy("station_id")
               .agg(F.max("observation_timestamp").alias("newest_observation")))
     wh.write_cursors(commit_with_times(wh.cursors(), newest), run_id, batch_id)
     return RunResult(run_id, batch_id, n)
 
 
-def appended_rows(wh: Warehouse, batch_ids: list[int]) -> DataFrame:
-    """The rows of the given batches as loaded."""
-    obs = wh.observations()
-    return obs.where(F.col("batch_id").isin(*batch_ids)) if batch_ids else obs.limit(0)
-
-
 def ingest_observations_incremental(wh: Warehouse, responses: DataFrame, runs: DataFrame,
                                     run_id: int) -> DataFrame:
     """One ingest run; returns the rows it appended to weather_obs."""
     result = ingest_run(wh, responses, runs, run_id)
-    batches = [result.batch_id] if result.batch_id is not None else []
-    return appended_rows(wh, batches).select(*LOADED_COLUMNS)
+    rows = wh.observations().limit(0) if result.batch_id is None else wh.batch(result.batch_id)
+    return rows.select(*LOADED_COLUMNS)
 
 
 _DECISION = T.StructType([
@@ -235,7 +228,7 @@ def sequence_decisions(requested: DataFrame, newest: DataFrame, cursors: DataFra
 
 
 def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Catch up over every landed run in start order, resuming after a stop.
+    """Catch up over every landed run not committed yet, in start order.
 
     All remaining runs are decided in one pass (:func:`sequence_decisions`)
     from the committed cursors; every landed body is parsed once.  Rejects
@@ -248,8 +241,7 @@ def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) ->
     spark = wh.spark
     order = ordered_runs(runs, only=responses)
     committed = {run for _, run, _ in wh.cursor_versions() if run is not None}
-    done_upto = max([i for i, (rid, _) in enumerate(order) if rid in committed], default=-1)
-    remaining = order[done_upto + 1:]
+    remaining = [(rid, start) for rid, start in order if rid not in committed]
     if remaining:
         _, last_batch = wh.commit_state()
         last_batch = last_batch or 0
@@ -259,7 +251,7 @@ def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) ->
             "run_id", parse_iso_instant("run_start").alias("run_at"), "seq")
         todo = responses.join(F.broadcast(calendar.select("run_id")), "run_id", "left_semi")
         keep = ["response_id", "station_id", "run_id"]
-        classified = docs.classify(spread_for_parsing(todo), keep).persist()
+        classified = docs.classify(todo, keep).persist()
         try:
             wh.write_quarantine_runs(docs.rejects(classified, keep), "observations")
             valid = docs.valid(classified)
@@ -282,6 +274,7 @@ def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) ->
                         .select("batch_id", "station_id", *values[:2],
                                 F.col("instant").alias("observation_timestamp"),
                                 *values[2:]))
+                wh.announce_batches(last_batch + 1, last_batch + len(loading))
                 wh.write_observations(rows)
             _commit_sequence_cursors(wh, decisions, remaining, batch_of, last_batch)
             decisions.unpersist()
@@ -294,7 +287,7 @@ def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) ->
             pairs.append((run, batch))
         previous = batch
     mapping = spark.createDataFrame(pairs, "run_id long, batch_id long")
-    rows = appended_rows(wh, [b for _, b in pairs])
+    rows = wh.own_observations() if pairs else wh.observations().limit(0)
     return (rows.join(F.broadcast(mapping), "batch_id", "inner")
             .select("run_id", *LOADED_COLUMNS))
 
@@ -487,9 +480,12 @@ def ingest_station_snapshot(wh: Warehouse, station_docs: DataFrame, run_id: int)
     try:
         conflicts = docs.station_key_violations(
             accepted.withColumn("_run", F.lit(run_id)), ["_run"])
-        bad = [r.station_id for r in conflicts.select("station_id").limit(20).collect()]
+        bad = conflicts.count()
         if bad:
-            raise StationKeyConflict(f"run {run_id}: conflicting rows for stations {bad}")
+            path = f"{wh.root}/station_conflicts.parquet/run_id={run_id}"
+            conflicts.drop("_run").write.mode("overwrite").parquet(path)
+            raise StationKeyConflict(
+                f"run {run_id}: conflicting rows for {bad} stations, listed in {path}")
         if not accepted.isEmpty():
             wh.write_stations(accepted)
     finally:

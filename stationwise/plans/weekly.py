@@ -36,7 +36,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.functions.measures import exact_sum, mean_from_parts, mean_of, round2
+from stationwise.functions.measures import mean_from_parts, mean_of, round2
 from stationwise.functions.timestamps import epoch_micros
 from stationwise.operators.changes import (
     ADAPTIVE,
@@ -141,7 +141,7 @@ def wind_speed_changes_unpartitioned(obs: DataFrame, as_of,
 
 WEEKLY_MEAN_TEMPERATURE_SQL = """
 SELECT o.station_id, s.station_name,
-       CAST(SUM(CAST(o.temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(o.temperature)
+       AVG(o.temperature)
            AS average_temperature
 FROM weather_obs o JOIN stations s ON o.station_id = s.station_id
 WHERE o.observation_timestamp BETWEEN CAST(DATE '$as_of' - INTERVAL 7 DAY AS TIMESTAMP)
@@ -167,7 +167,7 @@ def trailing_window_mean(obs: DataFrame, stations: DataFrame, as_of,
 
 TRAILING_WINDOW_MEAN_SQL = """
 SELECT o.station_id, s.station_name,
-       CAST(SUM(CAST(o.$measure AS DECIMAL(18,6))) AS DOUBLE) / COUNT(o.$measure)
+       AVG(o.$measure)
            AS average_value
 FROM weather_obs o JOIN stations s ON o.station_id = s.station_id
 WHERE o.observation_timestamp BETWEEN CAST(DATE '$as_of' - INTERVAL ($days) DAY AS TIMESTAMP)
@@ -276,7 +276,7 @@ WITH week AS (
   WHERE observation_timestamp BETWEEN CAST(DATE '$as_of' - INTERVAL 7 DAY AS TIMESTAMP)
                                   AND CAST(DATE '$as_of' AS TIMESTAMP))
 SELECT w.station_id, s.station_name, s.station_timezone, COUNT(*) AS readings,
-       CAST(SUM(CAST(w.temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(w.temperature)
+       AVG(w.temperature)
            AS average_temperature,
        ROUND(MAX(w.change) * 100) / 100 + 0.0 AS max_wind_speed_change
 FROM week w JOIN stations s ON w.station_id = s.station_id
@@ -307,7 +307,7 @@ def weekly_station_report(obs: DataFrame, stations: DataFrame, as_of=None,
 
 STATION_MEAN_TEMPERATURE_SQL = """
 SELECT station_id, COUNT(*) AS readings, COUNT(temperature) AS temperature_readings,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature)
+       AVG(temperature)
            AS average_temperature
 FROM weather_obs
 GROUP BY station_id
@@ -372,7 +372,7 @@ WITH days AS (
   SELECT CAST(d AS DATE) AS as_of
   FROM range(DATE '$first_day', DATE '$last_day' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
 SELECT d.as_of, o.station_id, s.station_name,
-       CAST(SUM(CAST(o.temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(o.temperature)
+       AVG(o.temperature)
            AS average_temperature
 FROM days d
 JOIN weather_obs o
@@ -401,7 +401,7 @@ def daily_trailing_week_mean_temperature(obs: DataFrame, stations: DataFrame,
     parts = (rows.groupBy("station_id",
                           _first_covering_day(TIME).alias("from_day"),
                           F.to_date(F.col(TIME)).alias("obs_day"))
-             .agg(exact_sum("temperature").alias("total"),
+             .agg(F.sum("temperature").alias("total"),
                   F.count("temperature").alias("n")))
     lo = F.greatest(F.col("from_day"), lo_lit)
     hi = F.least(F.date_add(F.col("obs_day"), days), hi_lit)
@@ -542,7 +542,7 @@ local AS (
   FROM weather_obs o JOIN dim d ON o.station_id = d.station_id
   WHERE o.observation_timestamp IS NOT NULL)
 SELECT station_id, station_name, time_zone_used, local_date, COUNT(*) AS readings,
-       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / COUNT(temperature)
+       AVG(temperature)
            AS average_temperature,
        MIN(temperature) AS min_temperature, MAX(temperature) AS max_temperature
 FROM local
@@ -579,7 +579,7 @@ def daily_local_summary(obs: DataFrame, stations: DataFrame, first_day, last_day
         "MICROSECOND", F.lit(0) - (epoch_micros(TIME) % F.lit(_SLOT_MINUTES * 60_000_000)),
         F.col(TIME))
     slots = rows.groupBy("station_id", slot_start.alias("slot")).agg(
-        F.count(F.lit(1)).alias("readings"), exact_sum("temperature").alias("total"),
+        F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("total"),
         F.count("temperature").alias("n"), F.min("temperature").alias("low"),
         F.max("temperature").alias("high"))
     dim = (stations.select("station_id", "station_name", "station_timezone")

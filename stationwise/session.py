@@ -44,15 +44,14 @@ def build_session(master: str = "local[*]", app_name: str = "stationwise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: writing to a machine-local folder
-    would lose data when an executor goes away.
+    Where the cluster names none, the warehouse folder, which executors share
+    too, takes its place.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job state")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 

@@ -61,18 +61,3 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(os.path.basename(s.getPath().toString()) for s in fs.listStatus(path))
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread few, large input splits over the cluster before CPU-heavy parsing.
-
-    A Parquet file is split by row group, so a landing of a few big files
-    (response bodies of several MB) can give fewer scan tasks than there are
-    cores, and parsing then runs on a few cores.  Only in that case are the
-    rows dealt round-robin over the default parallelism; a landing of many
-    files is left as it is and costs no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

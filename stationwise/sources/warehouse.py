@@ -76,9 +76,26 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.home = root.rstrip("/")
+        resets = [int(p.rsplit("=", 1)[1].split("/")[0])
+                  for p in glob_paths(spark, f"{self.home}/reset=*/_SUCCESS")]
+        self._resets = max(resets, default=0)
         self._base = None
 
+    @property
+    def root(self) -> str:
+        """The folder in use; each reset starts a new one."""
+        return f"{self.home}/reset={self._resets}" if self._resets else self.home
+
+    def reset(self) -> None:
+        """Start over with empty tables and no cursors, so that every run loads again.
+
+        What was loaded before stays in its folder, out of use.
+        """
+        self._resets += 1
+        self._base = None
+        mark_done(self.spark, self.root)
+
     # --- paths ---------------------------------------------------------------
     @property
     def obs_path(self) -> str:
@@ -97,7 +114,7 @@ class Warehouse:
         here, and this warehouse's own batches; empty when nothing is loaded."""
         own = None
         if table_exists(self.spark, self.obs_path):
-            own = self.spark.read.schema(OBS_STORED).parquet(self.obs_path)
+            own = self.own_observations()
         base_path = self.attached()
         if base_path is None:
             return own if own is not None else self.spark.createDataFrame([], OBS_STORED)
@@ -107,6 +124,31 @@ class Warehouse:
             base = base.where(~F.col("batch_id").isin(*rewritten))
         return base if own is None else base.unionByName(own)
 
+    def own_observations(self) -> DataFrame:
+        """The batches written here, without those of a load that never finished."""
+        own = self.spark.read.schema(OBS_STORED).parquet(self.obs_path)
+        open_ = self.unfinished_batches()
+        return own.where(~F.col("batch_id").isin(*open_)) if open_ else own
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch as written, read from its folder alone."""
+        return self.spark.read.schema(T.StructType(
+            [f for f in OBS_STORED.fields if f.name != "batch_id"])).parquet(
+            f"{self.obs_path}/batch_id={batch_id}")
+
+    def announce_batches(self, first: int, last: int) -> None:
+        """Note that these batches count only once a cursor version records them."""
+        mark_done(self.spark, f"{self.root}/announced/batches={first}-{last}")
+
+    def unfinished_batches(self) -> list[int]:
+        """Announced batches written after the last commit; the next loads replace them."""
+        last = self.commit_state()[1] or 0
+        spans = [tuple(map(int, p.rsplit("=", 1)[1].split("/")[0].split("-")))
+                 for p in glob_paths(self.spark, f"{self.root}/announced/batches=*/_SUCCESS")]
+        spans = [s for s in spans if s[1] > last]
+        return [b for b in (self.managed_batches() if spans else [])
+                if b > last and any(a <= b <= z for a, z in spans)]
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write (or rewrite) one batch, rows sorted by time within files."""
         out = (rows.select(*[c for c in WEATHER_OBS.names if c != "batch_id"])
@@ -172,7 +214,7 @@ class Warehouse:
         highest batch id committed so far.
         """
         name = _version_name(self._next_number("cursors"), run_id, last_batch_id)
-        (_cursor_rows(cursors).coalesce(1).write.mode("errorifexists")
+        (_cursor_rows(cursors).write.mode("errorifexists")
          .parquet(f"{self.root}/cursors/{name}"))
 
     def write_cursor_versions(self, versions: DataFrame,
@@ -206,7 +248,7 @@ class Warehouse:
 
     def write_stations(self, stations: DataFrame) -> None:
         name = _version_name(self._next_number("stations"), None, None)
-        (stations.select(*STATIONS.names).coalesce(1).write.mode("errorifexists")
+        (stations.select(*STATIONS.names).write.mode("errorifexists")
          .parquet(f"{self.root}/stations/{name}"))
 
     # --- quarantine and staging ----------------------------------------------
@@ -249,7 +291,8 @@ class Warehouse:
                                         "path string")
              .coalesce(1).write.mode("errorifexists").parquet(self._attached_path))
             self._base = None
-        last_batch = obs.agg(F.max("batch_id")).first()[0]
+        # Stream batches have ids from 2 ** 32 on, which this count leaves alone.
+        last_batch = obs.where(F.col("batch_id") < 1 << 32).agg(F.max("batch_id")).first()[0]
         self.write_cursors(read_table(self.spark, tables_dir, "cursors"), None, last_batch)
         self.write_stations(read_table(self.spark, tables_dir, "stations"))
 

@@ -2,8 +2,10 @@
 
 Every micro-batch is parsed once; refused responses and features go to the
 quarantine table and valid features are appended to ``weather_obs`` as a
-batch numbered by the micro-batch id.  Both writes replace what the same
-micro-batch id wrote before, so a micro-batch replayed after a failure
+batch of its own.  Its id joins a number drawn from the stream's checkpoint
+with the micro-batch's, far above the ids that cursor ingests count, so no
+load replaces another's rows.  Both writes replace what the same
+micro-batch wrote before, so a micro-batch replayed after a failure
 replaces itself instead of adding rows twice.  Unlike the cursor-based
 ingest there is no start filter: every valid feature of every response is
 loaded, however old, so late readings are accepted.
@@ -11,6 +13,8 @@ loaded, however old, so late readings are accepted.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,15 @@ from stationwise.sources.warehouse import Warehouse
 KEEP = ["response_id", "station_id"]
 
 
-def _write_micro_batch(wh: Warehouse):
-    def write(batch: DataFrame, epoch_id: int) -> None:
+def stream_batch_id(checkpoint: str, micro_batch: int) -> int:
+    """Batch id of a stream's micro-batch: the same after a restart, unlike any other's."""
+    drawn = int.from_bytes(hashlib.sha256(checkpoint.rstrip("/").encode()).digest()[:4], "big")
+    return ((drawn >> 2) + 1 << 32) + micro_batch
+
+
+def _write_micro_batch(wh: Warehouse, checkpoint: str):
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        epoch_id = stream_batch_id(checkpoint, micro_batch)
         classified = docs.classify(batch, KEEP).persist()
         try:
             wh.write_quarantine(docs.rejects(classified, KEEP), "observations", epoch_id)
@@ -37,7 +48,7 @@ def _write_micro_batch(wh: Warehouse):
 def ingest_stream(stream: DataFrame, wh: Warehouse, checkpoint: str,
                   available_now: bool = True):
     """Start the ingest of a stream of responses; returns the running query."""
-    writer = (stream.writeStream.foreachBatch(_write_micro_batch(wh))
+    writer = (stream.writeStream.foreachBatch(_write_micro_batch(wh, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

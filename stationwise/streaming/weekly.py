@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.functions.measures import exact_sum, mean_from_parts
+from stationwise.functions.measures import mean_from_parts
 from stationwise.operators.windows import trailing_window
 from stationwise.plans.weekly import WEEKLY_MEAN_TEMPERATURE_SQL
 
@@ -23,7 +23,7 @@ STREAM_WEEKLY_MEAN_TEMPERATURE_SQL = WEEKLY_MEAN_TEMPERATURE_SQL
 def weekly_sums(stream: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per station: exact temperature sum and count over the week's rows."""
     week = trailing_window(stream, as_of, days)
-    return week.groupBy("station_id").agg(exact_sum("temperature").alias("total"),
+    return week.groupBy("station_id").agg(F.sum("temperature").alias("total"),
                                           F.count("temperature").alias("n"))
 
 
