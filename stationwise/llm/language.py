@@ -50,27 +50,23 @@ def grams(column) -> tuple[np.ndarray, np.ndarray]:
 
 def _counts(batches):
     """N-grams per language, summed over the task's rows."""
-    sums: dict[str, np.ndarray] = {}
-
-    def told(lang):
-        seen = sums.pop(lang)
-        found = np.flatnonzero(seen)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(found), pa.string()), pa.array(found),
-             pa.array(seen[found].astype(np.int64))], ["lang", "gram", "n"])
-
+    sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in sorted(set(langs)):
-            for part in slices(batch.filter(pa.array(langs == lang)), most=1 << 22):
+            for part in slices(batch.filter(pa.array(langs == lang)), most=1 << 21):
                 _, codes = grams(part.column("text"))
-                if lang not in sums:
-                    if len(sums) == 4:  # bounded memory, however many languages a task meets
-                        yield told(next(iter(sums)))
-                    sums[lang] = np.zeros(1 << 6 * GRAM, np.uint32)
-                np.add.at(sums[lang], codes[codes >= 0], 1)
-    for lang in list(sums):
-        yield told(lang)
+                found, counts = np.unique(codes[codes >= 0], return_counts=True)
+                if lang in sums:
+                    found, which = np.unique(np.concatenate([sums[lang][0], found]),
+                                             return_inverse=True)
+                    counts = np.bincount(which, np.concatenate([sums[lang][1], counts]),
+                                         minlength=len(found))
+                sums[lang] = found, counts
+    for lang, (found, counts) in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)),
+             pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
 
 
 def learn_languages(labelled: DataFrame, least_share: float = 2e-5) -> dict:
@@ -107,9 +103,11 @@ def _places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _judged(batches, model, carried):
     names, slots = model["names"], model["slots"]
     # One mask per possible n-gram: the AND of its slots, looked up instead of hashed anew.
-    one, two = _places(np.arange(1 << 6 * GRAM)) if names else (None, None)
-    masks = [slots[one, w] & slots[two, w] for w in range(slots.shape[1])] if names else []
-    del one, two
+    masks = [np.zeros(1 << 6 * GRAM, slots.dtype) for _ in range(slots.shape[1])] if names else []
+    for first in range(0, 1 << 6 * GRAM, SLOTS):
+        one, two = _places(np.arange(first, first + SLOTS))
+        for word, mask in enumerate(masks):
+            mask[first:first + SLOTS] = slots[one, word] & slots[two, word]
     for batch in batches:
         for part in slices(batch, most=1 << 21):
             at, codes = grams(part.column("text"))
