@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.plans import documents, ingest, quality, weekly
+from stationwise.plans import curation, documents, ingest, quality, weekly
 from stationwise.session import working_dir
 from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
 from stationwise.sources.landing import landed_stream
@@ -322,6 +322,47 @@ def refresh_stations_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame
                                             read_table(spark, tables_dir, "ingest_runs"))
 
 
+def backfill_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed readings that were never loaded, appended once."""
+    wh = _warehouse(spark, tables_dir, "backfill")
+    return ingest.backfill_missing_readings(wh, _responses(spark, tables_dir))
+
+
+def reset_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tables emptied and loaded again from the archive of every run."""
+    wh = _warehouse(spark, tables_dir, "reload")
+    return ingest.reset_and_reload(wh, read_table(spark, tables_dir, "obs_archive"),
+                                   read_table(spark, tables_dir, "station_docs"),
+                                   read_table(spark, tables_dir, "ingest_runs"))
+
+
+# --- curated tables ---------------------------------------------------------------
+
+def curate_weather_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per station and time, written and read back."""
+    path = working_dir(spark, "curated") + "/weather_obs.parquet"
+    curation.curate_weather_obs(_obs(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and time zone a station has had, with its period."""
+    return curation.station_history(read_table(spark, tables_dir, "station_docs"))
+
+
+def audit_staged_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged batch and check: rows checked and rows failed."""
+    return curation.audit_staged_batches(read_table(spark, tables_dir, "staged_readings"),
+                                         _stations(spark, tables_dir), _obs(spark, tables_dir))
+
+
+def hourly_station_series(spark: SparkSession, tables_dir: str,
+                          measure: str = "temperature") -> DataFrame:
+    """One value per known station and full hour."""
+    return curation.hourly_station_series(_obs(spark, tables_dir),
+                                          _stations(spark, tables_dir), measure)
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _run_observation_stream(spark: SparkSession, tables_dir: str) -> Warehouse:

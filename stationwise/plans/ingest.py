@@ -378,6 +378,55 @@ def stage_observation_batch(wh: Warehouse, responses: DataFrame, runs: DataFrame
     return staged.orderBy(instant)
 
 
+BACKFILLED = T.StructType([
+    T.StructField("station_id", T.StringType()),
+    T.StructField("observation_timestamp", T.TimestampNTZType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+    T.StructField("response_id", T.LongType()),
+])
+
+
+def backfill_missing_readings(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Append valid landed readings that never reached weather_obs, each once.
+
+    A reading is missing when no loaded row has its station and time.  Of several landed
+    ones the latest fetched counts, then the greatest response id, then the first in its
+    response.  The rows form one new batch and the cursors keep their values.  A second
+    run finds nothing to append.  Returns the appended rows.
+    """
+    features = docs.valid(docs.classify(responses, ["response_id", "station_id", "fetched_at"]))
+    latest = F.max(F.struct("fetched_at", "response_id", (-F.col("feature_index")).alias("place"),
+                            *docs.feature_values(rounded=True))).alias("row")
+    landed = (features.groupBy("station_id", F.col("instant").alias("observation_timestamp"))
+              .agg(latest))
+    loaded = wh.observations().select("station_id", "observation_timestamp")
+    missing = landed.join(loaded, ["station_id", "observation_timestamp"], "left_anti")
+    batch_id = (wh.commit_state()[1] or 0) + 1
+    path = f"{wh.root}/backfill/batch_id={batch_id}"
+    missing.select("station_id", "observation_timestamp", *[
+        F.col("row")[c].alias(c) for c in BACKFILLED.names[2:]]).write.mode(
+        "overwrite").parquet(path)
+    rows = wh.spark.read.schema(BACKFILLED).parquet(path)
+    if not rows.isEmpty():
+        wh.announce_batches(batch_id, batch_id)
+        wh.write_batch(rows, batch_id)
+        wh.write_cursors(wh.cursors(), None, batch_id)
+    return rows.select(*BACKFILLED.names)
+
+
+def reset_and_reload(wh: Warehouse, archive: DataFrame, station_docs: DataFrame,
+                     runs: DataFrame) -> DataFrame:
+    """Empty all tables and cursors, then load every archived run again in start order.
+
+    Returns the readings with the run that appended each.
+    """
+    wh.reset()
+    refresh_stations_all_runs(wh, station_docs, runs)
+    return ingest_run_sequence(wh, archive, runs)
+
+
 # --- staged batches ------------------------------------------------------------
 
 LOAD_STAGED_BATCHES_SQL = """
@@ -406,21 +455,22 @@ FROM staged WHERE observation_timestamp IS NOT NULL
 def load_staged_batches(wh: Warehouse, staged: DataFrame) -> DataFrame:
     """Load staged batches: new batches are appended, loaded ones replaced.
 
-    Rows whose time is NULL, empty or unparsable are quarantined.  Each
-    batch is written to its own folder, so a replay changes nothing.
+    Rows whose time is NULL, empty or unparsable are quarantined.  All
+    batches are written in one job, each to its own folder, so a replay
+    changes nothing; a batch without a good row is emptied.
     Returns the whole weather_obs afterwards.
     """
     instant = parse_iso_instant("observation_timestamp", offset_required=False)
     checked = staged.withColumn("_at", instant)
     bad = checked.where(F.col("_at").isNull()).drop("_at")
-    batch_ids = [r.batch_id for r in staged.select("batch_id").distinct()
-                 .orderBy("batch_id").collect()]
     (bad.withColumn("reason", F.lit("bad_timestamp"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{wh.root}/quarantine_staged.parquet"))
     good = conform(staged)
-    for b in batch_ids:
-        wh.write_batch(good.where(F.col("batch_id") == F.lit(b)), b)
+    wh.write_observations(good)
+    emptied = checked.groupBy("batch_id").agg(F.count("_at").alias("n")).where("n = 0")
+    for row in emptied.select("batch_id").collect():
+        wh.write_batch(good.limit(0), row.batch_id)
     return wh.observations().select(*WEATHER_OBS.names)
 
 
@@ -461,8 +511,7 @@ def snapshot_rows(station_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = (parsed.where(F.col("reason").isNull())
                 .select("station_id", "station_name", "station_timezone").distinct())
     rejected = parsed.where(F.col("reason").isNotNull()).select(
-        F.col("doc_id").alias("response_id"), F.lit(None).cast("int").alias("feature_index"),
-        "station_id", "reason")
+        "run_id", "doc_id", "station_id", "reason")
     return accepted, rejected
 
 
@@ -475,7 +524,7 @@ def ingest_station_snapshot(wh: Warehouse, station_docs: DataFrame, run_id: int)
     """
     run_docs = station_docs.where(F.col("run_id") == F.lit(run_id))
     accepted, rejected = snapshot_rows(run_docs)
-    wh.write_quarantine(rejected, "stations", run_id)
+    wh.write_station_rejects(rejected)
     accepted = accepted.persist()
     try:
         conflicts = docs.station_key_violations(
@@ -497,39 +546,30 @@ def refresh_stations_all_runs(wh: Warehouse, station_docs: DataFrame,
                               runs: DataFrame) -> DataFrame:
     """Replay the station refresh over every run in start order.
 
-    Each successful run replaces the whole table with its rows, so the
-    table after the sequence is the snapshot of the last successful run,
-    or the starting table if none succeeded.  The per-run outcome is
-    computed for all runs in one pass; every successful run's snapshot and
-    every failed run's conflicting stations are written, then the final
-    snapshot becomes the current station table.
+    Each successful run replaces the whole table with its rows, as a version
+    of its own, so the table after the sequence is the snapshot of the last
+    successful run, or the starting table if none succeeded.  Documents are
+    parsed once; rejected ones and every failed run's conflicting stations
+    are kept aside.
     """
-    cal = runs.select("run_id", parse_iso_instant("run_start").alias("run_at"))
-    parsed = docs.parse_station_docs(station_docs)
+    path = f"{wh.root}/staging/station_docs"
+    (docs.parse_station_docs(station_docs).drop("body", "fetched_at", "http_status")
+     .write.mode("overwrite").parquet(path))
+    parsed = wh.spark.read.parquet(path)
+    wh.write_station_rejects(parsed.where(F.col("reason").isNotNull()).select(
+        "run_id", "doc_id", "station_id", "reason"))
     accepted = (parsed.where(F.col("reason").isNull())
-                .select("run_id", "station_id", "station_name", "station_timezone")
-                .distinct())
+                .select("run_id", *STATIONS.names).distinct())
     violations = docs.station_key_violations(accepted, ["run_id"])
-    failed = violations.select("run_id").distinct()
-    ok_runs = (accepted.select("run_id").distinct()
-               .join(failed, "run_id", "left_anti").join(cal, "run_id", "inner"))
-    last = ok_runs.orderBy(F.col("run_at").desc(), F.col("run_id").desc()).limit(1)
-    history = accepted.join(ok_runs.select("run_id"), "run_id", "left_semi")
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{wh.root}/stations_by_run.parquet"))
     (violations.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{wh.root}/station_conflicts.parquet"))
-    final_run = last.first()
-    if final_run is not None:
-        wh.write_stations(
-            wh.spark.read.schema(T.StructType(list(STATIONS.fields)
-                                              + [T.StructField("run_id", T.LongType())]))
-            .parquet(f"{wh.root}/stations_by_run.parquet")
-            .where(F.col("run_id") == F.lit(final_run.run_id)).select(*STATIONS.names))
+    good = accepted.join(violations.select("run_id").distinct(), "run_id", "left_anti")
+    order = [run_id for run_id, _ in ordered_runs(runs, only=good)]
+    if order:
+        wh.write_station_versions(good, order)
     return wh.stations()
 
 
-
 # --- fetching ---------------------------------------------------------------------
 
 def fetch_run(spark: SparkSession, stations: DataFrame, cursors: DataFrame, run_id: int,

@@ -84,6 +84,7 @@ TABLE_SCHEMAS = {
     "cursors": CURSORS,
     "ingest_runs": INGEST_RUNS,
     "obs_responses": OBS_RESPONSES,
+    "obs_archive": OBS_RESPONSES,
     "station_docs": STATION_DOCS,
 }
 

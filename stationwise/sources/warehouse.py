@@ -15,7 +15,8 @@ Layout under ``root``:
   highest batch id committed so far, which is how a rerun after a crash
   finds the batch id to reuse and the runs still to do, from one listing.
 * ``stations/version=<n>/``  complete station-table snapshots, same rule.
-* ``quarantine.parquet/source=<s>/run_id=<r>/``  refused input per run.
+* ``quarantine.parquet/source=<s>/run_id=<r>/``  refused responses per run.
+* ``station_rejects.parquet/run_id=<r>/``  refused station documents per run.
 * ``staging/run_id=<r>/``  staged batches, written once per run.
 * ``attached.parquet``  the path of an existing weather_obs taken over
   read-only (see :meth:`Warehouse.adopt`).
@@ -251,6 +252,23 @@ class Warehouse:
         (stations.select(*STATIONS.names).write.mode("errorifexists")
          .parquet(f"{self.root}/stations/{name}"))
 
+    def write_station_versions(self, snapshots: DataFrame, runs: list[int]) -> None:
+        """Commit one station table per run, written in one job.
+
+        ``snapshots`` holds the station rows with their ``run_id``.  The
+        versions are marked committed in the order of ``runs``.
+        """
+        first = self._next_number("stations")
+        names = [_version_name(first + i, run, None) for i, run in enumerate(runs)]
+        folders = self.spark.createDataFrame(
+            [(run, name.split("=", 1)[1]) for run, name in zip(runs, names)],
+            "run_id long, version string")
+        (snapshots.join(folders, "run_id").select(*STATIONS.names, "version")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(f"{self.root}/stations"))
+        for name in names:
+            mark_done(self.spark, f"{self.root}/stations/{name}")
+
     # --- quarantine and staging ----------------------------------------------
     def write_quarantine(self, rejects: DataFrame, source: str, run_id: int) -> None:
         """Keep refused input aside; rewriting a run replaces its rejects."""
@@ -267,6 +285,12 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source", "run_id").parquet(self.quarantine_path))
 
+    def write_station_rejects(self, rejects: DataFrame) -> None:
+        """Keep refused station documents aside; rewriting a run replaces its own."""
+        (rejects.select("doc_id", "station_id", "reason", "run_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(f"{self.root}/station_rejects.parquet"))
+
     def quarantine(self) -> DataFrame:
         if not table_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], QUARANTINE_STORED)
