@@ -8,7 +8,7 @@ on both of its sides instead of being skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.functions.measures import abs_change
@@ -54,6 +54,36 @@ def station_changes(readings: DataFrame, measure: str = "wind_speed",
     return out.drop("_width") if bucket_minutes == ADAPTIVE else out
 
 
+def largest_changes(readings: DataFrame, measure: str = "wind_speed", key: str = "station_id",
+                    bucket_minutes: int | str = STATION_BUCKET_MINUTES) -> DataFrame:
+    """Per station, the largest ``change`` of :func:`station_changes` and its readings.
+
+    Every (station, bucket) is reduced to its first and last reading and its largest
+    change; only these rows are put in order to add the changes between buckets, so the
+    readings are scanned and shuffled once.  ``readings`` counts the rows, and for every
+    other measure column ``<name>_sum`` and ``<name>_count`` are added for its mean.
+    """
+    rows = readings.where(F.col(TIME).isNotNull())
+    if bucket_minutes == ADAPTIVE:
+        rows, bucket = with_adaptive_bucket(rows, [key], TIME)
+    else:
+        bucket = minute_bucket(TIME, bucket_minutes)
+    others = [c for c in readings.columns if c not in (key, TIME, measure)]
+    order = Window.partitionBy(key, "_bucket").orderBy(F.col(TIME), F.col(measure))
+    edge = F.struct(TIME, measure)
+    buckets = (rows.withColumn("_bucket", bucket)
+               .withColumn("change", abs_change(measure, F.lag(measure).over(order)))
+               .groupBy(key, "_bucket")
+               .agg(F.max("change").alias("change"), F.count(F.lit(1)).alias("readings"),
+                    F.min(edge)[measure].alias("_first"), F.max(edge)[measure].alias("_last"),
+                    *[F.sum(c).alias(c + "_sum") for c in others],
+                    *[F.count(c).alias(c + "_count") for c in others]))
+    between = abs_change("_first", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+    return (buckets.withColumn("change", F.greatest("change", between)).groupBy(key)
+            .agg(F.max("change").alias("change"), F.sum("readings").alias("readings"),
+                 *[F.sum(c + part).alias(c + part) for c in others for part in ("_sum", "_count")]))
+
+
 def global_changes(readings: DataFrame, measure: str = "wind_speed",
                    key: str = "station_id",
                    bucket_minutes: int = GLOBAL_BUCKET_MINUTES,

@@ -157,34 +157,9 @@ HAVING COUNT(*) > 1
 """
 
 
-def _repeated_keys(obs: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that occur on more than one row, found on the narrow key columns.
-
-    Repeats are rare, so counting the keys first (a map-side-combined
-    aggregate over two or three columns) and taking full rows only for the
-    keys that repeat shuffles far fewer bytes than grouping every row on all
-    its columns.
-    """
-    return (obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(*keys))
-
-
-def _with_key(obs: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key repeats; NULL key parts match each other."""
-    candidates = _repeated_keys(obs, keys)
-    cond = [obs[k].eqNullSafe(candidates[k]) for k in keys]
-    return obs.join(candidates, cond, "left_semi")
-
-
 def duplicate_readings(obs: DataFrame) -> DataFrame:
-    """Rows that occur more than once (all eight columns equal, NULL equal to NULL).
-
-    Identical rows share their (station, time, batch), so only rows whose
-    key repeats are grouped on all eight columns.
-    """
-    rows = obs.select(*OBS_COLUMNS)
-    candidates = _with_key(rows, ["station_id", TIME, "batch_id"])
-    return (candidates.groupBy(*OBS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows that occur more than once (all eight columns equal, NULL equal to NULL)."""
+    return (obs.groupBy(*OBS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -201,15 +176,11 @@ HAVING COUNT(DISTINCT (latitude, longitude, temperature, wind_speed, humidity))
 def conflicting_readings(obs: DataFrame) -> DataFrame:
     """(station, time) pairs carrying more than one distinct set of values.
 
-    Only pairs with more than one row can conflict, so those are found on
-    the two key columns first; the variants are then counted for them alone,
-    in two map-side-combined steps: per (station, time, values), then per
-    (station, time).
+    Counted in two map-side-combined steps, per (station, time, values) and
+    then per (station, time), so repeats are merged before they are shuffled.
     """
     values = ["latitude", "longitude", "temperature", "wind_speed", "humidity"]
-    timed = obs.where(F.col(TIME).isNotNull()).select("station_id", TIME, *values)
-    repeated = _with_key(timed, ["station_id", TIME])
-    variants = repeated.groupBy("station_id", TIME, *values).agg(
+    variants = obs.where(F.col(TIME).isNotNull()).groupBy("station_id", TIME, *values).agg(
         F.count(F.lit(1)).alias("n"))
     return (variants.groupBy("station_id", TIME)
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"))

@@ -43,6 +43,7 @@ from stationwise.operators.changes import (
     STATION_BUCKET_MINUTES,
     TIME,
     global_changes,
+    largest_changes,
     station_changes,
 )
 from stationwise.operators.windows import DEFAULT_DAYS, as_date, midnight, trailing_window
@@ -208,8 +209,8 @@ def trailing_window_max_change(obs: DataFrame, stations: DataFrame, as_of,
     """
     _check_measure(measure)
     window = trailing_window(obs, as_of, days).select("station_id", TIME, measure)
-    per_station = (station_changes(window, measure, bucket_minutes=bucket_minutes)
-                   .groupBy("station_id").agg(round2(F.max("change")).alias(value_name)))
+    per_station = (largest_changes(window, measure, bucket_minutes=bucket_minutes)
+                   .select("station_id", round2("change").alias(value_name)))
     return (per_station.join(stations.select(*STATION_COLUMNS), "station_id", "inner")
             .select("station_id", "station_name", value_name))
 
@@ -288,15 +289,14 @@ def weekly_station_report(obs: DataFrame, stations: DataFrame, as_of=None,
                           bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Reading count, mean temperature and largest wind change per known station.
 
-    One scan, one lag and one aggregate give all three figures.
+    One scan and one shuffle of the readings give all three figures.
     """
     week = trailing_window(obs, as_of).select("station_id", TIME, "temperature",
                                               "wind_speed")
-    changes = station_changes(week, bucket_minutes=bucket_minutes)
-    per_station = changes.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        mean_of("temperature").alias("average_temperature"),
-        round2(F.max("change")).alias("max_wind_speed_change"))
+    per_station = largest_changes(week, bucket_minutes=bucket_minutes).select(
+        "station_id", "readings",
+        mean_from_parts("temperature_sum", "temperature_count").alias("average_temperature"),
+        round2("change").alias("max_wind_speed_change"))
     dim = stations.select("station_id", "station_name", "station_timezone")
     return per_station.join(dim, "station_id", "inner").select(
         "station_id", "station_name", "station_timezone", "readings",
@@ -342,8 +342,8 @@ def station_max_wind_change(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE
     are sized from its reading density by default.
     """
     rows = obs.select("station_id", TIME, "wind_speed")
-    return (station_changes(rows, bucket_minutes=bucket_minutes).groupBy("station_id")
-            .agg(round2(F.max("change")).alias("max_wind_speed_change")))
+    return largest_changes(rows, bucket_minutes=bucket_minutes).select(
+        "station_id", round2("change").alias("max_wind_speed_change"))
 
 
 # --- daily series ------------------------------------------------------------

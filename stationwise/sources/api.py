@@ -18,6 +18,7 @@ substitute the network.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -34,6 +35,10 @@ FETCHED_SCHEMA = ("request_id string, station_id string, request_start string, "
                   "url string, fetched_at timestamp, http_status int, body string")
 
 
+# Status of an answer that never arrived; the ingest refuses it like any error status.
+NO_ANSWER = 0
+
+
 class HttpTransport:
     """GET over HTTPS with a timeout; an error status is returned, not raised."""
 
@@ -52,15 +57,17 @@ class HttpTransport:
 def _fetch_partition(transport: Transport, timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
-                status, body = transport(row.url, {"accept": row.accept}, timeout)
-                out.append({"request_id": row.request_id, "station_id": row.station_id,
-                            "request_start": row.request_start, "url": row.url,
-                            "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
-                            "http_status": int(status), "body": body})
-            yield pd.DataFrame(out, columns=["request_id", "station_id", "request_start",
-                                             "url", "fetched_at", "http_status", "body"])
+                try:
+                    status, body = transport(row.url, {"accept": row.accept}, timeout)
+                except (OSError, http.client.HTTPException) as err:
+                    status, body = NO_ANSWER, str(err)
+                # One answer at a time, so a worker never holds more than one body.
+                yield pd.DataFrame({
+                    "request_id": [row.request_id], "station_id": [row.station_id],
+                    "request_start": [row.request_start], "url": [row.url],
+                    "fetched_at": [pd.Timestamp(dt.datetime.now(dt.timezone.utc))],
+                    "http_status": [int(status)], "body": [body]})
     return run
 
 

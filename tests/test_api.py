@@ -55,3 +55,15 @@ def test_fetch_lands_every_answer(spark, scratch_dir):
         ("0112W", 11.58, 14.0, None), ("0404W", 11.58, 14.0, None)]
     names = {r.station_id: r.station_name for r in documents.flatten_station_docs(docs).collect()}
     assert names == {"0112W": "Harbour Mast", "0999W": "Harbour Mast"}
+
+
+def test_network_error_is_landed_as_an_answer(spark):
+    def broken(url, headers, timeout):
+        if url.endswith("/down"):
+            raise TimeoutError("timed out")
+        return 200, "{}"
+    requests = spark.createDataFrame(
+        [(u, "A", None, "https://wx.example.net/" + u, "x") for u in ("up", "down")],
+        "request_id string, station_id string, request_start string, url string, accept string")
+    rows = {r.request_id: (r.http_status, r.body) for r in api.fetch(requests, broken).collect()}
+    assert rows == {"up": (200, "{}"), "down": (api.NO_ANSWER, "timed out")}
