@@ -1,7 +1,8 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-The word-level tokenizers in use never join characters across blanks, tabs and line ends, so a
-text's ids are those of its parts in order.
+The word-level tokenizers in use lower-case texts and never join characters across blanks, tabs
+and line ends, or a letter and a comma.  So a text's ids are those of its parts in order, and
+"Rain," needs no entry beside "rain".
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from stationwise.llm.textblocks import flat, prefix_sums, span_hashes, words
 TOKENIZER = "word_bpe_49k.json"
 END = 1
 _GAPS = b" \t\n\r"
+# Plain letters and digits are 1 and punctuation is 2, but for the apostrophe, which may join.
+_KINDS = np.full(256, 4, np.uint8)
+_KINDS[33:127] = [1 if chr(c).isalnum() else 4 if chr(c) == "'" else 2 for c in range(33, 127)]
 _WORDS_KEPT = 1_200_000
 _loaded: dict[str, tuple] = {}
 
@@ -32,8 +36,12 @@ def encode(column, path: str, end: int = END) -> list[bytes]:
         _loaded[path] = Tokenizer.from_file(path), {}
     tokenizer, known = _loaded[path]
     data, at = flat(column)
-    rows, starts, ends = words(data, at, _GAPS)
-    hashes, first, which = np.unique(span_hashes(prefix_sums(data, False), starts, ends),
+    kinds = _KINDS[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[at] = True
+    edge[1:-1] |= kinds[1:] + kinds[:-1] == 3
+    _, starts, ends = words(data, np.flatnonzero(edge), _GAPS)
+    hashes, first, which = np.unique(span_hashes(prefix_sums(data, True), starts, ends),
                                      return_index=True, return_inverse=True)
     keys = hashes.tolist()
     if len(known) > _WORDS_KEPT:
@@ -47,7 +55,11 @@ def encode(column, path: str, end: int = END) -> list[bytes]:
         for k, found in zip(new, batch(texts, add_special_tokens=False), strict=True):
             known[keys[k]] = np.array(found.ids, "<u4").tobytes()
     ids = [known[key] for key in keys]
-    parts = [ids[k] for k in which.tolist()]
-    cuts = np.searchsorted(rows, np.arange(len(at))).tolist()
+    sizes = np.array([len(x) // 4 for x in ids], np.int64)
+    lengths = sizes[which]
+    upto = np.concatenate([[0], np.cumsum(lengths)])
+    place = np.repeat((np.cumsum(sizes) - sizes)[which] - upto[:-1], lengths)
+    tokens = np.frombuffer(b"".join(ids), "<u4")[place + np.arange(len(place))].tobytes()
+    cuts = (4 * upto[np.searchsorted(starts, at)]).tolist()
     closing = np.array([end], "<u4").tobytes()
-    return [b"".join(parts[a:b]) + closing for a, b in zip(cuts, cuts[1:], strict=False)]
+    return [tokens[a:b] + closing for a, b in zip(cuts, cuts[1:], strict=False)]
