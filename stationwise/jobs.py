@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.plans import curation, documents, ingest, quality, weekly
+from stationwise.plans import curation, documents, ingest, neighbours, quality, weekly
 from stationwise.session import working_dir
 from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
 from stationwise.sources.landing import landed_stream
@@ -363,6 +363,14 @@ def hourly_station_series(spark: SparkSession, tables_dir: str,
                                           _stations(spark, tables_dir), measure)
 
 
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean temperature per station beside that of its nearest stations."""
+    path = working_dir(spark, "positions") + "/positions.parquet"
+    obs = _obs(spark, tables_dir)
+    neighbours.station_positions(obs, _stations(spark, tables_dir)).write.parquet(path)
+    return neighbours.neighbour_temperature_check(obs, spark.read.parquet(path))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _run_observation_stream(spark: SparkSession, tables_dir: str) -> Warehouse:

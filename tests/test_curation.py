@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
+import random
 
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows, spark_rows, tables_dir
 from stationwise import jobs
-from stationwise.plans import curation, ingest
+from stationwise.plans import curation, ingest, neighbours
 from stationwise.schemas import STATION_DOCS
 from stationwise.sources.tables import read_table
 from stationwise.sources.warehouse import Warehouse
@@ -18,6 +20,7 @@ CASES = [
     ("curate_weather_obs", curation.CURATE_WEATHER_OBS_SQL, {}),
     ("audit_staged_batches", curation.AUDIT_STAGED_BATCHES_SQL, {}),
     ("hourly_station_series", curation.HOURLY_STATION_SERIES_SQL, {"measure": "humidity"}),
+    ("neighbour_temperature_check", neighbours.NEIGHBOUR_TEMPERATURE_CHECK_SQL, {}),
 ]
 
 
@@ -66,3 +69,23 @@ def test_reload_twice_gives_the_same_rows(spark, scratch_dir):
     once = spark_rows(ingest.reset_and_reload(wh, *tables))
     assert once and wh.observations().count() == len(once)
     assert_same_rows(spark_rows(ingest.reset_and_reload(wh, *tables)), once)
+
+
+def test_nearest_stations_equal_all_distances(spark):
+    """Crowded, shared, lonely and polar positions, and both sides of the date line."""
+    draw = random.Random(7)
+    spots = [(draw.gauss(40, 0.01), draw.gauss(-75, 0.01)) for _ in range(60)]
+    spots += [(48.0, 11.0)] * 9 + [(0.0, 179.99), (0.0, -179.99), (90.0, 0.0), (-90.0, 5.0)]
+    rows = [(f"S{i:02}", *spot) for i, spot in enumerate(spots)]
+
+    def apart(a, b):
+        north, other = math.radians(a[1]), math.radians(b[1])
+        return (math.sin((other - north) / 2) ** 2 + math.cos(north) * math.cos(other)
+                * math.sin(math.radians(b[2] - a[2]) / 2) ** 2)
+
+    expected = {(a[0], b[0]) for a in rows for b in sorted(
+        (b for b in rows if b != a), key=lambda b: (apart(a, b), b[0]))[:5]}
+    positions = spark.createDataFrame(rows, "station_id string, north double, east double")
+    assert set(spark_rows(neighbours.nearest_stations(positions))) == expected
+    few = set(spark_rows(neighbours.nearest_stations(positions.limit(3))))
+    assert len(few) == 6
