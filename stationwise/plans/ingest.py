@@ -34,6 +34,7 @@ from stationwise.operators import cursors as cur
 from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
 from stationwise.sources import api
+from stationwise.sources.tables import table_exists
 from stationwise.sources.warehouse import Warehouse
 
 LOADED_COLUMNS = [c for c in WEATHER_OBS.names if c != "batch_id"]
@@ -492,17 +493,35 @@ def write_weather_obs_by_date(spark: SparkSession, obs: DataFrame, path: str) ->
     writing the same input again leaves the same rows.  Range partitioning
     on (date, batch, time) spreads a large day over several tasks and files,
     each covering a narrow time range, so row-group statistics prune time
-    filters too.
+    filters too.  Dates on which a rewritten batch has no rows any more are
+    emptied.
     """
+    rewriting = table_exists(spark, path)
     out = (obs.select(*WEATHER_OBS.names)
            .withColumn("obs_date", F.to_date("observation_timestamp"))
            .repartitionByRange("obs_date", "batch_id", "observation_timestamp")
            .sortWithinPartitions("obs_date", "batch_id", "observation_timestamp"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("obs_date", "batch_id").parquet(path))
+    if rewriting:
+        _empty_old_dates(spark, obs, path)
     return spark.read.schema(OBS_BY_DATE).parquet(path).select(*OBS_BY_DATE.names)
 
 
+def _empty_old_dates(spark: SparkSession, obs: DataFrame, path: str) -> None:
+    """Empty the partitions of batches in ``obs`` on dates where these have no rows."""
+    new = obs.select(F.to_date("observation_timestamp").alias("_date"),
+                     F.col("batch_id").alias("_batch")).distinct()
+    same_batch = F.col("batch_id") == F.col("_batch")
+    old = (spark.read.schema(OBS_BY_DATE).parquet(path).select("obs_date", "batch_id").distinct()
+           .join(new, same_batch, "left_semi")
+           .join(new, same_batch & F.col("obs_date").eqNullSafe(F.col("_date")), "left_anti"))
+    nothing = obs.select(*LOADED_COLUMNS).limit(0)
+    for day, batch in old.collect():
+        folder = f"obs_date={day or '__HIVE_DEFAULT_PARTITION__'}/batch_id={batch}"
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 # --- station snapshots -----------------------------------------------------------
 
 def snapshot_rows(station_docs: DataFrame) -> tuple[DataFrame, DataFrame]:

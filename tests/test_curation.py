@@ -12,7 +12,7 @@ import pytest
 from conftest import assert_same_rows, duckdb_rows, spark_rows, tables_dir
 from stationwise import jobs
 from stationwise.plans import curation, ingest, neighbours
-from stationwise.schemas import STATION_DOCS
+from stationwise.schemas import STATION_DOCS, WEATHER_OBS
 from stationwise.sources.tables import read_table
 from stationwise.sources.warehouse import Warehouse
 
@@ -89,3 +89,17 @@ def test_nearest_stations_equal_all_distances(spark):
     assert set(spark_rows(neighbours.nearest_stations(positions))) == expected
     few = set(spark_rows(neighbours.nearest_stations(positions.limit(3))))
     assert len(few) == 6
+
+
+def test_rewritten_batch_leaves_no_rows_on_its_old_dates(spark, scratch_dir):
+    def readings(*rows):
+        return spark.createDataFrame(
+            [("A", 1.0, 2.0, at, 3.0, 4.0, 5.0, batch) for at, batch in rows], WEATHER_OBS)
+
+    first, second = dt.datetime(2026, 1, 1, 9), dt.datetime(2026, 1, 2, 9)
+    path = scratch_dir + "/by-date"
+    ingest.write_weather_obs_by_date(
+        spark, readings((first, 1), (None, 1), (second, 1), (first, 2)), path)
+    got = ingest.write_weather_obs_by_date(spark, readings((second, 1)), path)
+    assert_same_rows(spark_rows(got.select("observation_timestamp", "batch_id")),
+                     [(second, 1), (first, 2)])
