@@ -10,11 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from stationwise.llm import (language, mixing, near_documents, recurrent_lm, repeated_text,
                              swap_packing, token_matrices)
-from stationwise.llm.tokens import tokenizer_path
+from stationwise.llm.tokens import encode, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block int"
 
@@ -141,10 +143,20 @@ def test_languages_are_told_apart(spark, empty):
 
 
 def _ids(text):
-    from tokenizers import Tokenizer
     return [*Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_ids_of_word_parts_are_those_of_the_text():
+    """Texts made up for the test: contractions, capitals, marks and odd white space."""
+    draw = random.Random(3)
+    letters = "abIsStTrReVmMlLdD019 \t\n\v'’,.;<=>(-_\"éñÄΣσİ\u0338\u0307ſ中😀"
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(3000)]
+    found = [np.frombuffer(x, "<u4").tolist() for x in encode(pa.array([None, *texts]),
+                                                              tokenizer_path())]
+    whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    assert found == [[1], *[[*x.ids, 1] for x in whole]]
+
+
 def test_packing_places_every_token_once(documents, empty):
     whole = swap_packing.pack_documents(documents, tokenizer_path(), 512).collect()
     bins = {}
