@@ -2,12 +2,14 @@
 
 The word-level tokenizers in use lower-case texts and never join characters across blanks, tabs
 and line ends, or a letter and a comma.  So a text's ids are those of its parts in order, and
-"Rain," needs no entry beside "rain".
+"Rain," needs no entry beside "rain".  The tokenizer's own tokens, such as <|endoftext|>, count only
+as they are written, so a word that has one is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -33,22 +35,34 @@ def encode(column, path: str, end: int = END) -> list[bytes]:
 
     if path not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _loaded[path] = Tokenizer.from_file(path), {}
-    tokenizer, known = _loaded[path]
+        tokenizer = Tokenizer.from_file(path)
+        own = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values()]
+        _loaded[path] = tokenizer, {}, re.compile(b"|".join(own) or b"(?!)")
+    tokenizer, known, added = _loaded[path]
     data, at = flat(column)
+    raw = data.tobytes()
     kinds = _KINDS[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     edge[1:-1] |= kinds[1:] + kinds[:-1] == 3
+    whole = [m.start() for m in added.finditer(raw)]
+    if whole:
+        _, starts, ends = words(data, at, _GAPS)
+        held = np.unique(np.searchsorted(starts, whole, "right") - 1)
+        whole = starts[held]
+        for a, b in zip(whole.tolist(), ends[held].tolist(), strict=True):
+            edge[a + 1:b] = False
     _, starts, ends = words(data, np.flatnonzero(edge), _GAPS)
-    hashes, first, which = np.unique(span_hashes(prefix_sums(data, True), starts, ends),
-                                     return_index=True, return_inverse=True)
+    hashes = span_hashes(prefix_sums(data, True), starts, ends)
+    if len(whole):
+        held = np.searchsorted(starts, whole)
+        hashes[held] = ~span_hashes(prefix_sums(data, False), starts[held], ends[held])
+    hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     keys = hashes.tolist()
     if len(known) > _WORDS_KEPT:
         known.clear()
     new = [k for k, key in enumerate(keys) if key not in known]
     if new:
-        raw = data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(),
                                                    ends[first[new]].tolist(), strict=True)]
         batch = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)

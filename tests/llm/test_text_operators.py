@@ -147,10 +147,16 @@ def _ids(text):
 
 
 def test_ids_of_word_parts_are_those_of_the_text():
-    """Texts made up for the test: contractions, capitals, marks and odd white space."""
+    """Texts made up for the test: contractions, capitals, marks, odd white space and
+    the tokenizer's own tokens.
+    """
     draw = random.Random(3)
     letters = "abIsStTrReVmMlLdD019 \t\n\v'’,.;<=>(-_\"éñÄΣσİ\u0338\u0307ſ中😀"
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(3000)]
+    own = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "<|endof", "text|>"]
+    texts += ["".join(draw.choices([*own, *letters], [9] * len(own) + [1] * len(letters),
+                                   k=draw.randint(0, 12))) for _ in range(3000)]
+    texts += ["end <|endoftext|> next", "END<|endoftext|>next,", "end<|endoftext|>Next,"]
     found = [np.frombuffer(x, "<u4").tolist() for x in encode(pa.array([None, *texts]),
                                                               tokenizer_path())]
     whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
