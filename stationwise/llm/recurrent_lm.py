@@ -4,6 +4,10 @@ Words belong to classes: frequent words have one each, others share one by their
 network predicts the next word's class from all words before it; within a class a word has the
 share that its count in the whole training corpus gives it.  Texts are scored whole, with the
 network's state carried from window to window.
+
+All training texts fit the network.  They are dealt into shards of like size, and each round
+fits a copy of the network to every shard of its own and averages the copies by their words.  Rounds double,
+from one shard on, so that their number grows with the logarithm of the corpus.
 """
 
 from __future__ import annotations
@@ -23,9 +27,10 @@ from stationwise.llm.textblocks import flat, prefix_sums, slices, span_hashes, w
 SINGLE, SHARED = 96, 31  # classes of one word, classes by ending
 END_CLASS = SINGLE + SHARED
 CLASSES = END_CLASS + 1
-HIDDEN, WINDOW, STREAMS = 24, 32, 64
+HIDDEN, WINDOW, STREAMS = 24, 32, 128
 FREQUENT = 4096  # words that tasks count in place; all others are counted by exchange
-SAMPLE_DOCUMENTS = 3000  # documents, whole, that fit the network
+SHARD_BYTES = 6 << 20  # text that one copy of the network learns from in a round
+AVERAGERS = 64  # tasks that add up a round's copies
 BUCKET_BYTES = 16 << 20
 ROW_TOKENS = 1 << 13
 _CLASS_BITS = np.uint64(127)
@@ -33,10 +38,10 @@ _CLASS_BITS = np.uint64(127)
 
 # --- words and classes ---------------------------------------------------------------------
 
-def encode_words(column, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def encode_words(column, single: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bounds per row, key and class of every word; the key's low bits are the class.
 
-    ``frequent`` are the hashes of frequent words, the first SINGLE with classes of their own.
+    ``single`` are the keys, made without any such words, of those with classes of their own.
     """
     data, at = flat(column)
     rows, starts, ends = words(data, at)
@@ -44,18 +49,56 @@ def encode_words(column, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
     last = low[ends - 1] * 7 + np.where(ends - starts > 1, low[np.maximum(ends - 2, 0)], 0) * 3
     classes = SINGLE + last % SHARED
-    order = np.argsort(frequent)
-    if len(order):
-        near = order[np.minimum(np.searchsorted(frequent, hashes, sorter=order), len(order) - 1)]
-        own = (frequent[near] == hashes) & (near < SINGLE)
-        classes = np.where(own, near, classes)
     keys = (hashes & ~_CLASS_BITS) | classes.astype(np.uint64)
+    if len(single):
+        order = np.argsort(single)
+        near = order[np.minimum(np.searchsorted(single, keys, sorter=order), len(order) - 1)]
+        classes = np.where(single[near] == keys, near, classes)
+        keys = (keys & ~_CLASS_BITS) | classes.astype(np.uint64)
     return np.searchsorted(rows, np.arange(len(at))), keys, classes.astype(np.uint8)
 
 
+def _tallied(batches):
+    """Keys and counts of the words of a few million at a time."""
+    held, waiting = [], 0
+
+    def told():
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)],
+                                          ["key", "n"])
+
+    for batch in batches:
+        for part in slices(batch, most=1 << 21):
+            held.append(encode_words(part.column("text"), np.zeros(0, np.uint64))[1])
+            waiting += len(held[-1])
+            if waiting > 1 << 22:
+                yield told()
+                held, waiting = [], 0
+    if held:
+        yield told()
+
+
+def frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the FREQUENT most frequent words of all texts, by falling count, and class counts.
+
+    The first SINGLE words have classes of their own.
+    """
+    tally = stored(texts.select("text").mapInArrow(_tallied, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")))
+    often = tally.orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
+    seen = np.zeros(CLASSES)
+    for r in tally.groupBy(F.col("key").bitwiseAND(int(_CLASS_BITS)).alias("at")).agg(
+            F.sum("n").alias("n")).collect():
+        seen[r["at"]] = r.n
+    for k, r in enumerate(often[:SINGLE]):
+        seen[r.key & int(_CLASS_BITS)] -= r.n
+        seen[k] = r.n
+    return np.array([r.key for r in often], np.int64).view(np.uint64), seen
+
+
 # --- counting over all documents -------------------------------------------------------------
 
-def _packets(batches, frequent: np.ndarray, keys: np.ndarray, buckets: int):
+def _packets(batches, single: np.ndarray, keys: np.ndarray, buckets: int):
     """Words of each slice of documents, dealt out by key; frequent words only as sums."""
     names = ["bucket", "piece", "sizes", "keys"]
     sums, made = np.zeros(len(keys), np.int64), TaskContext.get().partitionId() << 32
@@ -70,7 +113,7 @@ def _packets(batches, frequent: np.ndarray, keys: np.ndarray, buckets: int):
 
     for batch in batches:
         for part in slices(batch, most=1 << 21):
-            cuts, found, _ = encode_words(part.column("text"), frequent)
+            cuts, found, _ = encode_words(part.column("text"), single)
             training = ~np.array(part.column("held_out").to_pylist(), bool)
             rows = np.repeat(np.arange(part.num_rows), np.diff(cuts))
             place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
@@ -159,56 +202,69 @@ def _gates(x: np.ndarray, h: np.ndarray, p: dict) -> tuple:
     return update, reset, part, np.tanh(given[:, 2 * HIDDEN:] + reset * part)
 
 
-def train_network(stream: np.ndarray, passes: int = 2, seed: int = 1) -> dict:
+def new_network(seen: np.ndarray, seed: int = 1) -> dict:
+    """Small random weights; the bias holds how often each class was seen."""
+    rng = np.random.default_rng(seed)
+    seen = seen + 0.5
+    p = {"x": rng.normal(0, 0.1, (CLASSES, 3 * HIDDEN)), "h": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
+         "out": rng.normal(0, 0.1, (HIDDEN, CLASSES)), "bias": np.log(seen / seen.sum())}
+    return {k: v.astype(np.float32) for k, v in p.items()}
+
+
+def train_network(stream: np.ndarray, network: dict, passes: int = 2,
+                  done: float = 0.0, part: float = 1.0) -> dict:
     """Fit by truncated backpropagation: gradients end with a window, the state goes on.
 
     ``stream`` holds the classes of whole texts, each closed by END_CLASS, which clears the
-    state.
+    state.  ``done`` is the share of the whole fit that came before and ``part`` this call's;
+    steps get smaller over the whole fit.
     """
-    rng = np.random.default_rng(seed)
-    seen = np.bincount(stream, minlength=CLASSES) + 0.5
-    p = {"x": rng.normal(0, 0.1, (CLASSES, 3 * HIDDEN)), "h": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
-         "out": rng.normal(0, 0.1, (HIDDEN, CLASSES)), "bias": np.log(seen / seen.sum())}
-    p = {k: v.astype(np.float32) for k, v in p.items()}
+    p = {k: v.copy() for k, v in network.items()}
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
-    steps = len(stream) // STREAMS
-    text = stream[:steps * STREAMS].reshape(STREAMS, steps).T
+    windows = -(-len(stream) // (STREAMS * WINDOW))
+    steps = windows * WINDOW
+    # The last window is filled up from the start, so that no word is left out.
+    text = np.resize(stream, steps * STREAMS).reshape(STREAMS, steps).T
     text = np.concatenate([np.full((1, STREAMS), END_CLASS, text.dtype), text])
-    turn, turns = 0, passes * (steps // WINDOW) or 1
+    one_hot = np.eye(CLASSES, dtype=np.float32)
+    turn, turns = 0, passes * windows
     for _ in range(passes):
         h = np.zeros((STREAMS, HIDDEN), np.float32)
-        for first in range(0, steps - WINDOW + 1, WINDOW):
+        for first in range(0, steps, WINDOW):
             tape, states = [], []
             for t in range(first, first + WINDOW):
-                h = h * (text[t] != END_CLASS)[:, None]
-                update, reset, part, new = _gates(text[t], h, p)
-                tape.append((text[t], h, update, reset, part, new))
+                goes_on = (text[t] != END_CLASS).astype(np.float32)[:, None]
+                h = h * goes_on
+                update, reset, recurrent, new = _gates(text[t], h, p)
+                tape.append((goes_on, h, update, reset, recurrent, new))
                 h = new + update * (h - new)
                 states.append(h)
             flat_states = np.concatenate(states)
             wanted = text[first + 1:first + WINDOW + 1].ravel()
-            logits = flat_states @ p["out"] + p["bias"]
-            logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-            wrong = logits / logits.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(wanted)), wanted] -= 1
-            wrong /= len(wanted)
-            grads = {"out": flat_states.T @ wrong, "bias": wrong.sum(axis=0),
-                     "x": np.zeros_like(p["x"]), "h": np.zeros_like(p["h"])}
+            wrong = flat_states @ p["out"] + p["bias"]
+            wrong -= wrong.max(axis=1, keepdims=True)
+            np.exp(wrong, out=wrong)
+            wrong /= wrong.sum(axis=1, keepdims=True) * np.float32(len(wanted))
+            wrong[np.arange(len(wanted)), wanted] -= np.float32(1 / len(wanted))
             back = (wrong @ p["out"].T).reshape(WINDOW, STREAMS, HIDDEN)
+            given = np.empty((WINDOW, STREAMS, 3 * HIDDEN), np.float32)
+            held = np.empty_like(given)
             down = np.zeros_like(h)
             for t in range(WINDOW - 1, -1, -1):
-                x, before, update, reset, part, new = tape[t]
+                goes_on, before, update, reset, recurrent, new = tape[t]
                 down = down + back[t]
                 d_new = down * (1 - update) * (1 - new * new)
-                d_update = down * (before - new) * update * (1 - update)
-                d_reset = d_new * part * reset * (1 - reset)
-                given = np.concatenate([d_update, d_reset, d_new], axis=1)
-                held = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-                np.add.at(grads["x"], x, given)
-                grads["h"] += before.T @ held
-                down = (down * update + held @ p["h"].T) * (x != END_CLASS)[:, None]
+                given[t, :, :HIDDEN] = down * (before - new) * update * (1 - update)
+                given[t, :, HIDDEN:2 * HIDDEN] = d_new * recurrent * reset * (1 - reset)
+                given[t, :, 2 * HIDDEN:] = d_new
+                held[t] = given[t]
+                held[t, :, 2 * HIDDEN:] *= reset
+                down = (down * update + held[t] @ p["h"].T) * goes_on
+            grads = {"out": flat_states.T @ wrong, "bias": wrong.sum(axis=0),
+                     "x": one_hot[text[first:first + WINDOW].ravel()].T @ given.reshape(-1, 3 * HIDDEN),
+                     "h": np.concatenate([x[1] for x in tape]).T @ held.reshape(-1, 3 * HIDDEN)}
             turn += 1
-            rate = 0.01 * (1 - 0.95 * turn / (turns + 1))
+            rate = 0.01 * (1 - 0.95 * (done + part * turn / (turns + 1)))
             for k, g in grads.items():
                 mean, square = moments[k]
                 mean += 0.1 * (g - mean)
@@ -218,6 +274,63 @@ def train_network(stream: np.ndarray, passes: int = 2, seed: int = 1) -> dict:
     return p
 
 
+def _streams(batches, single: np.ndarray):
+    """Every text's classes, closed by END_CLASS."""
+    for batch in batches:
+        for part in slices(batch, most=1 << 21):
+            cuts, _, classes = encode_words(part.column("text"), single)
+            closed = np.insert(classes, cuts[1:], END_CLASS).tobytes()
+            ends = (cuts + np.arange(len(cuts))).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [part.column("shard"), part.column("mark"),
+                 pa.array([closed[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+                ["shard", "mark", "classes"])
+
+
+def _fitted(group: pa.Table, network: dict, turn: int, turns: int) -> pa.Table:
+    """The network after it has learned from one shard, times the shard's words."""
+    texts = group.sort_by("mark").column("classes").to_pylist()
+    stream = np.frombuffer(b"".join(texts), np.uint8)
+    fitted = train_network(stream, network, 1 if turn else 2, turn / turns, 1 / turns)
+    flat_weights = np.concatenate([v.ravel() for v in fitted.values()]).astype(np.float64)
+    return pa.table({"shard": group.column("shard")[:1], "n": pa.array([len(stream)], pa.int64()),
+                     "weights": [(flat_weights * len(stream)).tobytes()]})
+
+
+def _summed(group: pa.Table) -> pa.Table:
+    """Sum of some copies' weights, in a fixed order."""
+    group = group.sort_by("shard")
+    total = sum(np.frombuffer(x) for x in group.column("weights").to_pylist())
+    return pa.table({"shard": group.column("shard")[:1], "n": pa.array([sum(group.column("n").to_pylist())], pa.int64()),
+                     "weights": [total.tobytes()]})
+
+
+def _round(streams: DataFrame, network: dict, turn: int, turns: int) -> list:
+    """Weights after one round, as a few sums over the copies of its shards."""
+    first, form = (1 << turn) - 1, "shard long, n long, weights binary"
+    copies = (streams.where(F.col("shard").between(first, 2 * first))
+              .repartition(1 << turn, "shard").groupBy("shard").applyInArrow(
+                  lambda group: _fitted(group, network, turn, turns), form))
+    return sorted(copies.groupBy(F.pmod("shard", F.lit(AVERAGERS))).applyInArrow(
+        lambda group: _summed(group), form).collect(), key=lambda r: r.shard)
+
+
+def fit_network(texts: DataFrame, size: int, single: np.ndarray,
+                network: dict) -> dict:
+    """Fit a new network to all ``texts`` (text and mark), which have ``size`` bytes."""
+    turns = (-(-size // SHARD_BYTES) or 1).bit_length()
+    shard = F.pmod(F.xxhash64("mark"), F.lit((1 << turns) - 1))
+    streams = stored(texts.select("text", "mark", shard.alias("shard")).mapInArrow(
+        partial(_streams, single=single), "shard long, mark long, classes binary"))
+    for turn in range(turns):
+        if sums := _round(streams, network, turn, turns):
+            mean = sum(np.frombuffer(r.weights) for r in sums) / sum(r.n for r in sums)
+            cuts = np.cumsum([v.size for v in network.values()])[:-1]
+            network = {k: x.reshape(v.shape).astype(np.float32) for (k, v), x in zip(
+                network.items(), np.split(mean, cuts), strict=True)}
+    return network
+
+
 def class_scores(cuts: np.ndarray, classes: np.ndarray, p: dict) -> np.ndarray:
     """Log10 probability of each text's classes, its end included."""
     sizes = np.diff(cuts)
@@ -273,7 +386,7 @@ def _scored(batches, model: dict):
     held, waiting = [], 0
     for batch in batches:
         for part in slices(batch, most=1 << 21):
-            cuts, found, classes = encode_words(part.column("text"), model["frequent"])
+            cuts, found, classes = encode_words(part.column("text"), model["single"])
             place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
             common = keys[place] == found if len(keys) else np.zeros(len(found), bool)
             sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[cuts]) for x in (
@@ -299,28 +412,23 @@ def score_documents(documents: DataFrame) -> DataFrame:
     are empty.  Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (counts with half a token added to each) and score, for every row.
 
-    Counts cover all training rows.  The network is fitted to about SAMPLE_DOCUMENTS whole
-    training texts, drawn by a hash.
+    The counts, the choice of frequent words and the network all come from all training rows.
     """
     rows = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
                             F.xxhash64("doc_id", "text").alias("mark"))
     sizes = rows.agg(F.sum(F.octet_length("text")).alias("bytes"),
+                     F.sum(F.when(~F.col("held_out"), F.octet_length("text"))).alias("taught"),
                      F.count_if(~F.col("held_out")).alias("training")).first()
-    rate = min(1.0, SAMPLE_DOCUMENTS / max(sizes.training, 1))
-    sample = rows.where(~F.col("held_out") & (F.pmod(F.xxhash64("mark"), F.lit(1 << 30))
-                                              < int(rate * (1 << 30)))).select("mark", "text")
-    texts = pa.array([r.text for r in sorted(sample.collect(), key=lambda r: r.mark)], pa.string())
-    data, at = flat(texts)
-    _, starts, ends = words(data, at)
-    hashes, counts = np.unique(span_hashes(prefix_sums(data, True), starts, ends), return_counts=True)
-    best = np.lexsort((hashes, -counts))[:FREQUENT]
-    frequent = hashes[best]
-    cuts, found, classes = encode_words(texts, frequent)
-    keys = np.unique(found[np.isin(span_hashes(prefix_sums(data, True), starts, ends), frequent)])
-    network = train_network(np.insert(classes, cuts[1:], END_CLASS))
+    training = rows.where(~F.col("held_out"))
+    keys, seen = frequent_words(training)
+    seen[END_CLASS] = sizes.training
+    single = keys[:SINGLE]
+    keys = np.sort(np.concatenate([(single & ~_CLASS_BITS) | np.arange(len(single), dtype=np.uint64),
+                                   keys[SINGLE:]]))
+    network = fit_network(training, sizes.taught or 0, single, new_network(seen))
 
     buckets = max(64, -(-(sizes.bytes or 0) // BUCKET_BYTES))
-    counted = stored(rows.mapInArrow(partial(_packets, frequent=frequent, keys=keys, buckets=buckets),
+    counted = stored(rows.mapInArrow(partial(_packets, single=single, keys=keys, buckets=buckets),
                                      "bucket long, piece long, sizes binary, keys binary")
                      .groupBy("bucket").applyInArrow(lambda group: _counted(group), COUNTED))
     sums = {(r.kind, r["at"]): r.value for r in counted.where(F.col("kind") >= _MASS).groupBy(
@@ -331,7 +439,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     often = np.array([sums.get((_FREQUENT, int(k)), 0.0) for k in keys.astype(np.int64)])
     # Each class also holds half a token for words never seen.
     mass = np.log10([sums.get((_MASS, k), 0.0) + 0.5 for k in range(CLASSES)])
-    model = {"frequent": frequent, "keys": keys, "logs": np.log10(often + 0.5), "known": often > 0,
+    model = {"single": single, "keys": keys, "logs": np.log10(often + 0.5), "known": often > 0,
              "mass": mass, "network": network}
     rare = (counted.where(F.col("kind") < _MASS).groupBy("at").applyInArrow(
         lambda group: _added(group), "mark long, rare_logs double, rare_known long")

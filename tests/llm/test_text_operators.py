@@ -238,3 +238,15 @@ def test_word_counts_and_scores(documents, empty):
         assert (r.doc_id, r.n_tokens, r.n_known, r.train_tokens) == (doc, n, known, total)
         assert r.base_score == pytest.approx(base) and -math.inf < r.score < 0
     assert recurrent_lm.score_documents(empty.withColumn("held_out", empty.doc_id > 0)).count() == 0
+
+
+@pytest.mark.parametrize("shard", [1 << 16, 1 << 22])
+def test_one_text_among_many_teaches_the_network(spark, monkeypatch, shard):
+    """One long text has words that the other 20,000, as short as can be, have not."""
+    monkeypatch.setattr(recurrent_lm, "SHARD_BYTES", shard)
+    rows = [(k, "so it is", False) for k in range(20_000)]
+    rows += [(-1, "zig zag " * 20_000, False), (-2, "zig zag " * 50, True)]
+    scores = recurrent_lm.score_documents(spark.createDataFrame(
+        rows, "doc_id long, text string, held_out boolean"))
+    asked = scores.where("doc_id = -2").first()
+    assert asked.score > 1.1 * asked.base_score
