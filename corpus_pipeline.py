@@ -18,7 +18,7 @@ from stationwise.llm.swap_packing import pack_documents
 from stationwise.llm.tokens import tokenizer_path
 
 LEAST_SCORE, LEAST_CHARS = 0.2, 20
-SHARE = 0.8
+SHARE = 1.0  # as many tokens as the documents have
 
 
 def known_language(_spark: SparkSession, docs: DataFrame, _tables_dir: str) -> DataFrame:
@@ -46,8 +46,11 @@ def new_passages(_spark: SparkSession, docs: DataFrame, _tables_dir: str) -> Dat
 
 
 def weighted_mixture(_spark: SparkSession, docs: DataFrame, _tables_dir: str) -> DataFrame:
-    """Draw documents so that domains, languages and sources get their shares of tokens."""
-    return mix_sources(docs, source_tree(), WEIGHTS, share=SHARE, passes=1).select(docs.columns)
+    """Draw documents so that domains, languages and sources get their shares of tokens.
+
+    Sources that are short of tokens give some documents again, as repeated rows.
+    """
+    return mix_sources(docs, source_tree(), WEIGHTS, share=SHARE).select(docs.columns)
 
 
 def packed_sequences(_spark: SparkSession, docs: DataFrame, _tables_dir: str) -> DataFrame:

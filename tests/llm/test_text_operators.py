@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stationwise.llm import (language, mixing, near_documents, recurrent_lm, repeated_text,
                              swap_packing, token_matrices)
 from stationwise.llm.tokens import encode, tokenizer_path
@@ -226,6 +227,19 @@ def test_mixture_keeps_to_the_budget(spark, documents, empty):
     assert mixing.mix_sources(empty, mixing.source_tree(), mixing.WEIGHTS).count() == 0
 
 
+def test_pipeline_mixture_meets_its_weights(spark):
+    """German and French are short of their shares, and so are curated sources."""
+    langs = ["en"] * 12 + ["de"] * 3 + ["fr"] * 3 + ["es"] * 2
+    rows = [(k, "w " * 10, langs[k % 20], "src1" if k // 20 % 10 < 7 else "books", 20, 1)
+            for k in range(4000)]
+    drawn = corpus_pipeline.weighted_mixture(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    by_lang = Counter(r.lang for r in drawn)
+    assert len(drawn) == pytest.approx(4000, abs=8)
+    assert {k: n / len(drawn) for k, n in by_lang.items()} == pytest.approx(
+        {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, abs=0.005)
+    assert sum(r.source == "src1" for r in drawn) / len(drawn) == pytest.approx(0.6, abs=0.005)
+
+
 def test_word_counts_and_scores(documents, empty):
     held = documents.withColumn("held_out", documents.doc_id % 5 == 1)
     got = recurrent_lm.score_documents(held).collect()
