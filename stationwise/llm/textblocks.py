@@ -35,6 +35,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """Undo :func:`mix`."""
+    x = x ^ (x >> np.uint64(33))
+    for factor in (0xC4CEB9FE1A85EC53, 0xFF51AFD7ED558CCD):
+        x = x * np.uint64(pow(factor, -1, 1 << 64))
+        x ^= x >> np.uint64(33)
+    return x
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and, for n rows, n + 1 offsets into them."""
     if isinstance(column, pa.ChunkedArray):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -22,7 +23,29 @@ _GAPS = b" \t\n\r"
 _KINDS = np.full(256, 4, np.uint8)
 _KINDS[33:127] = [1 if chr(c).isalnum() else 4 if chr(c) == "'" else 2 for c in range(33, 127)]
 _WORDS_KEPT = 1_200_000
-_loaded: dict[str, tuple] = {}
+_loaded: dict[str, PartCoder] = {}
+
+
+class PartCoder:
+    """Remembers the ids of distinct text parts; ``batch`` gives those of new ones.
+
+    ``own`` are the tokenizer's own tokens.
+    """
+
+    def __init__(self, batch: Callable[[list[str]], Iterable[list[int]]], own: Iterable[str]):
+        self.batch = batch
+        self.known: dict[int, bytes] = {}
+        self.added = re.compile(b"|".join(re.escape(t.encode()) for t in own) or b"(?!)")
+
+
+def _library(path: str) -> PartCoder:
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    batch = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
+    return PartCoder(lambda texts: (x.ids for x in batch(texts, add_special_tokens=False)),
+                     [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -31,21 +54,22 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def encode(column, path: str, end: int = END) -> list[bytes]:
     """Little-endian 32-bit ids of every text, closed by ``end``; null is an empty text."""
-    from tokenizers import Tokenizer
-
     if path not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
-        own = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values()]
-        _loaded[path] = tokenizer, {}, re.compile(b"|".join(own) or b"(?!)")
-    tokenizer, known, added = _loaded[path]
+        _loaded[path] = _library(path)
+    closing = np.array([end], "<u4").tobytes()
+    return [ids + closing for ids in encode_parts(column, _loaded[path])]
+
+
+def encode_parts(column, coder: PartCoder) -> list[bytes]:
+    """Little-endian 32-bit ids of every text, from those of its distinct parts."""
+    known = coder.known
     data, at = flat(column)
     raw = data.tobytes()
     kinds = _KINDS[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     edge[1:-1] |= kinds[1:] + kinds[:-1] == 3
-    whole = [m.start() for m in added.finditer(raw)]
+    whole = [m.start() for m in coder.added.finditer(raw)]
     if whole:
         _, starts, ends = words(data, at, _GAPS)
         held = np.unique(np.searchsorted(starts, whole, "right") - 1)
@@ -65,9 +89,8 @@ def encode(column, path: str, end: int = END) -> list[bytes]:
     if new:
         texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(),
                                                    ends[first[new]].tolist(), strict=True)]
-        batch = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
-        for k, found in zip(new, batch(texts, add_special_tokens=False), strict=True):
-            known[keys[k]] = np.array(found.ids, "<u4").tobytes()
+        for k, found in zip(new, coder.batch(texts), strict=True):
+            known[keys[k]] = np.array(found, "<u4").tobytes()
     ids = [known[key] for key in keys]
     sizes = np.array([len(x) // 4 for x in ids], np.int64)
     lengths = sizes[which]
@@ -75,5 +98,4 @@ def encode(column, path: str, end: int = END) -> list[bytes]:
     place = np.repeat((np.cumsum(sizes) - sizes)[which] - upto[:-1], lengths)
     tokens = np.frombuffer(b"".join(ids), "<u4")[place + np.arange(len(place))].tobytes()
     cuts = (4 * upto[np.searchsorted(starts, at)]).tolist()
-    closing = np.array([end], "<u4").tobytes()
-    return [tokens[a:b] + closing for a, b in zip(cuts, cuts[1:], strict=False)]
+    return [tokens[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
