@@ -24,7 +24,7 @@ CONTAINED = 80  # percent of a phrase's occurrences that a longer one may hold
 _BREAKS = b".,;:!?\n\v\f\r"
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _SHARD_BYTES = 1 << 24  # text for each shard of the filters
-_HELD = 3_000_000  # phrases counted before a task hands on its filters
+_HELD = 2_000_000  # phrases counted before a task hands on its filters
 _MOST_BITS = 1 << 29  # of the bitmap of frequent phrases
 _BUCKET = 1 << 15  # bits in each piece of a bitmap that Spark builds
 

@@ -23,7 +23,7 @@ from stationwise.llm.textblocks import SLICE_BYTES, slices
 from stationwise.llm.tokens import PartCoder, encode_parts, tokenizer_path
 
 _LAST = 0x1000  # added to the code point of a word's last character, which merges differently
-_PAIRS_KEPT = 4_000_000
+_PAIRS_KEPT = 1_000_000
 _NEVER = 1 << 30
 
 
