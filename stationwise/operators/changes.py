@@ -12,96 +12,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.functions.measures import abs_change
-from stationwise.operators.windows import minute_bucket, previous_values, with_adaptive_bucket
+from stationwise.operators.windows import previous_values, time_ranges
 
 TIME = "observation_timestamp"
 
-# Per-station lags run in one-hour buckets by default: a station reporting
-# every few minutes gives a few dozen rows per bucket, and a busy station
-# spreads over as many tasks as it has hours of data.
-STATION_BUCKET_MINUTES = 60
-# Bucket widths sized per station from its reading density (see
-# :func:`stationwise.operators.windows.with_adaptive_bucket`).
-ADAPTIVE = "auto"
-# The global sequence mixes all stations, so its buckets are one minute.
+# A station reporting every few minutes has a few hundred readings a day.
+# Intervals with too many are cut further (:func:`stationwise.operators.windows.time_ranges`).
+STATION_BUCKET_MINUTES = 24 * 60
+# The global sequence mixes all stations, so its intervals are short.
 GLOBAL_BUCKET_MINUTES = 1
 
 
 def station_changes(readings: DataFrame, measure: str = "wind_speed",
                     key: str = "station_id",
-                    bucket_minutes: int | str = STATION_BUCKET_MINUTES,
+                    bucket_minutes: int = STATION_BUCKET_MINUTES,
                     keep_previous_time: bool = False) -> DataFrame:
     """Each reading with the previous reading's value within its station.
 
-    Rows with NULL time are dropped.  ``bucket_minutes`` is a fixed bucket
-    width, or ``"auto"`` to size buckets per station from its reading
-    density.  Adds ``previous_<measure>`` and
+    Rows with NULL time are dropped.  ``bucket_minutes`` is the width of
+    the intervals in which the readings are put in order.  Adds ``previous_<measure>`` and
     ``change`` (absolute, unrounded, NULL on a station's first row or when
     either value is NULL).  With ``keep_previous_time`` also adds
     ``previous_observation_timestamp``.
     """
     rows = readings.where(F.col(TIME).isNotNull())
     values = [measure] + ([TIME] if keep_previous_time else [])
-    if bucket_minutes == ADAPTIVE:
-        rows, bucket = with_adaptive_bucket(rows, [key], TIME)
-    else:
-        bucket = minute_bucket(TIME, bucket_minutes)
+    rows, ranges = time_ranges(rows, [key], TIME, bucket_minutes)
     out = previous_values(
         rows, keys=[key],
         order=[F.col(TIME).asc(), F.col(measure).asc_nulls_first()],
-        order_names=[TIME, measure], values=values, bucket=bucket)
-    out = out.withColumn("change", abs_change(measure, "previous_" + measure))
-    return out.drop("_width") if bucket_minutes == ADAPTIVE else out
+        values=values, ranges=ranges)
+    return out.withColumn("change", abs_change(measure, "previous_" + measure))
 
 
 def largest_changes(readings: DataFrame, measure: str = "wind_speed", key: str = "station_id",
-                    bucket_minutes: int | str = STATION_BUCKET_MINUTES) -> DataFrame:
+                    bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
     """Per station, the largest ``change`` of :func:`station_changes` and its readings.
 
-    Every (station, bucket) is reduced to its first and last reading and its largest
-    change; only these rows are put in order to add the changes between buckets, so the
+    Every (station, range) is reduced to its first and last reading and its largest
+    change; only these rows are put in order to add the changes between ranges, so the
     readings are scanned and shuffled once.  ``readings`` counts the rows, and for every
     other measure column ``<name>_sum`` and ``<name>_count`` are added for its mean.
     """
     rows = readings.where(F.col(TIME).isNotNull())
-    if bucket_minutes == ADAPTIVE:
-        rows, bucket = with_adaptive_bucket(rows, [key], TIME)
-    else:
-        bucket = minute_bucket(TIME, bucket_minutes)
+    rows, ranges = time_ranges(rows, [key], TIME, bucket_minutes)
     others = [c for c in readings.columns if c not in (key, TIME, measure)]
-    order = Window.partitionBy(key, "_bucket").orderBy(F.col(TIME), F.col(measure))
+    order = Window.partitionBy(key, "_range").orderBy(F.col(TIME), F.col(measure))
     edge = F.struct(TIME, measure)
-    buckets = (rows.withColumn("_bucket", bucket)
+    parts = (rows.withColumn("_range", ranges)
                .withColumn("change", abs_change(measure, F.lag(measure).over(order)))
-               .groupBy(key, "_bucket")
+               .groupBy(key, "_range")
                .agg(F.max("change").alias("change"), F.count(F.lit(1)).alias("readings"),
                     F.min(edge)[measure].alias("_first"), F.max(edge)[measure].alias("_last"),
                     *[F.sum(c).alias(c + "_sum") for c in others],
                     *[F.count(c).alias(c + "_count") for c in others]))
-    between = abs_change("_first", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
-    return (buckets.withColumn("change", F.greatest("change", between)).groupBy(key)
+    between = abs_change("_first", F.lag("_last").over(Window.partitionBy(key).orderBy("_range")))
+    return (parts.withColumn("change", F.greatest("change", between)).groupBy(key)
             .agg(F.max("change").alias("change"), F.sum("readings").alias("readings"),
                  *[F.sum(c + part).alias(c + part) for c in others for part in ("_sum", "_count")]))
 
 
 def global_changes(readings: DataFrame, measure: str = "wind_speed",
                    key: str = "station_id",
-                   bucket_minutes: int = GLOBAL_BUCKET_MINUTES,
-                   bounded_range: bool = True) -> DataFrame:
+                   bucket_minutes: int = GLOBAL_BUCKET_MINUTES) -> DataFrame:
     """Each reading with the previous reading of any station, in global order.
 
     The sequence is ordered by time, then station, then the measure
     ascending with NULL first.  Adds ``previous_<key>``,
-    ``previous_<measure>`` and ``change``.  ``bounded_range`` states that
-    the input covers a bounded time range (a trailing window), so the
-    per-bucket table is small enough to broadcast.
+    ``previous_<measure>`` and ``change``.
     """
-    rows = readings.where(F.col(TIME).isNotNull())
+    rows, ranges = time_ranges(readings.where(F.col(TIME).isNotNull()), [], TIME, bucket_minutes)
     out = previous_values(
         rows, keys=[],
         order=[F.col(TIME).asc(), F.col(key).asc_nulls_first(),
                F.col(measure).asc_nulls_first()],
-        order_names=[TIME, key, measure], values=[key, measure],
-        bucket=minute_bucket(TIME, bucket_minutes),
-        small_bucket_table=bounded_range)
+        values=[key, measure], ranges=ranges)
     return out.withColumn("change", abs_change(measure, "previous_" + measure))

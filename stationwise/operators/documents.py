@@ -18,15 +18,16 @@ mistaken for "no new data".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationwise.functions.measures import round2
 from stationwise.functions.timestamps import parse_iso_instant
-from stationwise.schemas import CORRUPT_COLUMN, OBSERVATION_DOCUMENT, STATION_DOCUMENT
+from stationwise.schemas import OBSERVATION_DOCUMENT, STATION_DOCUMENT
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-                 "allowNonNumericNumbers": "false"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+_END = "end of body"
 
 _FEATURE_TYPE = OBSERVATION_DOCUMENT["features"].dataType.elementType
 
@@ -34,20 +35,21 @@ RESPONSE_REASONS = ("http_status", "not_json", "no_features")
 FEATURE_REASONS = ("no_geometry", "coordinate_count", "no_timestamp", "bad_timestamp")
 
 
-def _not_a_json_object(doc_col: str, body_col: str):
-    """True when the body is not a JSON object.
+def _parsed(body: str, document: T.StructType) -> Column:
+    """The body between brackets with an end marker behind it, parsed as ``document``.
 
-    ``from_json`` also flags a valid object whose fields do not match the
-    declared types (a text where a number is expected, say).  Only for
-    flagged bodies is the text checked again for being an object at all,
-    so well-formed bodies are parsed once.  As the one element of an array
-    the body must be complete: text after the object, a second object, an
-    empty body and a bare ``NaN`` are refused.
+    Whatever follows the first complete value of the body keeps the marker from
+    being the second element, so one parse also shows whether the body is complete.
     """
-    flagged = F.col(doc_col)[CORRUPT_COLUMN].isNotNull()
-    alone = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
-    return ~F.coalesce(alone, F.lit(False)) | F.coalesce(
-        flagged & F.json_object_keys(F.col(body_col)).isNull(), F.lit(False))
+    marked = T.StructType([*document.fields, T.StructField(_END, T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), F.col(body), F.lit(f',{{"{_END}":true}}]')),
+                       T.ArrayType(marked), PARSE_OPTIONS)
+
+
+def _one_object(parsed: Column) -> Column:
+    """True when the marked body of :func:`_parsed` was one JSON object."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1)[_END]
+                      & F.get(parsed, 0).isNotNull(), F.lit(False))
 
 
 def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
@@ -55,19 +57,22 @@ def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
 
     Returns ``keep`` columns plus ``response_reason`` (NULL for an accepted
     response) and ``features``.  Bodies of refused statuses are not parsed,
-    and every other body is parsed exactly once: the parsed document is
-    referenced several times, which keeps the optimizer from inlining (and
-    so repeating) the parse.
+    and every other body is parsed once: the parsed document is referenced
+    several times, which keeps the optimizer from inlining (and so
+    repeating) the parse.  Only a body without a usable features array is
+    read again, to tell why.
     """
     ok_status = F.col("http_status") == 200
-    doc = F.when(ok_status, F.from_json(F.col("body"), OBSERVATION_DOCUMENT, PARSE_OPTIONS))
+    doc = F.when(ok_status, _parsed("body", OBSERVATION_DOCUMENT))
     parsed = responses.select(*keep, "http_status", "body", doc.alias("_doc"))
+    typed = F.get(F.col("_doc"), 0)["features"]
     # One element that is no object voids the typed array; then each is parsed by itself.
     texts = F.from_json(F.col("body"), "features array<string>")["features"]
-    features = F.coalesce(F.col("_doc")["features"], F.transform(
-        texts, lambda text: F.from_json(text, _FEATURE_TYPE)))
+    features = F.coalesce(typed, F.transform(texts, lambda text: F.from_json(text, _FEATURE_TYPE)))
+    no_json = ~_one_object(F.col("_doc")) | (
+        typed.isNull() & F.json_object_keys(F.col("body")).isNull())
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
-              .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
+              .when(no_json, F.lit("not_json"))
               .when(features.isNull(), F.lit("no_features")))
     return parsed.select(*keep, reason.alias("response_reason"), features.alias("features"))
 
@@ -198,12 +203,12 @@ def parse_station_docs(docs: DataFrame) -> DataFrame:
     are decoded.  Adds ``reason``, ``station_name`` and ``station_timezone``.
     """
     ok_status = F.col("http_status") == 200
-    doc = F.when(ok_status, F.from_json(F.col("body"), STATION_DOCUMENT, PARSE_OPTIONS))
+    doc = F.when(ok_status, _parsed("body", STATION_DOCUMENT))
     others = [c for c in docs.columns]
     parsed = docs.select(*others, doc.alias("_doc"))
-    props = F.col("_doc")["properties"]
+    props = F.get(F.col("_doc"), 0)["properties"]
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
-              .when(_not_a_json_object("_doc", "body"), F.lit("not_json"))
+              .when(~_one_object(F.col("_doc")), F.lit("not_json"))
               .when(props.isNull(), F.lit("no_properties")))
     # Emitted through a one-element generator, like the observation rows, so
     # that a later filter on the reason cannot be pushed below the parse

@@ -6,11 +6,13 @@ consecutive readings" answer.  A plain ``lag`` over
 task, so one busy station (a third of all rows, say) would become one huge
 task; a lag with no partition at all is worse and runs in a single task.
 
-Instead rows are split into time buckets: the lag runs within each
-(key, bucket) group, which spreads a busy station over many tasks, and the
-first row of every bucket is then given the last row of the key's previous
-non-empty bucket.  That stitch works on a table with one row per
-(key, bucket), far smaller than the data.
+Instead rows are cut into ranges of time: the lag runs within each
+(key, range) group, which spreads a busy station over many tasks, and the
+first row of every range is then given the last row of the key's range
+before.  That stitch works on a table with one row per (key, range), far
+smaller than the data.  ``time_ranges`` makes the ranges: intervals of
+equal width, of which those that hold too many rows are cut again at
+quantiles of their times.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationwise.functions.timestamps import epoch_micros
+
 DEFAULT_DAYS = 7
 
 
@@ -70,84 +74,87 @@ def minute_bucket(time_col: str, width_minutes: int) -> Column:
     return F.floor(minutes / F.lit(width_minutes)).cast("long")
 
 
+# Rows of a key that one task may hold in a range: few enough to sort
+# comfortably, enough that the stitch table stays far smaller than the data.
+RANGE_ROWS = 200_000
+_RANGE_BITS = 20  # room for the ranges within one interval
+_BLOCK_BITS = 11  # intervals whose last rows are put in order together
+
+
+def time_ranges(df: DataFrame, keys: Sequence[str], time_col: str, minutes: int,
+                most: int = RANGE_ROWS) -> tuple[DataFrame, Column]:
+    """Attach what tells each row's range, and return the range's column.
+
+    Ranges are intervals of ``minutes``.  Where a key has more than ``most``
+    rows in one, as in a burst of readings, the interval is cut at quantiles
+    of their times, down to single microseconds.  The rows are counted when
+    this is called; only crowded intervals are read once more for their cuts.
+    The column grows with time, so ordering by it then time is ordering by time.
+    """
+    interval = minute_bucket(time_col, minutes)
+    on = [*keys, "_interval"]
+    crowded = (df.groupBy(*keys, interval.alias("_interval")).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > most))
+    largest = crowded.agg(F.max("_n")).first()[0]
+    start = F.shiftleft(interval, _RANGE_BITS)
+    if largest is None:
+        return df, start
+    parts = min(-(-2 * largest // most), 1 << 12)
+    at = epoch_micros(time_col)
+    rows = df.withColumn("_interval", interval)
+    cuts = (rows.join(crowded, on, "left_semi").groupBy(*on)
+            .agg(F.percentile_approx(at, [k / parts for k in range(1, parts)], 4 * parts)
+                 .alias("_cuts")))
+    place = F.size(F.filter("_cuts", lambda cut: cut < F.col("_at")))
+    ranged = (rows.withColumn("_at", at).join(cuts, on, "left")
+              .withColumn("_within", F.when(F.col("_cuts").isNull(), 0).otherwise(place))
+              .drop("_interval", "_cuts", "_at"))
+    return ranged, start + F.col("_within")
+
+
+def _carried(tails: DataFrame, keys: list[str]) -> DataFrame:
+    """For every range the last row of the key's range before, as ``_carry``.
+
+    Without keys, all ranges form one sequence.  It is handed on in two levels,
+    within blocks of intervals and between them, so that no task sees all ranges.
+    """
+    if keys:
+        before = Window.partitionBy(*keys).orderBy("_range")
+        return tails.select(*keys, "_range", F.lag("_tail").over(before).alias("_carry"))
+    blocks = tails.withColumn("_block", F.shiftright("_range", _RANGE_BITS + _BLOCK_BITS))
+    ends = blocks.groupBy("_block").agg(F.max_by("_tail", "_range").alias("_tail"))
+    ends = ends.select("_block", F.lag("_tail").over(Window.orderBy("_block")).alias("_earlier"))
+    before = F.lag("_tail").over(Window.partitionBy("_block").orderBy("_range"))
+    return blocks.withColumn("_carry", before).join(ends, "_block").select(
+        "_range", F.coalesce("_carry", "_earlier").alias("_carry"))
+
+
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    order_names: Sequence[str], values: Sequence[str],
-                    bucket: Column, prefix: str = "previous_",
-                    small_bucket_table: bool = False) -> DataFrame:
+                    values: Sequence[str], ranges: Column,
+                    prefix: str = "previous_") -> DataFrame:
     """Add ``<prefix><v>`` = value ``v`` of the row just before, per ``keys``.
 
-    ``order`` is the sort (ascending, NULLs first); rows it leaves tied
-    may come in any order, as with any window.  ``order_names`` are the
-    plain column names of ``order``, in the same sequence (kept for
-    callers; the sort itself is ``order``).  ``bucket`` must not decrease along
-    that order within a key.  The first row of a key gets NULL; a NULL
-    value is passed on as it is, never skipped.
-
-    ``small_bucket_table`` says the (key, bucket) table is small by
-    construction (for instance a global sequence over a bounded time
-    range), which lets it be broadcast for the stitch.
+    ``order`` is the sort (ascending, NULLs first); rows it leaves tied may
+    come in any order, as with any window.  ``ranges`` must not decrease along
+    that order within a key (see :func:`time_ranges`).  The first row of a key
+    gets NULL; a NULL value is passed on as it is, never skipped.
     """
     keys = list(keys)
-    b = "_bucket"
-    data = df.withColumn(b, bucket)
-    w = Window.partitionBy(*keys, b).orderBy(*order)
-    with_lag = data.withColumn("_pos", F.row_number().over(w)).withColumn(
+    w = Window.partitionBy(*keys, "_range").orderBy(*order)
+    with_lag = df.withColumn("_range", ranges).withColumn(
+        "_pos", F.row_number().over(w)).withColumn(
         "_last", F.lead(F.lit(True)).over(w).isNull())
     for v in values:
         with_lag = with_lag.withColumn(prefix + v, F.lag(v).over(w))
 
-    # Last row of every (key, bucket), taken from the same windowed rows, so
-    # both uses share one scan and one shuffle.  Each bucket's first row
-    # then gets the last row of the key's previous non-empty bucket.
+    # The last row of every (key, range) is taken from the same windowed rows, so
+    # both uses share one scan and one shuffle.
     tails = with_lag.where(F.col("_last")).select(
-        *keys, b, F.struct(*[F.col(v).alias("v_" + v) for v in values]).alias("_tail"))
-    tw = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
-    carry = tails.select(*keys, b, F.lag("_tail").over(tw).alias("_carry"))
-    if small_bucket_table:
-        carry = F.broadcast(carry)
-    joined = with_lag.join(carry, on=[*keys, b], how="left")
+        *keys, "_range", F.struct(*[F.col(v).alias("v_" + v) for v in values]).alias("_tail"))
+    joined = with_lag.join(_carried(tails, keys), on=[*keys, "_range"], how="left")
     first = F.col("_pos") == 1
     for v in values:
         joined = joined.withColumn(
             prefix + v,
             F.when(first, F.col("_carry")["v_" + v]).otherwise(F.col(prefix + v)))
-    return joined.drop(b, "_pos", "_last", "_carry")
-
-
-# Rows per bucket the adaptive width aims at: small enough for one task to
-# sort comfortably, large enough that the stitch table stays far smaller
-# than the data.
-TARGET_BUCKET_ROWS = 200_000
-SECONDS_PER_DAY = 86_400
-
-
-def second_of_epoch(time_col: str) -> Column:
-    """Whole seconds since the epoch of a UTC wall clock."""
-    t = F.col(time_col)
-    return (F.unix_date(F.to_date(t)).cast("long") * SECONDS_PER_DAY
-            + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
-
-
-def with_adaptive_bucket(df: DataFrame, keys: Sequence[str], time_col: str,
-                         target_rows: int = TARGET_BUCKET_ROWS) -> tuple[DataFrame, Column]:
-    """Attach a per-key bucket width sized to the key's reading density.
-
-    A key's busiest UTC day sets its width: ``day * target / peak`` seconds,
-    between one second and one day.  A sparse station gets day-long buckets
-    (few stitch rows); a station with millions of readings a day gets
-    buckets of a few seconds, so no single (key, bucket) group grows beyond
-    about ``target_rows`` unless one second alone holds more.  The per-key
-    table has one row per key; Spark broadcasts it when its measured size
-    allows and otherwise splits a skewed join partition adaptively.
-
-    Returns the DataFrame with a ``_width`` column and the bucket column.
-    """
-    keys = list(keys)
-    per_day = df.groupBy(*keys, F.to_date(F.col(time_col)).alias("_day")).count()
-    peak = per_day.groupBy(*keys).agg(F.max("count").alias("_peak"))
-    width = F.greatest(F.lit(1), F.least(
-        F.lit(SECONDS_PER_DAY),
-        F.floor(F.lit(SECONDS_PER_DAY * target_rows) / F.col("_peak")))).cast("long")
-    sized = df.join(peak.select(*keys, width.alias("_width")), keys, "inner")
-    bucket = F.floor(second_of_epoch(time_col) / F.col("_width")).cast("long")
-    return sized, bucket
+    return joined.drop("_range", "_pos", "_last", "_carry", "_within")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.timestamps import epoch_micros, parse_iso_instant
 from stationwise.operators import documents as docs
-from stationwise.operators.windows import previous_values, with_adaptive_bucket
+from stationwise.operators.changes import STATION_BUCKET_MINUTES
+from stationwise.operators.windows import previous_values, time_ranges
 from stationwise.schemas import MEASURES, STAGED_READINGS
 
 TIME = "observation_timestamp"
@@ -76,7 +77,7 @@ def station_history(station_docs: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct(*names), "doc_id").alias("doc"))
             .select("station_id", "fetched_at", "doc.*"))
     day = F.floor(F.unix_seconds("fetched_at") / 86_400)
-    paired = previous_values(seen, ["station_id"], [F.col("fetched_at").asc()], ["fetched_at"],
+    paired = previous_values(seen, ["station_id"], [F.col("fetched_at").asc()],
                              [*names, "fetched_at"], day)
     unchanged = F.col("previous_fetched_at").isNotNull()
     for name in names:
@@ -84,7 +85,7 @@ def station_history(station_docs: DataFrame) -> DataFrame:
     versions = paired.where(~unchanged).select("station_id", "fetched_at", *names)
     # Read backwards in time, the row before a version is the one that follows it.
     ended = previous_values(versions, ["station_id"], [F.col("fetched_at").desc()],
-                            ["fetched_at"], ["fetched_at"], -day, prefix="next_")
+                            ["fetched_at"], -day, prefix="next_")
     return ended.select("station_id", F.col("fetched_at").alias("valid_from"),
                         F.col("next_fetched_at").alias("valid_to"), *names)
 
@@ -198,13 +199,14 @@ def hourly_station_series(obs: DataFrame, stations: DataFrame,
     """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}, not {measure!r}")
-    points = (obs.where(F.col(TIME).isNotNull() & F.col(measure).isNotNull())
-              .join(stations.select("station_id"), "station_id", "left_semi")
-              .select("station_id", TIME, measure).distinct()
-              .groupBy("station_id", TIME).agg(F.avg(measure).alias("v")))
-    sized, bucket = with_adaptive_bucket(points, ["station_id"], TIME)
-    paired = previous_values(sized.withColumn("at", epoch_micros(TIME)), ["station_id"],
-                             [F.col(TIME).asc()], [TIME], ["at", "v"], bucket)
+    rows, ranges = time_ranges(obs.where(F.col(TIME).isNotNull() & F.col(measure).isNotNull()),
+                               ["station_id"], TIME, STATION_BUCKET_MINUTES)
+    points = (rows.join(stations.select("station_id"), "station_id", "left_semi")
+              .select("station_id", TIME, measure, ranges.alias("range")).distinct()
+              .groupBy("station_id", TIME, "range").agg(F.avg(measure).alias("v"))
+              .withColumn("at", epoch_micros(TIME)))
+    paired = previous_values(points, ["station_id"], [F.col(TIME).asc()], ["at", "v"],
+                             F.col("range"))
     at, before = F.col("at"), F.col("previous_at")
     first = F.coalesce(F.floor(before / HOUR_MICROS) + 1, F.ceil(at / HOUR_MICROS))
     last = F.floor(at / HOUR_MICROS)

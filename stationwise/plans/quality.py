@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from stationwise.functions.timestamps import micros_between
 from stationwise.functions.urls import GEOJSON_ACCEPT, observations_url, station_url
 from stationwise.operators import cursors as cur
-from stationwise.operators.changes import ADAPTIVE, TIME
+from stationwise.operators.changes import STATION_BUCKET_MINUTES, TIME
 from stationwise.operators.windows import (
-    minute_bucket,
     previous_values,
-    with_adaptive_bucket,
+    time_ranges,
 )
 from stationwise.schemas import OBS_COLUMNS
 
@@ -123,24 +122,17 @@ WHERE date_diff('microsecond', previous_timestamp, observation_timestamp) BETWEE
 """
 
 
-def _bucketed(rows: DataFrame, bucket_minutes: int | str):
-    """Rows and their lag bucket: fixed minutes, or sized per station ("auto")."""
-    if bucket_minutes == ADAPTIVE:
-        return with_adaptive_bucket(rows, ["station_id"], TIME)
-    return rows, minute_bucket(TIME, bucket_minutes)
+def _reading_times(obs: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct reading times of every station, with the range that each is in."""
+    rows, ranges = time_ranges(obs, ["station_id"], TIME, STATION_BUCKET_MINUTES)
+    return rows.select(*keys, TIME, ranges.alias("range")).distinct()
 
 
-def sub_second_gaps(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
-    """Consecutive distinct reading times of a station less than a second apart.
-
-    Works on the whole table, so lag buckets are sized per station from its
-    reading density by default.
-    """
-    times, bucket = _bucketed(
-        obs.where(F.col(TIME).isNotNull()).select("station_id", TIME).distinct(),
-        bucket_minutes)
+def sub_second_gaps(obs: DataFrame) -> DataFrame:
+    """Consecutive distinct reading times of a station less than a second apart."""
+    times = _reading_times(obs.where(F.col(TIME).isNotNull()), ["station_id"])
     paired = previous_values(times, keys=["station_id"], order=[F.col(TIME).asc()],
-                             order_names=[TIME], values=[TIME], bucket=bucket)
+                             values=[TIME], ranges=F.col("range"))
     gap = micros_between("previous_" + TIME, TIME)
     return (paired.select("station_id", TIME,
                           F.col("previous_" + TIME).alias("previous_timestamp"),
@@ -330,8 +322,7 @@ FROM r JOIN gg ON r.station_id = gg.station_id AND r.obs_date = gg.obs_date
 """
 
 
-def daily_station_coverage(obs: DataFrame,
-                           bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
+def daily_station_coverage(obs: DataFrame) -> DataFrame:
     """Per station and UTC day: how completely the station reported.
 
     ``readings`` counts rows (repeats included), ``distinct_times`` the
@@ -345,10 +336,9 @@ def daily_station_coverage(obs: DataFrame,
     counts = rows.groupBy("station_id", "obs_date").agg(
         F.count(F.lit(1)).alias("readings"), F.min(TIME).alias("first_observation"),
         F.max(TIME).alias("last_observation"))
-    times, bucket = _bucketed(rows.select("station_id", "obs_date", TIME).distinct(),
-                              bucket_minutes)
+    times = _reading_times(rows, ["station_id", "obs_date"])
     paired = previous_values(times, keys=["station_id", "obs_date"], order=[F.col(TIME).asc()],
-                             order_names=[TIME], values=[TIME], bucket=bucket)
+                             values=[TIME], ranges=F.col("range"))
     gap = micros_between("previous_" + TIME, TIME) / F.lit(1e6)
     gaps = paired.groupBy("station_id", "obs_date").agg(
         F.count(F.lit(1)).alias("distinct_times"), F.max(gap).alias("max_gap_seconds"))

@@ -12,7 +12,7 @@ days, a daily series) and whole-table versions.  Only stations of the
 station table are answered for; readings of unknown stations and stations
 without readings give no row.
 
-``bucket_minutes`` sets the time buckets that split each station's
+``bucket_minutes`` sets the intervals that split each station's
 readings for the consecutive-reading lag (see
 :mod:`stationwise.operators.windows`); answers do not depend on it, only
 how finely a busy station is spread over tasks.
@@ -21,7 +21,7 @@ Plan shape: the week filter is pushed into the Parquet scan; aggregation
 runs per station with a map-side partial aggregate; the station table is
 joined after aggregating, when only one row per station is left, so the
 join never sees the reading volume.  Consecutive-reading changes use the
-bucketed lag of :mod:`stationwise.operators.windows`, which keeps a busy
+lag within ranges of :mod:`stationwise.operators.windows`, which keeps a busy
 station from collapsing into one task.
 
 Each ``*_SQL`` constant states the same answer as plain SQL over tables
@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 from stationwise.functions.measures import mean_from_parts, mean_of, round2
 from stationwise.functions.timestamps import epoch_micros
 from stationwise.operators.changes import (
-    ADAPTIVE,
     STATION_BUCKET_MINUTES,
     TIME,
     global_changes,
@@ -128,7 +127,7 @@ def wind_speed_changes_unpartitioned(obs: DataFrame, as_of,
                                      days: int = DEFAULT_DAYS) -> DataFrame:
     """Each week reading with the previous reading of any station, in time order.
 
-    The global sequence is computed in one-minute buckets with a stitch, so
+    The global sequence is computed in ranges of time with a stitch, so
     it never funnels the week into a single task; the per-minute table has
     at most ``days * 1440 + 1`` rows and is broadcast.
     """
@@ -335,12 +334,8 @@ GROUP BY station_id
 """
 
 
-def station_max_wind_change(obs: DataFrame, bucket_minutes: int | str = ADAPTIVE) -> DataFrame:
-    """Largest consecutive wind-speed change per station over the whole table.
-
-    Over the whole table a busy station's volume is largest, so its buckets
-    are sized from its reading density by default.
-    """
+def station_max_wind_change(obs: DataFrame, bucket_minutes: int = STATION_BUCKET_MINUTES) -> DataFrame:
+    """Largest consecutive wind-speed change per station over the whole table."""
     rows = obs.select("station_id", TIME, "wind_speed")
     return largest_changes(rows, bucket_minutes=bucket_minutes).select(
         "station_id", round2("change").alias("max_wind_speed_change"))

@@ -89,9 +89,7 @@ TABLE_SCHEMAS = {
 }
 
 # Consumed fields of an observation collection; every other field of the
-# weather service's payload is ignored by the parser.  The corrupt-record
-# column receives the body when it does not match this shape.
-CORRUPT_COLUMN = "_corrupt_record"
+# weather service's payload is ignored by the parser.
 _MEASURE = T.StructType([T.StructField("value", T.DoubleType())])
 OBSERVATION_DOCUMENT = T.StructType([
     T.StructField("features", T.ArrayType(T.StructType([
@@ -105,7 +103,6 @@ OBSERVATION_DOCUMENT = T.StructType([
             T.StructField("relativeHumidity", _MEASURE),
         ])),
     ]))),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 # Consumed fields of a station document.
@@ -114,5 +111,4 @@ STATION_DOCUMENT = T.StructType([
         T.StructField("name", T.StringType()),
         T.StructField("timeZone", T.StringType()),
     ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])

@@ -36,6 +36,10 @@ BODIES = [
     (200, '{"features": [{"geometry": {"coordi'),
     (200, "[1, 2, 3]"),
     (200, '"just text"'),
+    (200, '{"features": []}]'),
+    (200, '{"features": []}] tail'),
+    (200, '{"features": []}, {"features": []}'),
+    (200, '{"features": []}, "more": 1'),
     (200, json.dumps({"type": "FeatureCollection"})),
     (200, json.dumps({"features": None})),
     (200, json.dumps({"features": {"a": 1}})),

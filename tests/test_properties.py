@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows, tables_dir
 from stationwise.operators.changes import global_changes, station_changes
+from stationwise.operators.windows import previous_values, time_ranges
 from stationwise.plans import weekly
 from stationwise.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def _obs(spark, scale="odd"):
 def test_changes_do_not_depend_on_bucket_width(spark):
     rows = _obs(spark).select("station_id", "observation_timestamp", "wind_speed")
     results = []
-    for width in (1, 7, 60, 1440, 10**7, "auto"):
+    for width in (1, 60, 1440, 10**7):
         out = station_changes(rows, bucket_minutes=width).select(
             "station_id", "observation_timestamp", "wind_speed", "previous_wind_speed")
         results.append(spark_rows(out))
@@ -115,37 +116,45 @@ def test_no_single_partition_exchange_of_readings(spark):
         _obs(spark, "sf0.01"), read_table(spark, tables_dir("sf0.01"), "stations"), AS_OF)
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
     single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-    # The one single-partition step gathers the per-minute tails (the stitch
-    # table), directly above the window that marks each bucket's last row.
+    # The one single-partition step puts blocks of about a day and a half in order,
+    # each reduced to its last reading before.
     assert len(single) == 1
     i = single[0]
     assert any("lag(_tail" in line for line in lines[max(0, i - 3):i])
-    assert any("lead(true" in line for line in lines[i + 1:i + 4])
-    assert any("Exchange hashpartitioning(_bucket" in line for line in lines)
+    assert any("Aggregate(key" in line and "[_block" in line for line in lines[i + 1:i + 4])
+    assert any("Exchange hashpartitioning(_range" in line for line in lines)
 
 
-def test_station_windows_are_split_by_time_bucket(spark):
+def test_station_windows_are_split_by_time(spark):
     df = weekly.weekly_max_wind_change(_obs(spark, "sf0.01"),
                                        read_table(spark, tables_dir("sf0.01"), "stations"),
                                        AS_OF)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # Readings are shuffled on (station, bucket), never on the station alone,
+    # Readings are shuffled on (station, range), never on the station alone,
     # so a busy station spreads over many tasks.
     assert "Exchange hashpartitioning(station_id" in plan
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("_bucket" in line for line in shuffles)
-
-
-def test_adaptive_buckets_follow_density(spark):
-    from stationwise.operators.windows import with_adaptive_bucket
-    rows = _obs(spark, "sf0.01").where(F.col("observation_timestamp").isNotNull())
-    sized, _ = with_adaptive_bucket(rows, ["station_id"], "observation_timestamp",
-                                    target_rows=50)
-    widths = {r.station_id: r._width for r in sized.select("station_id", "_width")
-              .distinct().collect()}
-    # The hot station reports most often, so it gets the narrowest buckets.
-    assert widths["0007W"] == min(widths.values())
-    assert all(1 <= w <= 86_400 for w in widths.values())
+    assert any("_range" in line for line in shuffles)
+
+
+def test_a_burst_spreads_over_ranges(spark):
+    # Made-up readings: one station sends 4,000 within a second, many of them at equal times.
+    second = dt.datetime(2026, 4, 29, 12)
+    rows = [("A", second + dt.timedelta(microseconds=k * 7919 % 999_000 // 50 * 50), float(k % 13))
+            for k in range(4000)]
+    rows += [("A", second - dt.timedelta(hours=3), 5.0), ("B", second, None), ("B", second, 2.0)]
+    obs = spark.createDataFrame(
+        rows, "station_id string, observation_timestamp timestamp_ntz, wind_speed double")
+    for keys in (["station_id"], []):
+        ranged, ranges = time_ranges(obs, keys, "observation_timestamp", 60, most=100)
+        sizes = [r["count"] for r in ranged.groupBy(*keys, ranges.alias("r")).count().collect()]
+        assert len(sizes) > 40 and max(sizes) <= 200
+        order = [F.col(c).asc_nulls_first() for c in ("observation_timestamp", "station_id",
+                                                      "wind_speed")]
+        split = previous_values(ranged, keys, order, ["wind_speed"], ranges)
+        whole = previous_values(obs, keys, order, ["wind_speed"], F.lit(0))
+        assert split.columns == whole.columns
+        assert_same_rows(spark_rows(split), spark_rows(whole))
 
 
 def test_temperature_extremes_ties_and_nulls(spark):
