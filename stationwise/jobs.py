@@ -302,9 +302,9 @@ def commit_cursors(spark: SparkSession, tables_dir: str,
         batch_id = obs.agg(F.max("batch_id")).first()[0]
     wh = Warehouse(spark, working_dir(spark, "cursors"))
     cursors = read_table(spark, tables_dir, "cursors")
-    wh.write_cursors(cursors, None, None)
+    wh.move_cursors(cursors, None, None)
     newest = quality.newest_per_station(obs.where(F.col("batch_id") == F.lit(batch_id)))
-    wh.write_cursors(ingest.commit_with_times(wh.cursors(), newest), None, batch_id)
+    wh.move_cursors(ingest.cursor_moves(wh.cursors(), newest), None, batch_id)
     return wh.cursors().select("station_id", "last_observed_at")
 
 
@@ -373,10 +373,11 @@ def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 # --- streaming ------------------------------------------------------------------
 
-def _run_observation_stream(spark: SparkSession, tables_dir: str) -> Warehouse:
+def _run_observation_stream(spark: SparkSession, tables_dir: str, table: str = "obs_responses",
+                            ) -> Warehouse:
     root = working_dir(spark, "stream-ingest")
     wh = Warehouse(spark, root + "/warehouse")
-    source = landed_stream(spark, table_path(tables_dir, "obs_responses"), OBS_RESPONSES)
+    source = landed_stream(spark, table_path(tables_dir, table), OBS_RESPONSES)
     observations.drain(observations.ingest_stream(source, wh, root + "/checkpoint"))
     return wh
 
@@ -387,10 +388,22 @@ def stream_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return wh.observations().select(*ingest.LOADED_COLUMNS)
 
 
+def correct_streamed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive loaded by stream, then corrected by every landed run.
+
+    One reading per station and time, with the run that loaded it.
+    """
+    wh = _run_observation_stream(spark, tables_dir, "obs_archive")
+    wh.move_cursors(read_table(spark, tables_dir, "cursors"), None, None)
+    ingest.load_run_sequence(wh, _responses(spark, tables_dir),
+                             read_table(spark, tables_dir, "ingest_runs"))
+    return curation.latest_loads(wh)
+
+
 def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused responses and features, quarantined as the responses stream in."""
     wh = _run_observation_stream(spark, tables_dir)
-    return (wh.quarantine().where(F.col("source") == "observations")
+    return (wh.quarantine().where(F.col("source").startswith(observations.STREAMED))
             .select("response_id", "feature_index", "station_id", "reason"))
 
 

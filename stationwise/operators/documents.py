@@ -59,8 +59,8 @@ def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
     response) and ``features``.  Bodies of refused statuses are not parsed,
     and every other body is parsed once: the parsed document is referenced
     several times, which keeps the optimizer from inlining (and so
-    repeating) the parse.  Only a body without a usable features array is
-    read again, to tell why.
+    repeating) the parse.  Only a body with features or coordinates that
+    can't be used is read again, to tell whether it is JSON at all.
     """
     ok_status = F.col("http_status") == 200
     doc = F.when(ok_status, _parsed("body", OBSERVATION_DOCUMENT))
@@ -69,8 +69,10 @@ def parse_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
     # One element that is no object voids the typed array; then each is parsed by itself.
     texts = F.from_json(F.col("body"), "features array<string>")["features"]
     features = F.coalesce(typed, F.transform(texts, lambda text: F.from_json(text, _FEATURE_TYPE)))
+    doubtful = typed.isNull() | F.exists(typed, lambda f: f["geometry"].isNotNull()
+                                         & f["geometry"]["coordinates"].isNull())
     no_json = ~_one_object(F.col("_doc")) | (
-        typed.isNull() & F.json_object_keys(F.col("body")).isNull())
+        F.coalesce(doubtful, F.lit(False)) & F.json_object_keys(F.col("body")).isNull())
     reason = (F.when(~ok_status | F.col("http_status").isNull(), F.lit("http_status"))
               .when(no_json, F.lit("not_json"))
               .when(features.isNull(), F.lit("no_features")))

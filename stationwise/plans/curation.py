@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationwise.functions.timestamps import epoch_micros, parse_iso_instant
 from stationwise.operators import documents as docs
 from stationwise.operators.changes import STATION_BUCKET_MINUTES
 from stationwise.operators.windows import previous_values, time_ranges
-from stationwise.schemas import MEASURES, STAGED_READINGS
+from stationwise.schemas import MEASURES, STAGED_READINGS, WEATHER_OBS
+from stationwise.sources.warehouse import ORIGIN, Warehouse
 
 TIME = "observation_timestamp"
 VALUES = ["temperature", "wind_speed", "humidity", "latitude", "longitude"]
@@ -65,6 +67,25 @@ def curate_weather_obs(obs: DataFrame) -> DataFrame:
         "merged_rows", (~same).alias("ambiguous"))
 
 
+def latest_loads(wh: Warehouse) -> DataFrame:
+    """One reading per station and time, taken whole from the load that counts, and its run.
+
+    Runs correct what streams have loaded, and later runs earlier ones.  Within a run or
+    among all streamed readings the response fetched last counts, then the greatest
+    response id, then the first feature; so it does not matter how a stream was cut.
+    ``run_id`` is NULL where only streams have loaded the reading.
+    """
+    loaded = wh.own_observations(T.StructType([*WEATHER_OBS.fields, *ORIGIN.fields]))
+    by_run = F.col("run_id").isNotNull()
+    order = F.struct(by_run, F.when(by_run, F.col("batch_id")), "fetched_at", "response_id",
+                     -F.col("feature_index"))
+    values = ["latitude", "longitude", *MEASURES, "run_id"]
+    return (loaded.where(F.col(TIME).isNotNull())
+            .join(F.broadcast(wh.run_batches()), "batch_id", "left").groupBy("station_id", TIME)
+            .agg(F.max_by(F.struct(*values), order).alias("row"))
+            .select("station_id", TIME, "row.*"))
+
+
 def station_history(station_docs: DataFrame) -> DataFrame:
     """Every name and time zone a station has had, with the period each was valid.
 

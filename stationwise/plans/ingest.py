@@ -9,22 +9,21 @@ One run of the observation ingest:
    aside in the quarantine table;
 3. stage the new readings (valid features at or after the start, values as
    received) as the run's batch, written once;
-4. load the staged batch into ``weather_obs`` under one new batch id
-   (times to UTC, measures rounded), replacing that batch if it was written
-   before;
-5. only then commit a new cursor version: each loaded station moves to its
-   newest loaded time, others keep theirs.
-
-A stop anywhere before step 5 leaves the previous cursor version in force;
-the rerun computes the same batch id and the same rows and overwrites the
-partial batch, so nothing is lost or repeated.
+4. load the staged batch into ``weather_obs`` under a new batch id, higher
+   than that of any load before (times to UTC, measures rounded);
+5. only then commit the batch together with its cursor moves: each loaded
+   station moves to its newest loaded time.
+
+A stop anywhere before step 5 leaves the cursors in force and the batch out of
+sight; the rerun loads the same rows under a new id, so nothing is lost or
+repeated.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +34,7 @@ from stationwise.operators import documents as docs
 from stationwise.schemas import MEASURES, STAGED_READINGS, STATIONS, WEATHER_OBS
 from stationwise.sources import api
 from stationwise.sources.tables import table_exists
-from stationwise.sources.warehouse import Warehouse
+from stationwise.sources.warehouse import ORIGIN, Warehouse
 
 LOADED_COLUMNS = [c for c in WEATHER_OBS.names if c != "batch_id"]
 
@@ -105,15 +104,16 @@ def conform(staged: DataFrame) -> DataFrame:
                     *[round2(m).alias(m) for m in MEASURES]))
 
 
-def commit_with_times(cursors: DataFrame, newest: DataFrame) -> DataFrame:
-    """:func:`cursors.commit_cursors` keeping ``updated_at`` of unmoved cursors."""
-    moved = cur.commit_cursors(cursors, newest)
-    old = cursors.select("station_id", F.col("last_observed_at").alias("_old"), "updated_at")
-    return (moved.join(old, "station_id", "left")
-            .select("station_id", "last_observed_at",
-                    F.when(F.col("_old").eqNullSafe(F.col("last_observed_at")),
-                           F.col("updated_at")).otherwise(F.current_timestamp())
-                    .alias("updated_at")))
+def cursor_moves(cursors: DataFrame, newest: DataFrame) -> DataFrame:
+    """The cursors that a load moves: none goes back or stays where it is.
+
+    ``newest`` has a loaded station's ``station_id`` and ``newest_observation``.
+    """
+    old = cursors.select("station_id", cur.cursor_instant("last_observed_at").alias("_old"))
+    return (newest.join(old, "station_id", "left")
+            .where(F.col("_old").isNull() | (F.col("_old") < F.col("newest_observation")))
+            .select("station_id", format_iso_utc("newest_observation").alias("last_observed_at"),
+                    F.current_timestamp().alias("updated_at")))
 
 
 def stage_run(wh: Warehouse, responses: DataFrame, run_id: int, run_start: str,
@@ -125,22 +125,17 @@ def stage_run(wh: Warehouse, responses: DataFrame, run_id: int, run_start: str,
     """
     run_responses = responses.where(F.col("run_id") == F.lit(run_id))
     keep = ["response_id", "station_id"]
-    classified = docs.classify(run_responses, keep).persist()
-    try:
+    with wh.staged(docs.classify(run_responses, keep)) as classified:
         wh.write_quarantine(docs.rejects(classified, keep), "observations", run_id)
         plan = plan_for_run(run_responses, wh.cursors(), run_start)
-        staged = staged_rows(docs.valid(classified), plan, batch_id).persist()
-        n = staged.count()
-        if n:
-            (staged.sortWithinPartitions("instant").drop("instant")
-             .write.mode("overwrite").option("compression", "snappy")
-             .parquet(wh.staging_path(run_id)))
-        staged.unpersist()
-    finally:
-        classified.unpersist()
-    back = wh.spark.read.schema(STAGED_READINGS).parquet(wh.staging_path(run_id)) \
-        if n else wh.spark.createDataFrame([], STAGED_READINGS)
-    return back, n
+        staged = staged_rows(docs.valid(classified), plan, batch_id)
+        if staged.isEmpty():
+            return wh.spark.createDataFrame([], STAGED_READINGS), 0
+        (staged.sortWithinPartitions("instant").drop("instant")
+         .write.mode("overwrite").option("compression", "snappy")
+         .parquet(wh.staging_path(run_id)))
+    back = wh.spark.read.schema(STAGED_READINGS).parquet(wh.staging_path(run_id))
+    return back, back.count()
 
 
 def staged_summary(staged: DataFrame) -> DataFrame:
@@ -154,18 +149,15 @@ def ingest_run(wh: Warehouse, responses: DataFrame, runs: DataFrame,
                run_id: int) -> RunResult:
     """Run the observation ingest for one run against the warehouse."""
     run_start = run_start_of(runs, run_id)
-    _, last_batch = wh.commit_state()
-    batch_id = (last_batch or 0) + 1
+    batch_id = wh.new_batch()
     staged, n = stage_run(wh, responses, run_id, run_start, batch_id)
     if n == 0:
-        wh.write_cursors(wh.cursors(), run_id, last_batch)
+        wh.move_cursors(None, run_id, wh.commit_state()[1])
         return RunResult(run_id, None, 0)
-    loaded = conform(staged)
-    wh.announce_batches(batch_id, batch_id)
-    wh.write_batch(loaded, batch_id)
+    wh.write_batch(conform(staged), batch_id)
     newest = (wh.batch(batch_id).groupBy("station_id")
               .agg(F.max("observation_timestamp").alias("newest_observation")))
-    wh.write_cursors(commit_with_times(wh.cursors(), newest), run_id, batch_id)
+    wh.move_cursors(cursor_moves(wh.cursors(), newest), run_id, batch_id)
     return RunResult(run_id, batch_id, n)
 
 
@@ -228,110 +220,76 @@ def sequence_decisions(requested: DataFrame, newest: DataFrame, cursors: DataFra
     return per_station.select("station_id", F.inline(folded["out"]))
 
 
-def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
+def load_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) -> set[int]:
     """Catch up over every landed run not committed yet, in start order.
 
-    All remaining runs are decided in one pass (:func:`sequence_decisions`)
-    from the committed cursors; every landed body is parsed once.  Rejects
-    of all runs are quarantined and every loading run's rows are written as
-    its own batch in one job; then, run by run in start order, a cursor
-    version is committed, so each run's cursors follow its load.  Runs whose
-    cursor version exists (an earlier, interrupted sequence) are not
-    repeated.  Returns every row the sequence appended with its run.
+    Every landed body is parsed once, to shared storage.  All remaining runs are
+    decided in one pass (:func:`sequence_decisions`) from the committed cursors.
+    Rejects of all runs are quarantined and every loading run's rows are written
+    as its own batch in one job; then, run by run in start order, the batch and the
+    cursors that it moved are committed.  Runs that are committed already, as
+    after an interrupted sequence, are not repeated.  Returns the ids of all runs in the sequence.
     """
     spark = wh.spark
     order = ordered_runs(runs, only=responses)
     committed = {run for _, run, _ in wh.cursor_versions() if run is not None}
     remaining = [(rid, start) for rid, start in order if rid not in committed]
     if remaining:
-        _, last_batch = wh.commit_state()
-        last_batch = last_batch or 0
         calendar = spark.createDataFrame(
             [(rid, start, i) for i, (rid, start) in enumerate(remaining)],
             "run_id long, run_start string, seq int").select(
             "run_id", parse_iso_instant("run_start").alias("run_at"), "seq")
         todo = responses.join(F.broadcast(calendar.select("run_id")), "run_id", "left_semi")
-        keep = ["response_id", "station_id", "run_id"]
-        classified = docs.classify(todo, keep).persist()
-        try:
-            wh.write_quarantine_runs(docs.rejects(classified, keep), "observations")
-            valid = docs.valid(classified)
-            newest = valid.groupBy("station_id", "run_id").agg(
-                F.max("instant").alias("newest"))
-            requested = todo.select("station_id", "run_id").distinct()
-            decisions = sequence_decisions(requested, newest, wh.cursors(), calendar).persist()
-            loading = sorted(r.seq for r in decisions.where("loads").select("seq")
-                             .distinct().collect())
-            batch_of = {seq: last_batch + i + 1 for i, seq in enumerate(loading)}
-            if loading:
-                batches = spark.createDataFrame(list(batch_of.items()),
-                                                "seq int, batch_id long")
-                starts = (decisions.where("loads")
-                          .join(F.broadcast(batches), "seq")
-                          .select("station_id", "run_id", "start", "batch_id"))
-                values = docs.feature_values(rounded=True)
-                rows = (valid.join(starts, ["station_id", "run_id"], "inner")
-                        .where(F.col("instant") >= F.col("start"))
-                        .select("batch_id", "station_id", *values[:2],
-                                F.col("instant").alias("observation_timestamp"),
-                                *values[2:]))
-                wh.announce_batches(last_batch + 1, last_batch + len(loading))
-                wh.write_observations(rows)
-            _commit_sequence_cursors(wh, decisions, remaining, batch_of, last_batch)
-            decisions.unpersist()
-        finally:
-            classified.unpersist()
-    in_sequence = {rid for rid, _ in order}
-    pairs, previous = [], None
-    for _, run, batch in wh.cursor_versions():
-        if run in in_sequence and batch is not None and batch != previous:
-            pairs.append((run, batch))
-        previous = batch
-    mapping = spark.createDataFrame(pairs, "run_id long, batch_id long")
-    rows = wh.own_observations() if pairs else wh.observations().limit(0)
-    return (rows.join(F.broadcast(mapping), "batch_id", "inner")
-            .select("run_id", *LOADED_COLUMNS))
-
-
-def _commit_sequence_cursors(wh: Warehouse, decisions: DataFrame, remaining, batch_of,
-                             last_batch: int) -> None:
-    """One cursor version per run, in start order, each after all loads.
-
-    The version after run k is the stored cursors with every station that
-    loaded in runs up to k moved to its cursor after its latest such run.
-    All versions are computed in one pass (a running maximum per station
-    over the run order, which the cursors' monotony makes the latest move)
-    and written in one job; they are then marked committed in run order.
-    """
-    n = len(remaining)
-    base = wh.cursors()
-    moves = decisions.where("loads").select("station_id", "seq", "cursor_after")
-    stations = base.select("station_id").unionByName(moves.select("station_id")).distinct()
-    grid = stations.select("station_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-                           .alias("seq"))
-    events = grid.withColumn("cursor_after", F.lit(None).cast("timestamp_ntz")).withColumn(
-        "_grid", F.lit(True)).unionByName(moves.withColumn("_grid", F.lit(False)))
-    upto = Window.partitionBy("station_id").orderBy("seq", "_grid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    newest = (events.withColumn("newest_observation", F.max("cursor_after").over(upto))
-              .where("_grid").select("station_id", "seq", "newest_observation"))
-    old = base.select("station_id", "last_observed_at", "updated_at")
-    cur_at = cur.cursor_instant("last_observed_at")
-    moved = F.col("newest_observation").isNotNull() & (
-        cur_at.isNull() | (cur_at < F.col("newest_observation")))
-    versions = (newest.join(old, "station_id", "left")
-                .select("station_id", "seq",
-                        F.when(moved, format_iso_utc("newest_observation"))
-                        .otherwise(F.col("last_observed_at")).alias("last_observed_at"),
-                        F.when(moved, F.current_timestamp()).otherwise(F.col("updated_at"))
-                        .alias("updated_at"))
-                .where(F.col("newest_observation").isNotNull()
-                       | F.col("updated_at").isNotNull()
-                       | F.col("last_observed_at").isNotNull()))
-    marks = [(seq, run_id, max([b for s_, b in batch_of.items() if s_ <= seq],
-                               default=last_batch))
-             for seq, (run_id, _) in enumerate(remaining)]
-    wh.write_cursor_versions(versions, marks)
+        keep = ["response_id", "station_id", "run_id", "fetched_at"]
+        with wh.staged(docs.classify(todo, keep)) as classified:
+            _load_sequence(wh, todo, classified, calendar, remaining)
+    return {run_id for run_id, _ in order}
+
+
+def ingest_run_sequence(wh: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`load_run_sequence`; returns every row that its runs appended, with the run."""
+    wanted = load_run_sequence(wh, responses, runs)
+    batches = wh.run_batches().where(F.col("run_id").isin(*wanted))
+    rows = wh.own_observations() if table_exists(wh.spark, wh.obs_path) else wh.observations()
+    return rows.join(F.broadcast(batches), "batch_id").select("run_id", *LOADED_COLUMNS)
+
+
+def _load_sequence(wh: Warehouse, todo: DataFrame, classified: DataFrame, calendar: DataFrame,
+                   remaining: list[tuple[int, str]]) -> None:
+    """Load the runs of a sequence from their parsed features and commit them in order."""
+    wh.write_quarantine_runs(docs.rejects(classified, ["response_id", "station_id", "run_id"]),
+                             "observations")
+    valid = docs.valid(classified)
+    newest = valid.groupBy("station_id", "run_id").agg(F.max("instant").alias("newest"))
+    requested = todo.select("station_id", "run_id").distinct()
+    with wh.staged(sequence_decisions(requested, newest, wh.cursors(), calendar)
+                   .where("loads")) as loads:
+        last_batch = wh.commit_state()[1]
+        loading = sorted(r.seq for r in loads.select("seq").distinct().collect())
+        batch_of = {seq: wh.new_batch() for seq in loading}
+        if loading:
+            batches = wh.spark.createDataFrame(list(batch_of.items()), "seq int, batch_id long")
+            starts = (loads.join(F.broadcast(batches), "seq")
+                      .select("station_id", "run_id", "start", "batch_id"))
+            values = docs.feature_values(rounded=True)
+            wh.write_observations(
+                valid.join(starts, ["station_id", "run_id"], "inner")
+                .where(F.col("instant") >= F.col("start"))
+                .select("batch_id", "station_id", *values[:2],
+                        F.col("instant").alias("observation_timestamp"), *values[2:],
+                        *ORIGIN.names))
+        marks, batch = [], last_batch
+        for seq, (run_id, _) in enumerate(remaining):
+            batch = batch_of.get(seq, batch)
+            marks.append((seq, run_id, batch))
+        commit_sequence(wh, loads, marks)
+
+
+def commit_sequence(wh: Warehouse, loads: DataFrame, marks) -> None:
+    """Commit every run with the cursors that it moved, in start order, after all loads."""
+    wh.move_cursors_of_runs(
+        loads.select("station_id", "seq", F.current_timestamp().alias("updated_at"),
+                     format_iso_utc("cursor_after").alias("last_observed_at")), marks)
 
 
 def run_station_outcomes(responses: DataFrame, cursors: DataFrame, runs: DataFrame,
@@ -369,9 +327,7 @@ def stage_observation_batch(wh: Warehouse, responses: DataFrame, runs: DataFrame
     The side output, rows and newest instant per station, is written next
     to the staged batch (``staging_summary/run_id=<run>``).
     """
-    _, last_batch = wh.commit_state()
-    staged, n = stage_run(wh, responses, run_id, run_start_of(runs, run_id),
-                          (last_batch or 0) + 1)
+    staged, n = stage_run(wh, responses, run_id, run_start_of(runs, run_id), wh.new_batch())
     if n:
         (staged_summary(staged).write.mode("overwrite")
          .parquet(f"{wh.root}/staging_summary/run_id={run_id}"))
@@ -404,16 +360,15 @@ def backfill_missing_readings(wh: Warehouse, responses: DataFrame) -> DataFrame:
               .agg(latest))
     loaded = wh.observations().select("station_id", "observation_timestamp")
     missing = landed.join(loaded, ["station_id", "observation_timestamp"], "left_anti")
-    batch_id = (wh.commit_state()[1] or 0) + 1
+    batch_id = wh.new_batch()
     path = f"{wh.root}/backfill/batch_id={batch_id}"
     missing.select("station_id", "observation_timestamp", *[
         F.col("row")[c].alias(c) for c in BACKFILLED.names[2:]]).write.mode(
         "overwrite").parquet(path)
     rows = wh.spark.read.schema(BACKFILLED).parquet(path)
     if not rows.isEmpty():
-        wh.announce_batches(batch_id, batch_id)
         wh.write_batch(rows, batch_id)
-        wh.write_cursors(wh.cursors(), None, batch_id)
+        wh.move_cursors(None, None, batch_id)
     return rows.select(*BACKFILLED.names)
 
 

@@ -44,6 +44,22 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     fs.create(marker, True).close()
 
 
+def create_new(spark: SparkSession, file: str) -> bool:
+    """Create an empty file; False when there is one, so that one caller alone succeeds."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path.getParent())
+    return fs.createNewFile(path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern, in one listing call."""
     jvm = spark.sparkContext._jvm

@@ -9,11 +9,15 @@ Layout under ``root``:
   most of every batch without a folder per day (a batch holds mostly one
   day plus a few late readings, and a day folder per late reading would
   mean many tiny files).
-* ``cursors/version=<n>-r<run>-b<batch>/``  complete cursor snapshots.  A
-  version counts only once Spark's ``_SUCCESS`` marker is there, i.e. the
-  write committed.  The folder name records the run that wrote it and the
-  highest batch id committed so far, which is how a rerun after a crash
-  finds the batch id to reuse and the runs still to do, from one listing.
+* ``loads/<thousands>/<batch>``  the numbers given out so far.  Streams and
+  runs draw their batch ids here, so a later load always has a higher one.
+* ``streamed/<stream>/<micro-batch>=<batch>``  finished micro-batches.
+* ``cursors/version=<n>-r<run>-b<batch>/``  the cursors that a run moved.  A
+  version counts only once its ``_SUCCESS`` marker is there.  The folder
+  name records the run and its batch, or that of the run before if it loaded
+  nothing, so one listing tells which runs and batches are complete.
+* ``cursor_snapshots/upto=<n>/``  all cursors after version n, written now and
+  then, so that reading the store never takes more than a few versions.
 * ``stations/version=<n>/``  complete station-table snapshots, same rule.
 * ``quarantine.parquet/source=<s>/run_id=<r>/``  refused responses per run.
 * ``station_rejects.parquet/run_id=<r>/``  refused station documents per run.
@@ -21,18 +25,25 @@ Layout under ``root``:
 * ``attached.parquet``  the path of an existing weather_obs taken over
   read-only (see :meth:`Warehouse.adopt`).
 
-There is one writer at a time, as for any scheduled ingest; readers may see
-a batch that is being written but never a half-written cursor version.
+Several streams and one scheduled ingest may write at a time.  A batch that
+was numbered here shows up once its load is complete: a stopped load leaves no
+visible rows, and its repetition draws a new number.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationwise.schemas import CURSORS, STATIONS, WEATHER_OBS
 from stationwise.sources.tables import (
+    create_new,
+    delete_folder,
     glob_paths,
     list_children,
     mark_done,
@@ -64,6 +75,16 @@ def _parse_version(name: str) -> tuple[int, int | None, int | None]:
     return int(number), (int(run[1:]) if run[1:] else None), (int(batch[1:]) if batch[1:] else None)
 
 
+# Where a loaded reading came from, kept beside the table's columns.
+ORIGIN = T.StructType([
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("response_id", T.LongType()),
+    T.StructField("feature_index", T.IntegerType()),
+])
+_NUMBERS_TOGETHER = 1000
+SNAPSHOT_AFTER = 50  # cursor versions
+
+
 def _cursor_rows(cursors: DataFrame) -> DataFrame:
     cols = ["station_id", "last_observed_at",
             F.coalesce(F.col("updated_at"), F.current_timestamp()).alias("updated_at")]
@@ -72,6 +93,10 @@ def _cursor_rows(cursors: DataFrame) -> DataFrame:
     return cursors.select(*cols)
 
 
+def _stored_columns(rows: DataFrame) -> list[str]:
+    return [*WEATHER_OBS.names, *[c for c in ORIGIN.names if c in rows.columns]]
+
+
 class Warehouse:
     """Paths and read/write rules of the managed tables under ``root``."""
 
@@ -119,17 +144,20 @@ class Warehouse:
         base_path = self.attached()
         if base_path is None:
             return own if own is not None else self.spark.createDataFrame([], OBS_STORED)
-        base = self.spark.read.schema(OBS_STORED).parquet(base_path)
-        rewritten = self.managed_batches()
-        if rewritten:
-            base = base.where(~F.col("batch_id").isin(*rewritten))
+        base = self._without(self.spark.read.schema(OBS_STORED).parquet(base_path),
+                             self.managed_batches())
         return base if own is None else base.unionByName(own)
 
-    def own_observations(self) -> DataFrame:
+    def _without(self, rows: DataFrame, batches: list[int]) -> DataFrame:
+        if not batches:
+            return rows
+        hidden = self.spark.createDataFrame([(b,) for b in batches], "batch_id long")
+        return rows.join(hidden, "batch_id", "left_anti").select(*rows.columns)
+
+    def own_observations(self, schema: T.StructType = OBS_STORED) -> DataFrame:
         """The batches written here, without those of a load that never finished."""
-        own = self.spark.read.schema(OBS_STORED).parquet(self.obs_path)
-        open_ = self.unfinished_batches()
-        return own.where(~F.col("batch_id").isin(*open_)) if open_ else own
+        return self._without(self.spark.read.schema(schema).parquet(self.obs_path),
+                             self.unfinished_batches())
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch as written, read from its folder alone."""
@@ -137,22 +165,40 @@ class Warehouse:
             [f for f in OBS_STORED.fields if f.name != "batch_id"])).parquet(
             f"{self.obs_path}/batch_id={batch_id}")
 
-    def announce_batches(self, first: int, last: int) -> None:
-        """Note that these batches count only once a cursor version records them."""
-        mark_done(self.spark, f"{self.root}/announced/batches={first}-{last}")
+    # --- load numbers --------------------------------------------------------
+    def new_batch(self) -> int:
+        """The next load's batch id, higher than any given out or taken over before."""
+        blocks = list_children(self.spark, f"{self.root}/loads")
+        newest = list_children(self.spark, f"{self.root}/loads/{blocks[-1]}") if blocks else []
+        number = max([self.commit_state()[1] or 0, *map(int, newest)]) + 1
+        while not create_new(self.spark, self._number_path(number)):
+            number += 1
+        return number
 
-    def unfinished_batches(self) -> list[int]:
-        """Announced batches written after the last commit; the next loads replace them."""
-        last = self.commit_state()[1] or 0
-        spans = [tuple(map(int, p.rsplit("=", 1)[1].split("/")[0].split("-")))
-                 for p in glob_paths(self.spark, f"{self.root}/announced/batches=*/_SUCCESS")]
-        spans = [s for s in spans if s[1] > last]
-        return [b for b in (self.managed_batches() if spans else [])
-                if b > last and any(a <= b <= z for a, z in spans)]
+    def _number_path(self, number: int) -> str:
+        return f"{self.root}/loads/{number // _NUMBERS_TOGETHER:09d}/{number:012d}"
+
+    def streamed_batch(self, stream: str, micro_batch: int) -> int | None:
+        """Batch id under which a stream's micro-batch was loaded before, if it was."""
+        found = glob_paths(self.spark, f"{self.root}/streamed/{stream}/{micro_batch}=*")
+        return int(found[0].rsplit("=", 1)[1]) if found else None
 
+    def finish_streamed(self, stream: str, micro_batch: int, batch_id: int) -> None:
+        create_new(self.spark, f"{self.root}/streamed/{stream}/{micro_batch}={batch_id}")
+
+    def unfinished_batches(self) -> list[int]:
+        """Numbered batches whose load has not been completed."""
+        numbered = {int(p.rsplit("/", 1)[1])
+                    for p in glob_paths(self.spark, f"{self.root}/loads/*/*")}
+        done = {batch for _, _, batch in self.cursor_versions()}
+        done |= {int(p.rsplit("=", 1)[1])
+                 for p in glob_paths(self.spark, f"{self.root}/streamed/*/*")}
+        return [b for b in self.managed_batches() if b in numbered and b not in done]
+
+    # --- writing observations ------------------------------------------------
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write (or rewrite) one batch, rows sorted by time within files."""
-        out = (rows.select(*[c for c in WEATHER_OBS.names if c != "batch_id"])
+        out = (rows.select(*[c for c in _stored_columns(rows) if c != "batch_id"])
                .sortWithinPartitions("observation_timestamp"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .option("compression", "snappy")
@@ -165,7 +211,7 @@ class Warehouse:
         are range-partitioned on (batch, time), so a large batch spreads over
         several tasks and every file holds a narrow time range.
         """
-        out = (rows.select(*WEATHER_OBS.names)
+        out = (rows.select(*_stored_columns(rows))
                .repartitionByRange("batch_id", "observation_timestamp")
                .sortWithinPartitions("batch_id", "observation_timestamp"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -196,50 +242,79 @@ class Warehouse:
         return self._versions("cursors")
 
     def cursors(self) -> DataFrame:
-        """The cursor store: the latest committed snapshot."""
-        path = self._latest("cursors")
-        if path is None:
+        """The cursor store: every station's latest move, from the last snapshot on."""
+        start, snapshot = self._cursor_snapshot()
+        rows = [] if snapshot is None else [snapshot.withColumn("version", F.lit(""))]
+        moves = [f"{self.root}/cursors/{_version_name(*v)}" for v in self.cursor_versions()
+                 if v[0] > start]
+        if moves:
+            rows.append(self.spark.read.schema(T.StructType(
+                [*CURSORS.fields, T.StructField("version", T.StringType())]))
+                .option("basePath", f"{self.root}/cursors").parquet(*moves))
+        if not rows:
             return self.spark.createDataFrame([], CURSORS)
-        return self.spark.read.schema(CURSORS).parquet(path)
+        every = rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+        latest = F.max_by(F.struct("last_observed_at", "updated_at"), "version").alias("last")
+        return every.groupBy("station_id").agg(latest).select("station_id", "last.*")
+
+    def _cursor_snapshot(self) -> tuple[int, DataFrame | None]:
+        """The version after which the newest snapshot was taken, and its rows."""
+        done = glob_paths(self.spark, f"{self.root}/cursor_snapshots/upto=*/_SUCCESS")
+        if not done:
+            return 0, None
+        folder = done[-1].rsplit("/", 1)[0]
+        return int(folder.rsplit("=", 1)[1]), self.spark.read.schema(CURSORS).parquet(folder)
+
+    def _snapshot_cursors(self) -> None:
+        newest = self.cursor_versions()[-1][0]
+        if newest - self._cursor_snapshot()[0] >= SNAPSHOT_AFTER:
+            self.cursors().write.mode("overwrite").parquet(
+                f"{self.root}/cursor_snapshots/upto={newest:08d}")
+
+    def run_batches(self) -> DataFrame:
+        """The run that loaded each batch: run_id and batch_id."""
+        pairs, previous = [], None
+        for _, run, batch in self.cursor_versions():
+            if run is not None and batch is not None and batch != previous:
+                pairs.append((run, batch))
+            previous = batch
+        return self.spark.createDataFrame(pairs, "run_id long, batch_id long")
 
     def commit_state(self) -> tuple[int | None, int | None]:
         """(run id, highest batch id) recorded by the latest committed cursor version."""
         versions = self._versions("cursors")
         return versions[-1][1:] if versions else (None, None)
 
-    def write_cursors(self, cursors: DataFrame, run_id: int | None,
-                      last_batch_id: int | None) -> None:
-        """Commit a new cursor version; it counts once the write has committed.
-
-        The version's folder name records the run that wrote it and the
-        highest batch id committed so far.
-        """
-        name = _version_name(self._next_number("cursors"), run_id, last_batch_id)
-        (_cursor_rows(cursors).write.mode("errorifexists")
-         .parquet(f"{self.root}/cursors/{name}"))
-
-    def write_cursor_versions(self, versions: DataFrame,
-                              marks: list[tuple[int, int | None, int | None]]) -> None:
-        """Commit several cursor versions, written in one job.
-
-        ``versions`` holds the snapshots with a ``seq`` column (0, 1, ...);
-        ``marks`` gives (seq, run id, highest batch id) per snapshot, in
-        commit order.  All files are written first; each version then counts
-        once its ``_SUCCESS`` marker is created, in order, so a stop part way
-        leaves a prefix of the versions committed.
+    def move_cursors(self, moves: DataFrame | None, run_id: int | None,
+                     batch_id: int | None) -> None:
+        """Commit a run's batch together with the cursors that it moves, if any."""
+        name = _version_name(self._next_number("cursors"), run_id, batch_id)
+        if moves is None:
+            mark_done(self.spark, f"{self.root}/cursors/{name}")
+        else:
+            (_cursor_rows(moves).write.mode("errorifexists")
+             .parquet(f"{self.root}/cursors/{name}"))
+        self._snapshot_cursors()
+
+    def move_cursors_of_runs(self, moves: DataFrame,
+                             marks: list[tuple[int, int | None, int | None]]) -> None:
+        """Commit several runs' cursor moves, written in one job.
+
+        ``moves`` has a ``seq`` column (0, 1, ...); ``marks`` gives (seq, run id,
+        batch id) of every run, in commit order.  All files are written first;
+        each version then counts once its ``_SUCCESS`` marker is created, in
+        order, so a stop part way leaves a prefix of the runs committed.
         """
         first = self._next_number("cursors")
         names = {seq: _version_name(first + seq, run, batch) for seq, run, batch in marks}
-        folder = F.element_at(
-            F.array(*[F.lit(names[seq].split("=", 1)[1]) for seq in sorted(names)]),
-            F.col("seq") + 1)
-        out = (_cursor_rows(versions).withColumn("version", folder)
-               .where(F.col("version").isNotNull()))
-        (out.repartition("version").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
-         .parquet(f"{self.root}/cursors"))
+        folders = self.spark.createDataFrame(
+            [(seq, name.split("=", 1)[1]) for seq, name in names.items()], "seq int, version string")
+        (_cursor_rows(moves).join(folders, "seq").drop("seq")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(f"{self.root}/cursors"))
         for seq, _, _ in marks:
             mark_done(self.spark, f"{self.root}/cursors/{names[seq]}")
+        self._snapshot_cursors()
 
     def stations(self) -> DataFrame:
         path = self._latest("stations")
@@ -270,6 +345,19 @@ class Warehouse:
             mark_done(self.spark, f"{self.root}/stations/{name}")
 
     # --- quarantine and staging ----------------------------------------------
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Rows written to shared storage while they are in use.
+
+        A lost executor then costs no second pass over their source.
+        """
+        path = f"{self.root}/staging/rows-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            delete_folder(self.spark, path)
+
     def write_quarantine(self, rejects: DataFrame, source: str, run_id: int) -> None:
         """Keep refused input aside; rewriting a run replaces its rejects."""
         out = rejects.select(
@@ -315,9 +403,8 @@ class Warehouse:
                                         "path string")
              .coalesce(1).write.mode("errorifexists").parquet(self._attached_path))
             self._base = None
-        # Stream batches have ids from 2 ** 32 on, which this count leaves alone.
-        last_batch = obs.where(F.col("batch_id") < 1 << 32).agg(F.max("batch_id")).first()[0]
-        self.write_cursors(read_table(self.spark, tables_dir, "cursors"), None, last_batch)
+        last_batch = obs.agg(F.max("batch_id")).first()[0]
+        self.move_cursors(read_table(self.spark, tables_dir, "cursors"), None, last_batch)
         self.write_stations(read_table(self.spark, tables_dir, "stations"))
 
     @property

@@ -2,13 +2,11 @@
 
 Every micro-batch is parsed once; refused responses and features go to the
 quarantine table and valid features are appended to ``weather_obs`` as a
-batch of its own.  Its id joins a number drawn from the stream's checkpoint
-with the micro-batch's, far above the ids that cursor ingests count, so no
-load replaces another's rows.  Both writes replace what the same
-micro-batch wrote before, so a micro-batch replayed after a failure
-replaces itself instead of adding rows twice.  Unlike the cursor-based
-ingest there is no start filter: every valid feature of every response is
-loaded, however old, so late readings are accepted.
+batch of its own.  Its id comes from the numbers that all loads share, so
+whatever is loaded later has a higher one.  A micro-batch that is replayed
+after a failure replaces what it wrote before instead of adding rows twice.
+Unlike the cursor-based ingest there is no start filter: every valid feature
+of every response is loaded, however old, so late readings are accepted.
 """
 
 from __future__ import annotations
@@ -22,26 +20,21 @@ from stationwise.functions.timestamps import parse_iso_instant
 from stationwise.operators import documents as docs
 from stationwise.plans.documents import FEATURES_CTE as _FEATURES_CTE
 from stationwise.plans.documents import QUARANTINE_BAD_OBSERVATIONS_SQL
-from stationwise.sources.warehouse import Warehouse
+from stationwise.sources.warehouse import ORIGIN, Warehouse
 
-KEEP = ["response_id", "station_id"]
-
-
-def stream_batch_id(checkpoint: str, micro_batch: int) -> int:
-    """Batch id of a stream's micro-batch: the same after a restart, unlike any other's."""
-    drawn = int.from_bytes(hashlib.sha256(checkpoint.rstrip("/").encode()).digest()[:4], "big")
-    return ((drawn >> 2) + 1 << 32) + micro_batch
+STREAMED = "stream-"  # begins the quarantine's source name of every stream
+KEEP = ["response_id", "station_id", "fetched_at"]
 
 
 def _write_micro_batch(wh: Warehouse, checkpoint: str):
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, micro_batch: int) -> None:
-        epoch_id = stream_batch_id(checkpoint, micro_batch)
-        classified = docs.classify(batch, KEEP).persist()
-        try:
-            wh.write_quarantine(docs.rejects(classified, KEEP), "observations", epoch_id)
-            wh.write_batch(docs.load_rows(docs.valid(classified)), epoch_id)
-        finally:
-            classified.unpersist()
+        batch_id = wh.streamed_batch(stream, micro_batch) or wh.new_batch()
+        with wh.staged(docs.classify(batch, KEEP)) as classified:
+            wh.write_quarantine(docs.rejects(classified, KEEP), STREAMED + stream, micro_batch)
+            wh.write_batch(docs.load_rows(docs.valid(classified), ORIGIN.names), batch_id)
+        wh.finish_streamed(stream, micro_batch, batch_id)
     return write
 
 

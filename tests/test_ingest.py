@@ -59,15 +59,14 @@ def test_rerun_after_stop_before_cursor_commit(spark, scratch_dir):
     run_id = ingest.ordered_runs(runs, only=responses)[-1][0]
     wh = _fresh(spark, folder, scratch_dir)
     before = wh.observations().count()
-    _, last_batch = wh.commit_state()
     # Simulate a stop after the load: stage and load, but do not commit cursors.
-    staged, n = ingest.stage_run(wh, responses, run_id, ingest.run_start_of(runs, run_id),
-                                 last_batch + 1)
-    wh.write_batch(ingest.conform(staged), last_batch + 1)
-    assert wh.observations().count() == before + n
-    # The rerun reuses the batch id and replaces the partial batch.
+    stopped = wh.new_batch()
+    staged, n = ingest.stage_run(wh, responses, run_id, ingest.run_start_of(runs, run_id), stopped)
+    wh.write_batch(ingest.conform(staged), stopped)
+    assert n and wh.observations().count() == before
+    # The rerun loads the same rows under a higher number; the partial batch stays hidden.
     result = ingest.ingest_run(wh, responses, runs, run_id)
-    assert result.batch_id == last_batch + 1
+    assert result.batch_id > stopped
     assert wh.observations().count() == before + n
     moved = {r.station_id: r.last_observed_at for r in wh.cursors().collect()}
     cursors = {r.station_id: r.last_observed_at

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import pytest
 from conftest import assert_same_rows, spark_rows, tables_dir
+from pyspark.sql import functions as F
 
 from stationwise.functions.measures import mean_of
 from stationwise.functions.timestamps import parse_iso_instant
 from stationwise.operators import documents
-from stationwise.plans import ingest
+from stationwise.plans import curation, ingest
 from stationwise.schemas import OBS_RESPONSES
 from stationwise.sources.landing import landed_stream
 from stationwise.sources.tables import read_table
@@ -44,6 +46,40 @@ def test_stream_and_cursor_loads_keep_each_others_rows(spark, landed, scratch_di
     assert wh.observations().count() == first.rows + streamed + last.rows
 
 
+def _responses(spark, rows):
+    """Responses made up for the test: (id, run, fetched minute, [(time, temperature), ...])."""
+    return spark.createDataFrame([
+        (k, run, "S", "2026-03-01T00:00:00+00:00", dt.datetime(2026, 3, 9, 0, minute), 200, json.dumps(
+            {"features": [{"geometry": {"coordinates": [1.0, 2.0]}, "properties": {
+                "timestamp": f"2026-03-0{day}T12:00:00+00:00", "temperature": {"value": value}}}
+                for day, value in readings]})) for k, run, minute, readings in rows], OBS_RESPONSES)
+
+
+def test_runs_correct_streamed_readings(spark, scratch_dir):
+    runs = spark.createDataFrame([(70, "2026-03-04T00:00:00+00:00"), (71, "2026-03-06T00:00:00+00:00")],
+                                 "run_id long, run_start string")
+    streamed = [_responses(spark, rows) for rows in (
+        [(1, 5, 30, [(1, 1.0), (2, 1.0), (3, 1.0)])],
+        [(2, 5, 20, [(1, 2.0), (1, 3.0)]), (3, 5, 40, [(5, 4.0), (5, 5.0), (2, 4.0)])])]
+    corrections = _responses(spark, [(10, 70, 1, [(2, 20.0), (3, 20.0)]), (11, 71, 0, [(5, 30.0)])])
+    path, wh = os.path.join(scratch_dir, "landing"), Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    numbers = []
+    for part in streamed:
+        part.coalesce(1).write.mode("append").parquet(path)
+        observations.drain(observations.ingest_stream(
+            landed_stream(spark, path, OBS_RESPONSES), wh, os.path.join(scratch_dir, "checkpoint")))
+        numbers.append(wh.observations().agg(F.max("batch_id")).first()[0])
+    ingest.load_run_sequence(wh, corrections, runs)
+    numbers.append(wh.observations().where("temperature = 20").agg(F.min("batch_id")).first()[0])
+    assert numbers == sorted(set(numbers))
+    want = {1: (1.0, None), 2: (20.0, 70), 3: (20.0, 70), 5: (30.0, 71)}
+    assert {r.observation_timestamp.day: (r.temperature, r.run_id)
+            for r in curation.latest_loads(wh).collect()} == want
+    assert {r.observation_timestamp.day: r.temperature for r in curation.curate_weather_obs(
+        wh.observations()).where("observation_timestamp > '2026-03-02'").collect()} == {
+        day: value for day, (value, _) in want.items() if day > 1}
+
+
 def test_catch_up_takes_runs_older_than_the_newest_committed(spark, landed, scratch_dir):
     responses, runs, order = landed
     one, all_ = (Warehouse(spark, os.path.join(scratch_dir, name)) for name in ("one", "all"))
@@ -59,7 +95,7 @@ def test_stopped_catch_up_shows_no_rows_and_leaves_none(spark, landed, scratch_d
     responses, runs, order = landed
     wh, clean = (Warehouse(spark, os.path.join(scratch_dir, name)) for name in ("wh", "clean"))
     with monkeypatch.context() as patch:
-        patch.setattr(ingest, "_commit_sequence_cursors", lambda *_: 1 / 0)
+        patch.setattr(ingest, "commit_sequence", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             ingest.ingest_run_sequence(wh, responses, runs)
     assert wh.managed_batches() and wh.observations().count() == 0

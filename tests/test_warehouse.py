@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from stationwise.schemas import WEATHER_OBS
+from stationwise.sources import warehouse
 from stationwise.sources.warehouse import Warehouse
 
 
@@ -58,8 +59,8 @@ def test_attached_table_is_hidden_by_rewritten_batches(spark, scratch_dir):
 def test_cursor_versions_record_run_and_batch(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     assert wh.commit_state() == (None, None)
-    wh.write_cursors(_cursors(spark, [("A", "null")]), None, 5)
-    wh.write_cursors(_cursors(spark, [("A", "2026-03-01T00:02:00+00:00")]), 41, 6)
+    wh.move_cursors(_cursors(spark, [("A", "null")]), None, 5)
+    wh.move_cursors(_cursors(spark, [("A", "2026-03-01T00:02:00+00:00")]), 41, 6)
     assert [r.last_observed_at for r in wh.cursors().collect()] == [
         "2026-03-01T00:02:00+00:00"]
     assert wh.cursor_versions() == [(1, None, 5), (2, 41, 6)]
@@ -69,6 +70,25 @@ def test_cursor_versions_record_run_and_batch(spark, scratch_dir):
     assert wh.commit_state() == (41, 6)
     seq = _cursors(spark, [("A", "x"), ("B", "y")]).withColumn("seq", F.lit(0)).unionByName(
         _cursors(spark, [("A", "z")]).withColumn("seq", F.lit(1)))
-    wh.write_cursor_versions(seq, [(0, 50, 7), (1, 51, 7)])
+    wh.move_cursors_of_runs(seq, [(0, 50, 7), (1, 51, 7)])
     assert wh.cursor_versions()[-2:] == [(3, 50, 7), (4, 51, 7)]
-    assert [r.last_observed_at for r in wh.cursors().collect()] == ["z"]
+    assert {r.station_id: r.last_observed_at for r in wh.cursors().collect()} == {"A": "z", "B": "y"}
+
+
+def test_cursor_snapshots_change_nothing(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "SNAPSHOT_AFTER", 3)
+    wh = Warehouse(spark, scratch_dir)
+    for k in range(5):
+        wh.move_cursors(_cursors(spark, [("A", f"a{k}"), (f"S{k}", f"s{k}")]), k, None)
+        wh.move_cursors(None, 100 + k, None)
+    assert len(os.listdir(os.path.join(scratch_dir, "cursor_snapshots"))) == 3
+    assert {r.station_id: r.last_observed_at for r in wh.cursors().collect()} == {
+        "A": "a4", **{f"S{k}": f"s{k}" for k in range(5)}}
+
+
+def test_loads_share_one_numbering(spark, scratch_dir):
+    wh, other = Warehouse(spark, scratch_dir), Warehouse(spark, scratch_dir)
+    assert [w.new_batch() for w in (wh, other, wh)] == [1, 2, 3]
+    wh.move_cursors(None, 7, 41)
+    assert other.new_batch() == 42
+    assert Warehouse(spark, scratch_dir).new_batch() == 43
