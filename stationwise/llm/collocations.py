@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationwise.llm.shared import stored
+from stationwise.llm.shared import bitmap, holds, stored
 from stationwise.llm.textblocks import flat, mix, prefix_sums, slices, span_hashes, unmix, words
 
 LEAST, LONGEST, KEPT = 30, 4, 2000
@@ -25,8 +25,6 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _SHARD_BYTES = 1 << 24  # text for each shard of the filters
 _HELD = 2_000_000  # phrases counted before a task hands on its filters
-_MOST_BITS = 1 << 29  # of the bitmap of frequent phrases
-_BUCKET = 1 << 15  # bits in each piece of a bitmap that Spark builds
 
 
 # --- filters -----------------------------------------------------------------------
@@ -134,11 +132,6 @@ def _words(part: pa.RecordBatch):
     return rows, mix(ids ^ _language_keys(part.column("lang"))[rows]), starts, ends, before, data
 
 
-def _holds(bitmap: np.ndarray, first: np.ndarray) -> np.ndarray:
-    place = first & np.uint64(8 * len(bitmap) - 1)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _count(batches, size: int, shard_bits: int, frequent):
     """Filters of the phrases of ``size`` words in a task's texts."""
     held, waiting = [], 0
@@ -164,7 +157,7 @@ def _count(batches, size: int, shard_bits: int, frequent):
             most = max(len(ids) - size + 1, 0)
             whole = (rows[:most] == rows[size - 1:]) & (before[:most] == before[size - 1:])
             if size > 1:
-                good = _holds(frequent.value, permute(
+                good = holds(frequent.value, permute(
                     [ids[k:len(ids) - size + 2 + k] for k in range(size - 1)])[0])
                 whole &= good[:most] & good[1:most + 1]
             at = np.flatnonzero(whole)
@@ -196,20 +189,6 @@ def _merge(table: pa.Table, shard_bits: int, least: int) -> pa.Table:
         "place": pa.array(columns[0].astype(np.int64)), "n": pa.array(counts[good])})
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bits at the places of all phrases, 32 for each phrase but never more than a fixed number."""
-    bits = min(max(phrases.count() * 32, _BUCKET).bit_length(), _MOST_BITS.bit_length() - 1)
-    place = F.col("place").bitwiseAND(F.lit((1 << bits) - 1))
-    pieces = (phrases.select(F.shiftright(place, 15).alias("piece"),
-                             place.bitwiseAND(F.lit(_BUCKET - 1)).alias("bit"))
-              .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    out = np.zeros((1 << bits) // 8, np.uint8)
-    for row in pieces.toLocalIterator():
-        out[row.piece * _BUCKET // 8:(row.piece + 1) * _BUCKET // 8] = np.frombuffer(
-            row.bits, np.uint8)
-    return out
-
-
 def _name(batches, frequent):
     """Language and text of frequent words, once a slice, and each language's number of words."""
     for batch in batches:
@@ -218,7 +197,7 @@ def _name(batches, frequent):
             langs, which = np.unique(np.asarray(part.column("lang"), object), return_inverse=True)
             sums = np.bincount(which[rows], minlength=len(langs))
             ids, first = np.unique(ids, return_index=True)
-            good = _holds(frequent.value, permute([ids])[0])
+            good = holds(frequent.value, permute([ids])[0])
             ids, first = ids[good], first[good]
             raw = data.tobytes()
             texts = [raw[a:b].decode().translate(_SMALL) for a, b in zip(
@@ -253,7 +232,7 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
             lambda table: _merge(table, shard_bits, least),
             "words array<long>, place long, n long")))
         if length < longest or length == 1:
-            frequent = spark.sparkContext.broadcast(_bitmap(levels[-1]))
+            frequent = spark.sparkContext.broadcast(bitmap(levels[-1], "place"))
         if length == 1:
             names = texts.mapInArrow(partial(_name, frequent=frequent),
                                      "lang string, id long, word string, n long")

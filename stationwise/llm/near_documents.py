@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.llm.shared import components, join_hot, stored
-from stationwise.llm.textblocks import mix, slices, word_hashes
+from stationwise.llm.shared import bitmap, components, holds, stored
+from stationwise.llm.textblocks import ids_of, mix, slices, word_hashes
 
 BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
@@ -63,17 +63,26 @@ def sketch(rows: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
     return out.reshape(count, COORDINATES)
 
 
+def _distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (row, hash) pairs in order of their rows."""
+    leading = (rows.astype(np.uint64) << np.uint64(64 - _DOC_BITS)) | (hashes >> np.uint64(_DOC_BITS))
+    order = np.argsort(leading)
+    leading, whole = leading[order], hashes[order]
+    new = np.diff(leading, prepend=~leading[:1]) != 0
+    if (whole[1:] != whole[:-1])[~new[1:]].any():  # hashes that differ in their last bits alone
+        order = np.lexsort((hashes, rows))
+        whole = hashes[order]
+        new = (np.diff(whole, prepend=~whole[:1]) != 0) | (np.diff(rows[order], prepend=-1) != 0)
+    return rows[order][new], whole[new]
+
+
 def _profiles(batches, length: int):
     """Per document: set size, a key that equal sets share, band hashes, short sketch."""
     for batch in batches:
         for part in slices(batch):
             count = part.num_rows
             rows, hashes = shingles(part.column("text"), length)
-            keys = np.sort((rows.astype(np.uint64) << np.uint64(64 - _DOC_BITS))
-                           | (hashes >> np.uint64(_DOC_BITS)))
-            keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-            rows = (keys >> np.uint64(64 - _DOC_BITS)).astype(np.int64)
-            hashes = mix(keys & np.uint64((1 << 64 - _DOC_BITS) - 1))
+            rows, hashes = _distinct(rows, hashes)
             cuts = np.searchsorted(rows, np.arange(count + 1))
             sums = np.zeros((2, len(rows) + 1), np.uint64)
             np.cumsum(hashes, out=sums[0, 1:])
@@ -92,8 +101,20 @@ def _profiles(batches, length: int):
                 ["doc_id", "n_shingles", "key_a", "key_b", "bands", "sketch"])
 
 
-def _sets(batches, length: int):
+def _fold(ids: np.ndarray) -> np.ndarray:
+    """Ids with their higher bits mixed into the lower ones, as :func:`_folded` does."""
+    ids = ids.astype(np.uint64)
+    return ids ^ (ids >> np.uint64(21)) ^ (ids >> np.uint64(42))
+
+
+def _folded(name: str) -> Column:
+    ids = F.col(name)
+    return ids.bitwiseXOR(F.shiftrightunsigned(ids, 21)).bitwiseXOR(F.shiftrightunsigned(ids, 42))
+
+
+def _sets(batches, length: int, wanted):
     for batch in batches:
+        batch = batch.filter(pa.array(holds(wanted.value, _fold(ids_of(batch.column("doc_id"))))))
         for part in slices(batch):
             rows, hashes = shingles(part.column("text"), length)
             cuts = np.searchsorted(rows, np.arange(part.num_rows + 1))
@@ -175,13 +196,17 @@ def near_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     banded = alone.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("center"),
                                                F.count("*").alias("n")).where("n > 1"))
-    members = stored(join_hot(banded, shared, "band", "doc_id"))
+    members = stored(banded.join(shared, "band"))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        """Shingle sets of the documents in ``wanted`` alone; their texts are read again."""
-        return stored(texts.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(
-            partial(_sets, length=length), "doc_id long, elements binary")
-            .dropDuplicates(["doc_id"]))
+        """Shingle sets of the documents in ``wanted`` and few others; texts are read again.
+
+        A bitmap of fixed size tells them, so that no text is shuffled.
+        """
+        ids = wanted.distinct().select(_folded("doc_id").alias("id"))
+        bits = documents.sparkSession.sparkContext.broadcast(bitmap(ids, "id"))
+        return stored(texts.mapInArrow(partial(_sets, length=length, wanted=bits),
+                                       "doc_id long, elements binary").dropDuplicates(["doc_id"]))
 
     # First, every member of a band meets the smallest one.
     pairs = members.where("doc_id <> center").select(
@@ -215,9 +240,8 @@ def near_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
         reached = stored(components(links.union(more)))
     classes = firsts.join(reached, F.col("first") == F.col("id"), "left").select(
         "key", F.coalesce("component_id", "first").alias("component_id"))
-    found = join_hot(profile.select("doc_id", "n_shingles",
-                                    F.when(F.col("n_shingles") > 0, F.col("key")).alias("key")),
-                     classes, "key", "doc_id", "left")
+    found = profile.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("key"))
+                           .alias("key")).join(classes, "key", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

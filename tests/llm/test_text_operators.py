@@ -98,6 +98,12 @@ def test_runs_merge_in_order():
         assert a[:common] == b[:common] and (common == len(a) or a[common] != b[common])
 
 
+def test_hashes_that_end_differently_are_two():
+    rows, hashes = np.array([0, 0, 0, 1, 1]), np.array([8, 9, 8, 8, 8], np.uint64)
+    got = near_documents._distinct(rows, hashes)
+    assert [x.tolist() for x in got] == [[0, 0, 1], [8, 9, 8]]
+
+
 @pytest.mark.parametrize("length", [2, 5])
 def test_near_documents_match_all_pairs(documents, empty, length):
     sets = []
