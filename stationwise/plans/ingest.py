@@ -549,13 +549,13 @@ def refresh_stations_all_runs(wh: Warehouse, station_docs: DataFrame,
 def fetch_run(spark: SparkSession, stations: DataFrame, cursors: DataFrame, run_id: int,
               run_start: str, base: str, transport, landing_path: str,
               concurrency: int | None = None, timeout: float = 30.0) -> DataFrame:
-    """Fetch one run's station documents and new observations, land them once.
+    """Fetch one run's station documents and new observations and land every answer.
 
     Starts come from the cursors exactly as the ingest computes them, so the
-    service is asked only for readings the ingest will keep.  Returns the
-    landing as read back, one row per request.
+    service is asked only for readings the ingest will keep.  Requests that fail
+    are repeated; a second call sends only those without a good answer.  Returns
+    the last answer to every request.
     """
     plan = cur.plan_starts(stations, cursors, run_start)
     requests = api.run_requests(stations, plan, base, run_id)
-    api.land(api.fetch(requests, transport, timeout, concurrency), landing_path)
-    return spark.read.schema(api.FETCHED_SCHEMA).parquet(landing_path)
+    return api.fetch_landed(requests, transport, landing_path, timeout, concurrency)

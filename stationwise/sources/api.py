@@ -6,9 +6,9 @@ station and cursor tables.  ``mapInPandas`` sends them from the executors,
 so the number of partitions of the request DataFrame bounds how many
 requests run at once.  Every answer, error statuses included, is landed
 once as Parquet with the time it arrived; the ingest then reads only the
-landed files.  Re-reading the landing instead of re-running the fetch
-matters because a repeated Spark action, or a retried task, would send the
-requests again.
+landed files.  The landing is also the record of what was asked: requests go
+out in parts, each landed before the next, and only those without a good answer
+there are sent again, after a failure of the service, a lost executor or a stop.
 
 The transport is any picklable callable
 ``(url, headers, timeout) -> (status, body)``, so tests and backfills can
@@ -24,10 +24,11 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.functions.urls import GEOJSON_ACCEPT, observations_url, station_url
+from stationwise.sources.tables import table_exists
 
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
@@ -37,6 +38,8 @@ FETCHED_SCHEMA = ("request_id string, station_id string, request_start string, "
 
 # Status of an answer that never arrived; the ingest refuses it like any error status.
 NO_ANSWER = 0
+ATTEMPTS = 5
+TOGETHER = 10_000
 
 
 class HttpTransport:
@@ -105,9 +108,43 @@ def run_requests(stations: DataFrame, plan: DataFrame, base: str, run_id: int) -
                                                    "kind", "station_id"))
 
 
-def land(fetched: DataFrame, path: str) -> None:
-    """Write fetched answers once; the ingest reads this landing."""
-    fetched.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def _to_repeat(status: Column) -> Column:
+    """Whether the same request may succeed later: no answer, too many requests, server errors."""
+    return (status == NO_ANSWER) | (status == 429) | (status >= 500)
+
+
+def fetch_landed(requests: DataFrame, transport: Transport, path: str, timeout: float = 30.0,
+                 concurrency: int | None = None, attempts: int = ATTEMPTS,
+                 together: int = TOGETHER) -> DataFrame:
+    """Send every request until it succeeds or has failed ``attempts`` times; land all answers.
+
+    Returns each request's last answer.  About ``together`` requests form a part that is landed
+    at once, so a lost executor repeats at most its share of one part.  Calling this again with
+    the same requests and ``path`` goes on where an earlier call has stopped.
+    """
+    spark = requests.sparkSession
+    parts = max(1, -(-requests.count() // together))
+    part_of = F.pmod(F.xxhash64("request_id"), F.lit(parts))
+    for attempt in range(attempts):
+        if attempt and _last_answers(spark, path).where(_to_repeat(F.col("http_status"))).isEmpty():
+            break
+        for part in range(parts):
+            folder = f"{path}/attempt={attempt}/part={part}"
+            if table_exists(spark, f"{folder}/_SUCCESS"):
+                continue
+            waiting = requests.where(part_of == part)
+            if attempt:
+                failed = _last_answers(spark, path).where(_to_repeat(F.col("http_status")))
+                waiting = waiting.join(failed.select("request_id"), "request_id", "left_semi")
+            (fetch(waiting, transport, timeout, concurrency).write.mode("overwrite")
+             .option("compression", "snappy").parquet(folder))
+    return _last_answers(spark, path)
+
+
+def _last_answers(spark: SparkSession, path: str) -> DataFrame:
+    landed = spark.read.schema(FETCHED_SCHEMA + ", attempt int").parquet(path)
+    last = landed.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
+    return landed.join(last, ["request_id", "attempt"], "left_semi").drop("attempt")
 
 
 def as_landed_tables(landed: DataFrame, run_id: int) -> tuple[DataFrame, DataFrame]:

@@ -57,6 +57,39 @@ def test_fetch_lands_every_answer(spark, scratch_dir):
     assert names == {"0112W": "Harbour Mast", "0999W": "Harbour Mast"}
 
 
+def test_only_open_requests_are_repeated(spark, scratch_dir):
+    calls = scratch_dir + "/calls"
+
+    def answer(url, headers, timeout):
+        """Succeeds at the request's own number of tries; each try leaves a line in a file."""
+        import os
+        os.makedirs(calls, exist_ok=True)
+        name, needed = url.rsplit("/", 1)[1].split("-")
+        with open(os.path.join(calls, name), "a+") as file:
+            file.write("x")
+            file.seek(0)
+            tries = len(file.read())
+        if name == "gone":
+            return 404, "{}"
+        if tries < int(needed):
+            if name == "b":
+                raise ConnectionError("reset")
+            return 503, "busy"
+        return 200, str(tries)
+
+    needed = {"a": 1, "b": 2, "c": 4, "never": 99, "gone": 1}
+    requests = spark.createDataFrame(
+        [(name, "S", None, f"https://wx.example.net/{name}-{n}", "x") for name, n in needed.items()],
+        "request_id string, station_id string, request_start string, url string, accept string")
+    for _ in range(2):  # the second call finds everything landed
+        last = api.fetch_landed(requests, answer, scratch_dir + "/landing", together=2)
+        assert {r.request_id: (r.http_status, r.body) for r in last.collect()} == {
+            "a": (200, "1"), "b": (200, "2"), "c": (200, "4"), "never": (503, "busy"),
+            "gone": (404, "{}")}
+        sent = {name: len(open(f"{calls}/{name}").read()) for name in needed}
+        assert sent == {"a": 1, "b": 2, "c": 4, "never": 5, "gone": 1}
+
+
 def test_network_error_is_landed_as_an_answer(spark):
     def broken(url, headers, timeout):
         if url.endswith("/down"):
