@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.plans import curation, documents, ingest, neighbours, quality, weekly
+from stationwise.plans import alerts, curation, documents, ingest, neighbours, quality, weekly
 from stationwise.session import working_dir
 from stationwise.schemas import OBS_RESPONSES, WEATHER_OBS
 from stationwise.sources.landing import landed_stream
@@ -191,8 +191,11 @@ def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every refused landed response and feature, with the reason."""
-    return documents.quarantine_bad_observations(_responses_to_parse(spark, tables_dir))
+    """Every refused landed response and feature, written to a quarantine table."""
+    path = working_dir(spark, "quarantine") + "/rejects.parquet"
+    rejects = documents.quarantine_bad_observations(_responses_to_parse(spark, tables_dir))
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +339,13 @@ def reset_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "ingest_runs"))
 
 
+def ingest_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per station outage in the archive, written to a table of alerts."""
+    found = alerts.outages(read_table(spark, tables_dir, "obs_archive"),
+                           read_table(spark, tables_dir, "ingest_runs"))
+    return alerts.raise_alerts(spark, found, working_dir(spark, "alerts"))
+
+
 # --- curated tables ---------------------------------------------------------------
 
 def curate_weather_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,18 +383,18 @@ def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 # --- streaming ------------------------------------------------------------------
 
-def _run_observation_stream(spark: SparkSession, tables_dir: str, table: str = "obs_responses",
-                            ) -> Warehouse:
+def _drained(spark: SparkSession, tables_dir: str, table: str, start) -> Warehouse:
+    """A new warehouse after ``start`` has taken in all landed responses as a stream."""
     root = working_dir(spark, "stream-ingest")
     wh = Warehouse(spark, root + "/warehouse")
     source = landed_stream(spark, table_path(tables_dir, table), OBS_RESPONSES)
-    observations.drain(observations.ingest_stream(source, wh, root + "/checkpoint"))
+    observations.drain(start(source, wh, root + "/checkpoint"))
     return wh
 
 
 def stream_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkpointed stream ingest of the landed responses; the rows appended."""
-    wh = _run_observation_stream(spark, tables_dir)
+    wh = _drained(spark, tables_dir, "obs_responses", observations.ingest_stream)
     return wh.observations().select(*ingest.LOADED_COLUMNS)
 
 
@@ -393,7 +403,7 @@ def correct_streamed_readings(spark: SparkSession, tables_dir: str) -> DataFrame
 
     One reading per station and time, with the run that loaded it.
     """
-    wh = _run_observation_stream(spark, tables_dir, "obs_archive")
+    wh = _drained(spark, tables_dir, "obs_archive", observations.ingest_stream)
     wh.move_cursors(read_table(spark, tables_dir, "cursors"), None, None)
     ingest.load_run_sequence(wh, _responses(spark, tables_dir),
                              read_table(spark, tables_dir, "ingest_runs"))
@@ -402,7 +412,7 @@ def correct_streamed_readings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused responses and features, quarantined as the responses stream in."""
-    wh = _run_observation_stream(spark, tables_dir)
+    wh = _drained(spark, tables_dir, "obs_responses", observations.quarantine_stream)
     return (wh.quarantine().where(F.col("source").startswith(observations.STREAMED))
             .select("response_id", "feature_index", "station_id", "reason"))
 

@@ -152,7 +152,7 @@ SELECT batch_id, check_name, rows_checked, rows_failed FROM checks
 def audit_staged_batches(staged: DataFrame, stations: DataFrame, obs: DataFrame) -> DataFrame:
     """Per staged batch and check: the rows checked and the rows that fail it.
 
-    Repeated rows are counted once up front and carry their number through the joins.
+    Repeated rows are first counted once and carry their number through the joins.
     A NULL measure never fails a value check, and a row with a bad time is never counted
     as already loaded.
     """

@@ -26,8 +26,12 @@ STREAMED = "stream-"  # begins the quarantine's source name of every stream
 KEEP = ["response_id", "station_id", "fetched_at"]
 
 
+def _stream_name(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _write_micro_batch(wh: Warehouse, checkpoint: str):
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    stream = _stream_name(checkpoint)
 
     def write(batch: DataFrame, micro_batch: int) -> None:
         batch_id = wh.streamed_batch(stream, micro_batch) or wh.new_batch()
@@ -38,6 +42,17 @@ def _write_micro_batch(wh: Warehouse, checkpoint: str):
     return write
 
 
+def quarantine_stream(stream: DataFrame, wh: Warehouse, checkpoint: str,
+                      available_now: bool = True):
+    """Start a stream that keeps refused responses and features aside and loads nothing."""
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        wh.write_quarantine(docs.quarantine(batch), STREAMED + _stream_name(checkpoint), micro_batch)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def ingest_stream(stream: DataFrame, wh: Warehouse, checkpoint: str,
                   available_now: bool = True):
     """Start the ingest of a stream of responses; returns the running query."""

@@ -49,7 +49,7 @@ def scratch_dir():
 
 
 TABLES = ("weather_obs", "staged_readings", "obs_responses", "station_docs",
-          "stations", "cursors", "ingest_runs")
+          "stations", "cursors", "ingest_runs", "obs_archive")
 
 
 def duckdb_rows(folder: str, sql: str, **params) -> list[tuple]:
