@@ -6,7 +6,7 @@ by hash, and equal windows pick the same core.  The steps, each an exchange:
 
 1. Cores that occur once are ruled out by their hashes.
 2. The text around each remaining core becomes a suffix record.  Every block of documents sends
-   its records as sorted, front-coded runs.
+   its records as sorted, prefix-coded runs.
 3. Runs are merged by a loser tree that knows how long a prefix two heads share and
    compares only what follows.  Neighbours with a common core show which windows are repeated.
 4. The repeated bytes are cut out of each block's texts.
@@ -111,7 +111,7 @@ RUN = "part long, block long, shared binary, tails binary, docs binary, starts b
 
 
 def _runs(block: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
-    """The block's records for each part, sorted and front-coded.
+    """The block's records for each part, sorted and prefix-coded.
 
     Rows without ``docs`` are spans already known to be repeats of this very block.
     """
@@ -170,7 +170,7 @@ def _runs(block: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
 
 
 def decode_run(shared: bytes, tails: bytes) -> list[bytes]:
-    """The records of a front-coded run."""
+    """The records of a prefix-coded run."""
     tails = pa.decompress(tails, WIDTH * len(shared) - sum(shared), "zstd", asbytes=True)
     out, last, at = [], b"", 0
     for common in shared:
