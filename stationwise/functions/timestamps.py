@@ -35,12 +35,13 @@ def parse_iso_instant(text: Column | str, offset_required: bool = True) -> Colum
     taken as UTC.
     """
     s = _col(text)
-    date_part = F.regexp_extract(s, ISO_INSTANT_PATTERN, 1)
-    time_part = F.regexp_extract(s, ISO_INSTANT_PATTERN, 2)
-    offset = F.regexp_extract(s, ISO_INSTANT_PATTERN, 3)
-    local = F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz")
-    off_hours = F.substring(offset, 2, 2).cast("int")
-    off_minutes = F.substring(offset, 5, 2).cast("int")
+    # Text that matches ends in its offset, so one match is enough and the rest is cut by place.
+    offset = (F.when(s.endswith("Z"), F.lit("Z"))
+              .when(F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
+              .otherwise(F.lit("")))
+    local = s.substr(F.lit(1), F.length(s) - F.length(offset)).try_cast("timestamp_ntz")
+    off_hours = F.substring(offset, 2, 2).try_cast("int")
+    off_minutes = F.substring(offset, 5, 2).try_cast("int")
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_total = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(
         sign * (off_hours * 60 + off_minutes))

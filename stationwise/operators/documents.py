@@ -111,8 +111,9 @@ def classify(responses: DataFrame, keep: list[str]) -> DataFrame:
                               F.lit(None).cast("string").alias("response_reason")))
     entries = F.when(F.col("response_reason").isNotNull(), one_reject).otherwise(per_feature)
     rows = parsed.select(*keep, F.inline(entries))
-    rows = rows.withColumn(
-        "instant", parse_iso_instant(F.col("feature")["properties"]["timestamp"]))
+    # Put out by a generator too, so that what refers to the time doesn't parse it again.
+    instant = parse_iso_instant(F.col("feature")["properties"]["timestamp"]).alias("instant")
+    rows = rows.select("*", F.inline(F.array(F.struct(instant))))
     reason = F.coalesce(F.col("response_reason"), _feature_reason())
     return rows.withColumn("reason", reason).drop("response_reason")
 
