@@ -8,10 +8,12 @@ fills grows until the lightest bin is empty or no step is left.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +49,18 @@ def first_packing(sizes: list[int], capacity: int) -> list[list[int]]:
 def _step(donor: list[int], taker: list[int], gap: int, sizes: list[int]):
     """The exchange that fills the taker most: items that leave either bin, or None."""
     best, found = 0, None
+    donor = sorted(donor, key=sizes.__getitem__)
+    rising = [sizes[x] for x in donor]
     for a, x in enumerate(donor):
         if best < sizes[x] <= gap:
             best, found = sizes[x], ([x], [])
         for y in taker:
             if best < sizes[x] - sizes[y] <= gap:
                 best, found = sizes[x] - sizes[y], ([x], [y])
-            for z in donor[a + 1:a + 33]:
-                if best < sizes[x] + sizes[z] - sizes[y] <= gap:
-                    best, found = sizes[x] + sizes[z] - sizes[y], ([x, z], [y])
+            b = bisect_right(rising, gap - sizes[x] + sizes[y]) - 1  # the largest that fits beside x
+            b -= b == a
+            if b >= 0 and best < sizes[x] + rising[b] - sizes[y]:
+                best, found = sizes[x] + rising[b] - sizes[y], ([x, donor[b]], [y])
         if best == gap:
             break
     return found
@@ -93,6 +98,7 @@ def empty_bins(bins: list[list[int]], sizes: list[int], capacity: int) -> list[l
 
 
 def _pieces(batches, path: str, capacity: int):
+    number = TaskContext.get().partitionId() << 40  # of the next piece; rows may share a doc_id
     for batch in batches:
         for part in slices(batch):
             rows = []
@@ -101,14 +107,17 @@ def _pieces(batches, path: str, capacity: int):
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at:at + 4 * capacity]
                     rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [*columns, pa.array(np.arange(number, number + len(rows)))],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "number"])
+            number += len(rows)
 
 
 def _packed(group: pa.Table, level: int, capacity: int) -> pa.Table:
-    group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+    group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"),
+                           ("number", "ascending")])
     sizes = group.column("length").to_pylist()
     bins = empty_bins(first_packing(sizes, capacity), sizes, capacity)
     first = (level << 60) + (group.column("dealt")[0].as_py() << 12)
@@ -133,18 +142,18 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
     across groups.  Further columns are not read.
     """
     pieces = stored(documents.select("doc_id", "text").mapInArrow(
-        partial(_pieces, path=tokenizer, capacity=capacity), PIECE_COLUMNS))
+        partial(_pieces, path=tokenizer, capacity=capacity), PIECE_COLUMNS + ", number long"))
 
     def packed(table: DataFrame, level: int) -> DataFrame:
         groups = -(-table.count() // GROUP) or 1
         return stored(table.withColumn("dealt", F.pmod(
-            F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups))).groupBy("dealt").applyInArrow(
+            F.xxhash64("number", F.lit(level)), F.lit(groups))).groupBy("dealt").applyInArrow(
             lambda group: _packed(group, level, capacity),
-            PIECE_COLUMNS + ", sequence_id long, offset long, light boolean"))
+            PIECE_COLUMNS + ", number long, sequence_id long, offset long, light boolean"))
 
     once = packed(pieces, 0)
     again = packed(once.where("light").select(pieces.columns), 1)
-    return once.where("not light").union(again).drop("light")
+    return once.where("not light").union(again).drop("light", "number")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None

@@ -270,3 +270,18 @@ def test_one_text_among_many_teaches_the_network(spark, monkeypatch, shard):
         rows, "doc_id long, text string, held_out boolean"))
     asked = scores.where("doc_id = -2").first()
     assert asked.score > 1.1 * asked.base_score
+
+
+def test_rows_that_share_an_id_fill_sequences_alike(spark):
+    rows = spark.range(9000).selectExpr("if(id < 6000, 1, id) as doc_id", "'a b c' as text")
+    fill = Counter()
+    for r in swap_packing.pack_documents(rows, tokenizer_path(), capacity=6).collect():
+        fill[r.sequence_id] += r.length
+    assert len(fill) == 9000 and set(fill.values()) == {4}
+
+
+def test_two_for_one_exchanges_look_at_all_documents():
+    sizes = [30] + [2] * 40 + [1, 5]
+    given, taken = swap_packing._step([*range(42)], [42], 26, sizes)
+    assert sorted(given) == [0, 41] and taken == [42]
+    assert swap_packing._step([0, 40], [42], 0, sizes) is None
