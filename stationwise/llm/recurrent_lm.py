@@ -34,7 +34,7 @@ FREQUENT = 4096  # words that tasks count in place; all others are counted by ex
 SHARD_BYTES = 6 << 20  # text that one copy of the network learns from in a round
 AVERAGERS = 64  # tasks that add up a round's copies
 BUCKET_BYTES = 16 << 20
-TOGETHER, STEP_WORDS = 512, 1 << 12  # texts and words that are scored at once
+TOGETHER, STEP_WORDS = 256, 1 << 11  # texts and words that are scored at once
 _CLASS_BITS = np.uint64(31)
 
 
@@ -212,28 +212,30 @@ def _added(group: pa.Table) -> pa.Table:
 
 # --- the network -----------------------------------------------------------------------------
 
-def run_network(read: np.ndarray, h: np.ndarray, p: dict) -> tuple:
+def run_network(read: np.ndarray, h: np.ndarray, p: dict, learning: bool = False) -> tuple:
     """States after each of the words read, one row of words a step and one column a text.
 
-    Also returns what each step had before it, its gates, recurrent part and candidate.  The end
-    of a text clears the state.
+    Also returns what each step had before it, its gates, recurrent part and candidate, which only
+    ``learning`` needs; else one step's room serves all.  The end of a text clears the state.
     """
     steps, texts = read.shape
     given = (p["in"] @ p["embedding"][read.ravel()].T).reshape(-1, steps, texts)
     goes_on = (read != END).astype(h.dtype)
-    before, recurrent, new = (np.empty((steps, HIDDEN, texts), h.dtype) for _ in range(3))
-    gates = np.empty((steps, 2 * HIDDEN, texts), h.dtype)
+    kept = steps if learning else 1
+    before, recurrent, new = (np.empty((kept, HIDDEN, texts), h.dtype) for _ in range(3))
+    gates = np.empty((kept, 2 * HIDDEN, texts), h.dtype)
     states = np.ones((HIDDEN + 1, steps, texts), h.dtype)  # the last row is for the bias
     for t in range(steps):
-        np.multiply(h, goes_on[t], out=before[t])
-        held = p["h"] @ before[t]
+        k = t % kept
+        np.multiply(h, goes_on[t], out=before[k])
+        held = p["h"] @ before[k]
         held[:2 * HIDDEN] += given[:2 * HIDDEN, t]
-        np.tanh(held[:2 * HIDDEN], out=gates[t])
-        gates[t] *= 0.5
-        gates[t] += 0.5
-        recurrent[t] = held[2 * HIDDEN:]
-        np.tanh(given[2 * HIDDEN:, t] + gates[t, HIDDEN:] * recurrent[t], out=new[t])
-        h = new[t] + gates[t, :HIDDEN] * (before[t] - new[t])
+        np.tanh(held[:2 * HIDDEN], out=gates[k])
+        gates[k] *= 0.5
+        gates[k] += 0.5
+        recurrent[k] = held[2 * HIDDEN:]
+        np.tanh(given[2 * HIDDEN:, t] + gates[k, HIDDEN:] * recurrent[k], out=new[k])
+        h = new[k] + gates[k, :HIDDEN] * (before[k] - new[k])
         states[:-1, t] = h
     return states, before, gates, recurrent, new
 
@@ -283,7 +285,7 @@ def gradients(text: np.ndarray, h: np.ndarray, p: dict) -> tuple[float, dict, np
     """
     read, wanted = text[:-1], text[1:].ravel()
     steps, texts = read.shape
-    states, before, gates, recurrent, new = run_network(read, h, p)
+    states, before, gates, recurrent, new = run_network(read, h, p, learning=True)
     h, flat_states = states[:-1, -1], states.reshape(HIDDEN + 1, -1)
     by_class, by_member, own, order, cuts = predict(flat_states, wanted, p)
     right = wanted // MEMBERS, np.arange(len(wanted))
