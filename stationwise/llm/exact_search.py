@@ -106,7 +106,8 @@ def top_matches(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame
     Components count as floor(256 x).  Returns query_id, rank, vec_id and score; fewer than k
     rows where fewer vectors exist.  Null vectors and those with null or non-finite components
     take no part; vectors of other lengths are compared over the shared components.  Rows
-    with the query's own id aren't its matches.  Further columns are not read.
+    with the query's own id aren't its matches.  A repeated row asks once, but each of its
+    copies can be a match.  Further columns are not read.
     """
     whole = stored(embeddings.select("vec_id", "embedding").where("vec_id is not null")
                    .mapInArrow(_packed, "vec_id long, whole binary, norm double"))
@@ -129,7 +130,7 @@ def top_matches(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame
         width *= BINS
     queries = whole.where(F.col("vec_id") % every == 0).select(
         F.col("vec_id").alias("query_id"), "whole", F.lit(-reach).cast("long").alias("low"),
-        F.lit(width).cast("long").alias("width"), F.lit(0).cast("long").alias("above"))
+        F.lit(width).cast("long").alias("width"), F.lit(0).cast("long").alias("above")).distinct()
 
     def dealt(table: DataFrame):
         return table.select("*", block("query_id", asked_blocks).alias("q"),

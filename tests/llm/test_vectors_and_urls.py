@@ -39,6 +39,14 @@ def test_top_matches_are_exact(spark):
     assert exact_search.top_matches(table.limit(0)).count() == 0
 
 
+def test_repeated_rows_ask_once_and_match_each(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 0.0]), (2, [0.25, 0.0]),
+            (3, [0.125, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = exact_search.top_matches(table, every=50, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 128 * 256), (0, 2, 2, 64 * 256), (0, 3, 2, 64 * 256)]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rows = _vectors()
     good = {k: (np.array(v) / np.linalg.norm(v), label) for k, v, label, _ in rows
