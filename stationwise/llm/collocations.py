@@ -121,7 +121,9 @@ def _language_keys(column: pa.Array) -> np.ndarray:
 def _words(part: pa.RecordBatch):
     """Row, id, start and end of every word, and the number of breaks before it.
 
-    The same word has different ids in different languages.
+    The same word has different ids in different languages.  Words are mixed once more than
+    languages, so that a word named like a language and its mirror image (``de`` in ``und``,
+    ``und`` in ``de``) keep apart.
     """
     data, at = flat(part.column("text"))
     rows, starts, ends = words(data, at, b" \t" + _BREAKS)
@@ -129,7 +131,7 @@ def _words(part: pa.RecordBatch):
     breaks = np.zeros(256, np.int64)
     breaks[list(_BREAKS)] = 1
     before = np.cumsum(breaks[data])[starts] if len(starts) else starts
-    return rows, mix(ids ^ _language_keys(part.column("lang"))[rows]), starts, ends, before, data
+    return rows, mix(mix(ids) ^ _language_keys(part.column("lang"))[rows]), starts, ends, before, data
 
 
 def _count(batches, size: int, shard_bits: int, frequent):

@@ -63,6 +63,16 @@ def test_phrases_match_plain_counts(spark, kept):
     assert len(want) > 20 and got == want
 
 
+def test_words_named_like_languages_keep_apart(spark):
+    """Texts made up for the test."""
+    texts = [("de haus und de boot", "en"), ("en haus en boot", "de"), ("de und de x", "de"),
+             ("und de und x", None)]
+    rows = [(k, *texts[k % 4], "x", 1) for k in range(160)]
+    got = collocations.collocations(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = _plain_phrases(rows, 30, 2000)
+    assert len(want) > 4 and sorted(tuple(r) for r in got) == want
+
+
 def test_no_rows_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
