@@ -22,6 +22,7 @@ TIME = "observation_timestamp"
 VALUES = ["temperature", "wind_speed", "humidity", "latitude", "longitude"]
 HOUR_MICROS = 3_600_000_000
 ABSOLUTE_ZERO = -273.15
+TASK_ROWS = 200_000  # readings that one task groups and sorts at once
 
 CURATE_WEATHER_OBS_SQL = """
 WITH ranked AS (
@@ -210,6 +211,19 @@ FROM hours
 """
 
 
+def _dealt(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Bring rows with equal keys together, about TASK_ROWS in a task at most.
+
+    A few rows go to as many tasks as the session likes.  Grouping and ordering within
+    the keys need no other shuffle, and no task groups rows before this one.
+    """
+    spark = rows.sparkSession
+    tasks = -(-count // TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def hourly_station_series(obs: DataFrame, stations: DataFrame,
                           measure: str = "temperature") -> DataFrame:
     """One value per known station and full UTC hour between its first and last reading.
@@ -222,8 +236,9 @@ def hourly_station_series(obs: DataFrame, stations: DataFrame,
         raise ValueError(f"measure must be one of {MEASURES}, not {measure!r}")
     rows, ranges = time_ranges(obs.where(F.col(TIME).isNotNull() & F.col(measure).isNotNull()),
                                ["station_id"], TIME, STATION_BUCKET_MINUTES)
-    points = (rows.join(stations.select("station_id"), "station_id", "left_semi")
-              .select("station_id", TIME, measure, ranges.alias("range")).distinct()
+    known = (rows.join(stations.select("station_id"), "station_id", "left_semi")
+             .select("station_id", TIME, measure, ranges.alias("range")))
+    points = (_dealt(known, ["station_id", "range"], obs.count()).distinct()
               .groupBy("station_id", TIME, "range").agg(F.avg(measure).alias("v"))
               .withColumn("at", epoch_micros(TIME)))
     paired = previous_values(points, ["station_id"], [F.col(TIME).asc()], ["at", "v"],

@@ -33,6 +33,22 @@ def test_matches_reference_sql(spark, scale, name, sql, params):
     assert_same_rows(got, duckdb_rows(folder, sql, **params))
 
 
+def test_more_readings_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Readings made up for the test: one busy station and one with repeats."""
+    start = dt.datetime(2026, 1, 1, 0, 10)
+    rows = [("A", 1.0, 2.0, start + dt.timedelta(minutes=17 * k), k % 7 / 2, 4.0, 5.0, 1)
+            for k in range(2800)]
+    rows += [("B", 1.0, 2.0, start + dt.timedelta(hours=k // 2), k / 4, 4.0, 5.0, 1)
+             for k in range(200)]
+    obs = spark.createDataFrame(rows, WEATHER_OBS)
+    stations = spark.createDataFrame([("A",), ("B",)], "station_id string")
+    want = spark_rows(curation.hourly_station_series(obs, stations))
+    monkeypatch.setattr(curation, "TASK_ROWS", 100, raising=False)
+    many = curation.hourly_station_series(obs, stations)
+    assert many.rdd.getNumPartitions() == 30
+    assert len(want) > 800 and sorted(spark_rows(many)) == sorted(want)
+
+
 def test_station_history_keeps_returning_names(spark):
     """Documents made up for the test: a rename, a refused document, the old name again."""
     days = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 7)]
